@@ -32,6 +32,7 @@ LAYER_SCHEMAS: dict[str, T.StructType] = {
     "current": spec.CURRENT_SCHEMA,
     "summary": spec.SUMMARY_SCHEMA,
     "ledger": spec.LEDGER_SCHEMA,
+    "quality": spec.QUALITY_SCHEMA,
 }
 
 

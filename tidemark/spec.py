@@ -132,6 +132,22 @@ LEDGER_SCHEMA = _struct(
     ]
 )
 
+QUALITY_COUNTS = [
+    "null_amount",
+    "negative_amount",
+    "zero_amount",
+    "null_description",
+    "null_institution",
+    "invalid_date",
+    "unknown_direction",
+    "unknown_fund",
+]
+
+QUALITY_SCHEMA = _struct(
+    [("snapshot_id", T.IntegerType(), False), ("n_rows", T.LongType(), False)]
+    + [(c, T.LongType(), False) for c in QUALITY_COUNTS]
+)
+
 HISTORY_COLUMNS = (
     ["entity_id", "version"]
     + PAYLOAD
