@@ -14,11 +14,42 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 
 _STAGED = ["_loaded_staged"]
+_CURRENT = ["_loaded_staged", "_current_rows"]
 _OUTCOMES = ["_loaded_staged", "_consecutive_outcomes"]
 
-# Which shared blocks each query's SQL builds on.
+# Which shared blocks each query's SQL builds on; queries not listed read the
+# landing tables directly.
 PRELUDES: dict[str, list[str]] = {
     "change_summary": _OUTCOMES,
+    "report_changes": _OUTCOMES,
+    "incremental_ingest": _OUTCOMES,
+    "streaming_snapshot_ingest": _OUTCOMES,
+    "check_balance": _OUTCOMES,
+    "outcome_by_product": _OUTCOMES,
+    "late_arrivals": _OUTCOMES,
+    "top_corrected_customers": _OUTCOMES,
+    "ambiguity_hotspots": _OUTCOMES,
+    "compare_snapshots": ["_loaded_staged", "_first_last_compare"],
+    "snapshot_manifest": _STAGED,
+    "replay_check": _STAGED,
+    "order_check": _STAGED,
+    "raw_ingest": _STAGED,
+    "report_snapshots": _STAGED,
+    "stage_snapshot": _STAGED,
+    "quality_flags": _STAGED,
+    "check_stage_count": _STAGED,
+    "report_quality": _STAGED,
+    "streaming_quality_monitor": _STAGED,
+    "quality_trend": _STAGED,
+    "customer_flows_by_snapshot": _STAGED,
+    "product_report_as_of": _STAGED,
+    "report_sign_by_direction": _CURRENT,
+    "report_by_product": _CURRENT,
+    "report_by_fund": _CURRENT,
+    "report_by_month": _CURRENT,
+    "report_concentration": _CURRENT,
+    "report_recent_dates": _CURRENT,
+    "profile_coherence": _CURRENT,
 }
 
 

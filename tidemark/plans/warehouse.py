@@ -87,7 +87,7 @@ class Warehouse:
     def _scan(self, layer: str) -> DataFrame:
         schema = LAYER_SCHEMAS[layer]
         try:
-            return self.spark.read.schema(schema).parquet(self.path(layer))
+            return self.spark.read.schema(schema).parquet(self.path(layer)).select(*schema.fieldNames())
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
