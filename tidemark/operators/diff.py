@@ -12,7 +12,10 @@ Rows carry no identifier, so identity is inferred in two passes:
 
 Plan shape: both sides are projected to narrow columns (ids and digests only),
 unioned and hash-partitioned once by ``content_hash``; numbering copies and
-finding partners are windows over that one exchange. Per-key counts are a
+finding partners are windows over that one exchange. Content values with very
+many copies (found from a sample) are numbered by a distributed sort instead,
+so a group of copies holding a large share of the rows never lands in one
+task. Per-key counts are a
 hash aggregate with map-side partial counts, so a hot key (for example every
 identifying field NULL) never lands whole in one task. Only leftovers are
 joined back to their key's counts.
@@ -24,12 +27,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import spec
+from tidemark.operators.ranking import hot_values, rank_by_sort
 
 _IN, _CUR = 0, 1
 
 
-def _pairing(incoming: DataFrame, current: DataFrame) -> DataFrame:
-    """Union of both sides with copy numbers and exact-match partners."""
+def _sides(incoming: DataFrame, current: DataFrame) -> DataFrame:
     inc = incoming.select(
         F.lit(_IN).alias("side"),
         F.col("row_pos").cast("long").alias("ord"),
@@ -46,8 +49,16 @@ def _pairing(incoming: DataFrame, current: DataFrame) -> DataFrame:
         "content_hash",
         "key_hash",
     )
-    # One exchange on content_hash satisfies both windows below.
-    both = inc.unionByName(cur).repartition("content_hash")
+    return inc.unionByName(cur)
+
+
+_PAIRED = ["side", "ord", "entity_id", "version", "content_hash", "key_hash", "occurrence", "pair_size",
+           "partner_entity", "partner_version"]
+
+
+def _window_pairing(both: DataFrame) -> DataFrame:
+    """Copy numbers and partners with windows over one exchange on content_hash."""
+    both = both.repartition("content_hash")
     occ = Window.partitionBy("content_hash", "side").orderBy("ord")
     pair = Window.partitionBy("content_hash", "occurrence")
     return (
@@ -55,18 +66,62 @@ def _pairing(incoming: DataFrame, current: DataFrame) -> DataFrame:
         .withColumn("pair_size", F.count(F.lit(1)).over(pair))
         .withColumn("partner_entity", F.max("entity_id").over(pair))
         .withColumn("partner_version", F.max("version").over(pair))
+        .select(*_PAIRED)
     )
 
 
-def classify(incoming: DataFrame, current: DataFrame) -> DataFrame:
+def _sorted_pairing(heavy: DataFrame, n_partitions: int) -> DataFrame:
+    """Copy numbers and partners for hot content values, without a per-value task.
+
+    Copies are numbered by a distributed sort; the n-th incoming copy pairs
+    with the n-th current copy by a join on (content, copy number), which is
+    unique on both sides and so never skewed.
+    """
+    ranked = rank_by_sort(heavy, ["content_hash", "side"], "ord", n_partitions, out_col="occurrence")
+    sizes = heavy.groupBy("content_hash").agg(
+        F.count_if(F.col("side") == _IN).alias("_a"), F.count_if(F.col("side") == _CUR).alias("_b")
+    )
+    # One row per hot content value.
+    r = ranked.join(F.broadcast(sizes), "content_hash", "inner").withColumn(
+        "pair_size", F.when(F.col("occurrence") <= F.least("_a", "_b"), F.lit(2)).otherwise(F.lit(1))
+    )
+    partners = r.where((F.col("side") == _CUR) & (F.col("pair_size") == 2)).select(
+        "content_hash", "occurrence", F.col("entity_id").alias("partner_entity"), F.col("version").alias("partner_version")
+    )
+    return r.join(partners, ["content_hash", "occurrence"], "left").select(*_PAIRED)
+
+
+def _pairing(incoming: DataFrame, current: DataFrame, hot: list[str], n_partitions: int) -> DataFrame:
+    """Union of both sides with copy numbers and exact-match partners.
+
+    Content values listed in ``hot`` (a bounded list) take the sort-based
+    path; all others are numbered by windows over one hash exchange.
+    """
+    both = _sides(incoming, current)
+    if not hot:
+        return _window_pairing(both)
+    hot_df = both.sparkSession.createDataFrame([(h,) for h in hot], "content_hash string")
+    normal = both.join(F.broadcast(hot_df), "content_hash", "left_anti")
+    heavy = both.join(F.broadcast(hot_df), "content_hash", "left_semi")
+    return _window_pairing(normal).unionByName(_sorted_pairing(heavy, n_partitions))
+
+
+def classify(
+    incoming: DataFrame,
+    current: DataFrame,
+    hot: list[str] | None = None,
+    n_partitions: int = 8,
+) -> DataFrame:
     """Six-way change set: one row per pair or leftover.
 
     ``incoming`` needs ``row_pos, content_hash, key_hash``; ``current`` needs
     ``entity_id, version, content_hash, key_hash``. Returns ``entity_id``,
     ``prior_version``, ``row_pos`` and ``outcome``; inserts have no entity and
     deletions no position. Every incoming row and current entity appears once.
+    ``hot`` lists content digests with very many copies (see
+    :func:`hot_contents`); the result does not depend on it.
     """
-    paired = _pairing(incoming, current)
+    paired = _pairing(incoming, current, hot or [], n_partitions)
 
     unchanged = paired.where((F.col("pair_size") == 2) & (F.col("side") == _IN)).select(
         F.col("partner_entity").alias("entity_id"),
@@ -110,6 +165,16 @@ def classify(incoming: DataFrame, current: DataFrame) -> DataFrame:
     return unchanged.unionByName(corrected).unionByName(unmatched)
 
 
+# Copies of one content value beyond which numbering them in one task is avoided.
+HOT_COPIES = 1_000_000
+
+
+def hot_contents(incoming: DataFrame, current: DataFrame, n_rows: int, threshold: int = HOT_COPIES) -> list[str]:
+    """Content digests that probably have more than ``threshold`` copies, from a sample."""
+    both = incoming.select("content_hash").unionByName(current.select("content_hash"))
+    return hot_values(both, "content_hash", n_rows, threshold)
+
+
 def outcome_counts(changes: DataFrame) -> DataFrame:
     """One row with the count of each outcome; zeros, not NULLs, on empty input."""
     return changes.agg(

@@ -11,41 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import spec
+from tidemark.operators.ranking import rank_by_sort
 
-# monotonically_increasing_id keeps the partition index above bit 33 and the
-# record number within the partition below it.
-_ROW_BITS = 33
-_ROW_MASK = (1 << _ROW_BITS) - 1
-
-
-def global_rank(df: DataFrame, order_col: str, n_partitions: int, start: int | F.Column = 0) -> DataFrame:
+def global_rank(df: DataFrame, order_col: str, n_partitions: int, start: int = 0) -> DataFrame:
     """Add ``rank``: start + 1, start + 2, ... in ``order_col`` order, with no gaps.
 
-    A global ``row_number`` would pull every row into one task. Instead rows are
-    range-partitioned and sorted, materialised once with a reliable checkpoint
-    so every later read sees the same layout, counted per partition, and the
-    per-partition counts (at most ``n_partitions`` rows, so their broadcast is
-    bounded) are prefix-summed into offsets. ``order_col`` must be unique.
+    A global ``row_number`` would pull every row into one task; this numbers
+    rows by a distributed sort (see :mod:`tidemark.operators.ranking`).
+    ``order_col`` must be unique.
     """
-    sorted_rows = (
-        df.repartitionByRange(max(1, n_partitions), F.col(order_col))
-        .sortWithinPartitions(order_col)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    pid = F.shiftright(F.col("_mid"), _ROW_BITS)
-    counts = sorted_rows.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    start_col = start if isinstance(start, F.Column) else F.lit(start)
-    return (
-        sorted_rows.join(F.broadcast(offsets), pid == F.col("_pid"), "inner")
-        .withColumn(
-            "rank",
-            start_col.cast("long") + F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_ROW_MASK)) + 1,
-        )
-        .drop("_mid", "_pid", "_offset")
-    )
+    return rank_by_sort(df, [], order_col, n_partitions, out_col="rank", start=start)
 
 
 def versions_to_open(changes: DataFrame, max_entity_id: int, n_partitions: int) -> DataFrame:

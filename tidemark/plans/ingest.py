@@ -56,6 +56,7 @@ def apply_staged(
     snap: SnapshotFile,
     raw: DataFrame,
     stop_after: str | None = None,
+    hot_threshold: int = diff.HOT_COPIES,
 ) -> dict:
     """Classify, version, summarise, reconcile and commit one snapshot whose raw rows are written."""
     sid = snap.snapshot_id
@@ -71,19 +72,22 @@ def apply_staged(
     stop("staged")
 
     previous = wh.read_snapshot("current", prev) if prev is not None else wh.empty("current")
-    changes = diff.classify(
-        staged.select("row_pos", "content_hash", "key_hash"),
-        previous.select("entity_id", "version", "content_hash", "key_hash"),
-    ).withColumn("snapshot_id", F.lit(sid))
+    n_raw = raw.count()
+    n_rows = staged.count()
+    if n_raw != n_rows:
+        raise checks.ReconciliationError(f"snapshot {sid}: raw has {n_raw} rows but staged has {n_rows}")
+    n_prev = previous.count()
+    incoming = staged.select("row_pos", "content_hash", "key_hash")
+    open_before = previous.select("entity_id", "version", "content_hash", "key_hash")
+    hot = diff.hot_contents(incoming, open_before, n_rows + n_prev, hot_threshold)
+    changes = diff.classify(incoming, open_before, hot=hot, n_partitions=wh.partitions).withColumn(
+        "snapshot_id", F.lit(sid)
+    )
     wh.write(changes, "changes", sid)
     changes = wh.read_snapshot("changes", sid)
     stop("changes")
 
     counts = diff.outcome_counts(changes).first().asDict()
-    n_raw = raw.count()
-    n_rows = staged.count()
-    if n_raw != n_rows:
-        raise checks.ReconciliationError(f"snapshot {sid}: raw has {n_raw} rows but staged has {n_rows}")
 
     max_id = wh.max_entity_id(earlier)
     n_new = counts["new"] + counts["new_ambiguous"]
@@ -132,7 +136,12 @@ def apply_staged(
 
 
 def apply_snapshot(
-    spark: SparkSession, wh: Warehouse, landing: L.Landing, snap: SnapshotFile, stop_after: str | None = None
+    spark: SparkSession,
+    wh: Warehouse,
+    landing: L.Landing,
+    snap: SnapshotFile,
+    stop_after: str | None = None,
+    hot_threshold: int = diff.HOT_COPIES,
 ) -> dict:
     """Apply one LOAD file: raw rows, staging, diff, versions, summary, checks, then the ledger row."""
     raw = landing.file_rows(snap.file_name).select(
@@ -142,7 +151,7 @@ def apply_snapshot(
     if stop_after == "raw":
         raise StopRequested(f"stopped after raw of snapshot {snap.snapshot_id}")
     raw = wh.read_snapshot("raw", snap.snapshot_id)
-    return apply_staged(spark, wh, snap, raw, stop_after=stop_after)
+    return apply_staged(spark, wh, snap, raw, stop_after=stop_after, hot_threshold=hot_threshold)
 
 
 def plan_run(landing: L.Landing, wh: Warehouse, prefix: str = L.DEFAULT_PREFIX) -> list[dict]:
@@ -158,13 +167,16 @@ def incremental_ingest(
     wh: Warehouse,
     prefix: str = L.DEFAULT_PREFIX,
     stop_at: tuple[int, str] | None = None,
+    hot_threshold: int = diff.HOT_COPIES,
 ) -> DataFrame:
     """Apply every pending snapshot file of a landing folder, in order.
 
     Each file is guarded by the replay check, then the order check; a rewrite
     or an out-of-order id raises and stops the run, keeping what committed
     before it. Re-running over the same folder writes nothing. Returns the
-    summary layer. ``stop_at=(id, step)`` stops the run part-way on purpose.
+    summary layer. ``stop_at=(id, step)`` stops the run part-way on purpose;
+    ``hot_threshold`` is the copy count above which a content value is
+    numbered by a distributed sort rather than in one task.
     """
     plan = plan_run(landing, wh, prefix)
     if not plan:
@@ -186,7 +198,7 @@ def incremental_ingest(
                 f"{snap.file_name}: snapshot {snap.snapshot_id} arrived after snapshot {highest}; history must be built in id order"
             )
         stop_after = stop_at[1] if stop_at and stop_at[0] == snap.snapshot_id else None
-        apply_snapshot(spark, wh, landing, snap, stop_after=stop_after)
+        apply_snapshot(spark, wh, landing, snap, stop_after=stop_after, hot_threshold=hot_threshold)
         loaded.add(snap.snapshot_id)
     return summary_layer(wh)
 
