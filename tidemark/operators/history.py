@@ -23,12 +23,16 @@ def global_rank(df: DataFrame, order_col: str, n_partitions: int, start: int = 0
     return rank_by_sort(df, [], order_col, n_partitions, out_col="rank", start=start)
 
 
-def versions_to_open(changes: DataFrame, max_entity_id: int, n_partitions: int) -> DataFrame:
+def versions_to_open(
+    changes: DataFrame, max_entity_id: int, n_partitions: int, n_inserts: int | None = None, small: int = 0
+) -> DataFrame:
     """Entity, version, position and reason of every version a snapshot opens.
 
     A correction keeps its entity and takes the prior version + 1. New and
     ambiguously new rows get ids above the highest ever used, in position order,
-    at version 1; plain and ambiguous inserts share one sequence.
+    at version 1; plain and ambiguous inserts share one sequence. When the
+    caller knows there are at most ``small`` inserts, they are numbered in one
+    bounded task; otherwise by a distributed sort.
     """
     corrections = changes.where(F.col("outcome") == spec.CORRECTED).select(
         F.col("entity_id"),
@@ -39,7 +43,14 @@ def versions_to_open(changes: DataFrame, max_entity_id: int, n_partitions: int)
     inserts = changes.where(F.col("outcome").isin(spec.NEW, spec.NEW_AMBIGUOUS)).select(
         "row_pos", F.col("outcome").alias("open_reason")
     )
-    numbered = global_rank(inserts, "row_pos", n_partitions, start=max_entity_id).select(
+    if n_inserts is not None and n_inserts <= small:
+        # Bounded by the known insert count, so one task is fine and saves a sort stage.
+        ranked = inserts.withColumn(
+            "rank", F.lit(max_entity_id).cast("long") + F.row_number().over(Window.orderBy("row_pos"))
+        )
+    else:
+        ranked = global_rank(inserts, "row_pos", n_partitions, start=max_entity_id)
+    numbered = ranked.select(
         F.col("rank").alias("entity_id"),
         F.lit(1).alias("version"),
         "row_pos",

@@ -9,6 +9,7 @@ per-snapshot counts and snapshot ids ever reach the driver.
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,9 +46,22 @@ class SnapshotFile:
     checksum: str
 
 
-def _stage(wh: Warehouse, raw: DataFrame, sid: int) -> DataFrame:
-    wh.write(stage_snapshot(raw), "staged", sid)
-    return wh.read_snapshot("staged", sid)
+# Inserts numbered in one task when a snapshot has at most this many; beyond,
+# numbering runs as a distributed sort.
+SMALL_INSERTS = 200_000
+
+def _count() -> dict:
+    return {"n": F.count(F.lit(1))}
+
+
+def _prior_state(wh: Warehouse, earlier: list[int]) -> tuple[int, int]:
+    """Highest entity id ever used and the row count of the latest earlier snapshot."""
+    if not earlier:
+        return 0, 0
+    r = wh.read("summary", earlier).agg(
+        F.max("max_entity_id").alias("max_id"), F.max_by("n_rows", "snapshot_id").alias("n_prev")
+    ).first()
+    return int(r.max_id or 0), int(r.n_prev or 0)
 
 
 def apply_staged(
@@ -55,46 +69,60 @@ def apply_staged(
     wh: Warehouse,
     snap: SnapshotFile,
     raw: DataFrame,
+    n_raw: int,
     stop_after: str | None = None,
     hot_threshold: int = diff.HOT_COPIES,
+    committed: list[int] | None = None,
 ) -> dict:
-    """Classify, version, summarise, reconcile and commit one snapshot whose raw rows are written."""
+    """Classify, version, summarise, reconcile and commit one snapshot whose raw rows are written.
+
+    Row counts are observed while each layer is written, so reconciling them
+    costs no extra pass over the data.
+    """
     sid = snap.snapshot_id
-    committed = wh.committed_ids()
+    committed = wh.committed_ids() if committed is None else committed
     earlier = [i for i in committed if i < sid]
     prev = max(earlier) if earlier else None
 
+    timings: dict[str, float] = {}
+    clock = [time.perf_counter()]
+
     def stop(step: str):
+        now = time.perf_counter()
+        timings[step] = round(now - clock[0], 3)
+        clock[0] = now
         if stop_after == step:
             raise StopRequested(f"stopped after {step} of snapshot {sid}")
 
-    staged = _stage(wh, raw, sid)
+    n_rows = wh.write(stage_snapshot(raw), "staged", sid, metrics=_count())["n"]
+    if n_raw != n_rows:
+        raise checks.ReconciliationError(f"snapshot {sid}: raw has {n_raw} rows but staged has {n_rows}")
+    staged = wh.read_snapshot("staged", sid)
     stop("staged")
 
+    max_id, n_prev = _prior_state(wh, earlier)
     previous = wh.read_snapshot("current", prev) if prev is not None else wh.empty("current")
-    n_raw = raw.count()
-    n_rows = staged.count()
-    if n_raw != n_rows:
-        raise checks.ReconciliationError(f"snapshot {sid}: raw has {n_raw} rows but staged has {n_rows}")
-    n_prev = previous.count()
     incoming = staged.select("row_pos", "content_hash", "key_hash")
     open_before = previous.select("entity_id", "version", "content_hash", "key_hash")
     hot = diff.hot_contents(incoming, open_before, n_rows + n_prev, hot_threshold)
     changes = diff.classify(incoming, open_before, hot=hot, n_partitions=wh.partitions).withColumn(
         "snapshot_id", F.lit(sid)
     )
-    wh.write(changes, "changes", sid)
+    outcome = F.col("outcome")
+    counts = wh.write(
+        changes,
+        "changes",
+        sid,
+        metrics={name: F.count_if(outcome == label).cast("long") for label, name in zip(spec.OUTCOMES, spec.SUMMARY_COUNTS)},
+    )
     changes = wh.read_snapshot("changes", sid)
     stop("changes")
 
-    counts = diff.outcome_counts(changes).first().asDict()
-
-    max_id = wh.max_entity_id(earlier)
     n_new = counts["new"] + counts["new_ambiguous"]
     n_open = counts["corrected"] + n_new
     n_closed = counts["corrected"] + counts["deleted"] + counts["deleted_ambiguous"]
 
-    versions = history.versions_to_open(changes, max_id, wh.partitions)
+    versions = history.versions_to_open(changes, max_id, wh.partitions, n_inserts=n_new, small=SMALL_INSERTS)
     opened = history.open_versions(versions, staged, sid, broadcast_versions=n_open <= BROADCAST_ROWS)
     wh.write(opened, "opened", sid)
     opened = wh.read_snapshot("opened", sid)
@@ -106,7 +134,7 @@ def apply_staged(
     stop("closed")
 
     current = history.next_current(previous, closed, opened, sid, broadcast_closed=n_closed <= BROADCAST_ROWS)
-    wh.write(current, "current", sid)
+    n_open_now = wh.write(current, "current", sid, metrics=_count())["n"]
     current = wh.read_snapshot("current", sid)
     stop("current")
 
@@ -115,7 +143,6 @@ def apply_staged(
     wh.write(summary, "summary", sid, files=1)
     stop("summary")
 
-    n_open_now = current.count()
     if n_open_now != n_rows:
         raise checks.ReconciliationError(f"snapshot {sid}: {n_rows} rows arrived but {n_open_now} versions are open")
     mism = checks.multiset_difference(
@@ -131,8 +158,9 @@ def apply_staged(
         [(sid, snap.file_name, snap.checksum, n_rows)], "snapshot_id int, file_name string, file_hash string, n_rows long"
     ).withColumn("processed_at", F.localtimestamp())
     wh.write(ledger, "ledger", sid, files=1)
-    log.info("snapshot %s committed from %s: %s rows, %s", sid, snap.file_name, n_rows, counts)
-    return summary_row
+    stop("ledger")
+    log.info("snapshot %s committed from %s: %s rows, %s; step seconds %s", sid, snap.file_name, n_rows, counts, timings)
+    return {**summary_row, "step_seconds": timings}
 
 
 def apply_snapshot(
@@ -142,16 +170,19 @@ def apply_snapshot(
     snap: SnapshotFile,
     stop_after: str | None = None,
     hot_threshold: int = diff.HOT_COPIES,
+    committed: list[int] | None = None,
 ) -> dict:
     """Apply one LOAD file: raw rows, staging, diff, versions, summary, checks, then the ledger row."""
     raw = landing.file_rows(snap.file_name).select(
         F.lit(snap.snapshot_id).cast("int").alias("snapshot_id"), "row_pos", *spec.RAW_COLUMNS
     )
-    wh.write(raw, "raw", snap.snapshot_id)
+    n_raw = wh.write(raw, "raw", snap.snapshot_id, metrics=_count())["n"]
     if stop_after == "raw":
         raise StopRequested(f"stopped after raw of snapshot {snap.snapshot_id}")
     raw = wh.read_snapshot("raw", snap.snapshot_id)
-    return apply_staged(spark, wh, snap, raw, stop_after=stop_after, hot_threshold=hot_threshold)
+    return apply_staged(
+        spark, wh, snap, raw, n_raw, stop_after=stop_after, hot_threshold=hot_threshold, committed=committed
+    )
 
 
 def plan_run(landing: L.Landing, wh: Warehouse, prefix: str = L.DEFAULT_PREFIX) -> list[dict]:
@@ -198,7 +229,9 @@ def incremental_ingest(
                 f"{snap.file_name}: snapshot {snap.snapshot_id} arrived after snapshot {highest}; history must be built in id order"
             )
         stop_after = stop_at[1] if stop_at and stop_at[0] == snap.snapshot_id else None
-        apply_snapshot(spark, wh, landing, snap, stop_after=stop_after, hot_threshold=hot_threshold)
+        apply_snapshot(
+            spark, wh, landing, snap, stop_after=stop_after, hot_threshold=hot_threshold, committed=sorted(loaded)
+        )
         loaded.add(snap.snapshot_id)
     return summary_layer(wh)
 
@@ -221,9 +254,9 @@ def rebuild_from_raw(spark: SparkSession, source: Warehouse, target: Warehouse)
         if sid in set(target.committed_ids()):
             continue
         raw = source.read("raw", [sid])
-        target.write(raw, "raw", sid)
+        n_raw = target.write(raw, "raw", sid, metrics=_count())["n"]
         raw = target.read_snapshot("raw", sid)
-        apply_staged(spark, target, SnapshotFile(sid, row.file_name, row.file_hash), raw)
+        apply_staged(spark, target, SnapshotFile(sid, row.file_name, row.file_hash), raw, n_raw)
     return history_of(target)
 
 

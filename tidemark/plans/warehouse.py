@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,22 +70,42 @@ class Warehouse:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     # -- writing -------------------------------------------------------------
-    def write(self, df: DataFrame, layer: str, snapshot_id: int, files: int | None = None) -> None:
-        """Replace one snapshot's directory of a layer.
+    def write(
+        self,
+        df: DataFrame,
+        layer: str,
+        snapshot_id: int,
+        files: int | None = None,
+        metrics: dict[str, Column] | None = None,
+    ) -> dict:
+        """Replace one snapshot's directory of a layer; return ``metrics`` observed while writing.
 
         The directory is overwritten directly rather than through dynamic
         partition overwrite, which would keep stale files when the new output
-        is empty.
+        is empty. Metrics (aggregate expressions, such as row counts) are
+        computed by the write itself, so they cost no extra job.
         """
         cols = [f.name for f in LAYER_SCHEMAS[layer].fields if f.name != "snapshot_id"]
         out = df.select(*cols)
+        obs = None
+        if metrics:
+            obs = Observation()
+            out = out.observe(obs, *[c.alias(name) for name, c in metrics.items()])
         if files is not None:
             out = out.coalesce(files)
         out.write.mode("overwrite").parquet(self.path(layer, snapshot_id))
+        return dict(obs.get) if obs is not None else {}
 
     # -- reading -------------------------------------------------------------
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
     def _scan(self, layer: str) -> DataFrame:
         schema = LAYER_SCHEMAS[layer]
+        if not self._exists(self.path(layer)):
+            return self.spark.createDataFrame([], schema)
         try:
             return self.spark.read.schema(schema).parquet(self.path(layer)).select(*schema.fieldNames())
         except AnalysisException:
@@ -109,9 +129,10 @@ class Warehouse:
         """One snapshot's directory of a layer, committed or not (used while loading it)."""
         schema = LAYER_SCHEMAS[layer]
         body = T.StructType([f for f in schema.fields if f.name != "snapshot_id"])
-        try:
-            df = self.spark.read.schema(body).parquet(self.path(layer, snapshot_id))
-        except AnalysisException:
+        path = self.path(layer, snapshot_id)
+        if self._exists(path):
+            df = self.spark.read.schema(body).parquet(path)
+        else:
             df = self.spark.createDataFrame([], body)
         return df.select(F.lit(int(snapshot_id)).cast("int").alias("snapshot_id"), *body.fieldNames())
 
