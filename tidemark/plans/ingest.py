@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -213,6 +214,20 @@ def incremental_ingest(
     if not plan:
         log.warning("no snapshot files to process in the landing folder")
     loaded = set(wh.committed_ids())
+    pending = [e["file_name"] for e in plan if e["decision"] == "LOAD"]
+    scratch = None
+    if isinstance(landing, L.TableLanding) and len(pending) > 1:
+        scratch = f"{wh.root}/_runs/{uuid.uuid4().hex}"
+        landing = L.SplitLanding(landing, pending, scratch)
+    try:
+        _apply_plan(spark, wh, landing, plan, loaded, stop_at, hot_threshold)
+    finally:
+        if scratch is not None:
+            wh.remove_own(scratch)
+    return summary_layer(wh)
+
+
+def _apply_plan(spark, wh, landing, plan, loaded, stop_at, hot_threshold) -> None:
     for entry in plan:
         snap = SnapshotFile(entry["snapshot_id"], entry["file_name"], entry["checksum"])
         decision = entry["decision"]
@@ -233,7 +248,6 @@ def incremental_ingest(
             spark, wh, landing, snap, stop_after=stop_after, hot_threshold=hot_threshold, committed=sorted(loaded)
         )
         loaded.add(snap.snapshot_id)
-    return summary_layer(wh)
 
 
 def summary_layer(wh: Warehouse) -> DataFrame:

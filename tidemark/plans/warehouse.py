@@ -47,10 +47,14 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
+# Bumped whenever a layer's layout changes, so layers of another layout are never mixed.
+LAYOUT_VERSION = 2
+
+
 def warehouse_root_for(spark: SparkSession, landing_id: str) -> str:
     """A stable warehouse location for one landing folder under the shared folder."""
     digest = hashlib.sha1(landing_id.encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/tidemark-warehouse/{digest}"
+    return f"{shared_dir(spark)}/tidemark-warehouse/v{LAYOUT_VERSION}-{digest}"
 
 
 class Warehouse:
@@ -102,6 +106,14 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
+    def remove_own(self, path: str) -> None:
+        """Delete a scratch folder this warehouse created inside its own root during the current run."""
+        if not path.startswith(self.root + "/_runs/"):
+            raise ValueError(f"refusing to remove {path}: not a run folder of this warehouse")
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
     def _scan(self, layer: str) -> DataFrame:
         schema = LAYER_SCHEMAS[layer]
         if not self._exists(self.path(layer)):

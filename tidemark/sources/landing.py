@@ -84,6 +84,39 @@ class TableLanding(Landing):
         return self._rows.select("file_name", "row_pos", *spec.RAW_COLUMNS)
 
 
+class SplitLanding(Landing):
+    """The rows of chosen files of a table landing, split once into one folder per file.
+
+    A listing-and-rows table may hold every landed file in one table; reading
+    one file's rows would then scan the whole table once per snapshot. This
+    scans it once, keeps the rows of the named files (a broadcast of the file
+    list, bounded by the number of files) and writes them partitioned by file,
+    so each later read prunes to its own folder.
+    """
+
+    def __init__(self, base: TableLanding, files: list[str], root: str):
+        self.spark = base.spark
+        self._base = base
+        self.root = root.rstrip("/")
+        names = self.spark.createDataFrame([(f,) for f in files], "file_name string")
+        rows = base.all_rows().join(F.broadcast(names), "file_name", "left_semi")
+        rows.write.mode("overwrite").partitionBy("file_name").parquet(self.root)
+        self._files = set(files)
+
+    def listing(self) -> DataFrame:
+        return self._base.listing()
+
+    def file_rows(self, file_name: str) -> DataFrame:
+        if file_name not in self._files:
+            return self._base.file_rows(file_name)
+        schema = "row_pos long, " + ", ".join(f"{n} {t.simpleString()}" for n, t in spec.RAW_FIELDS) + ", file_name string"
+        df = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
+        return df.where(F.col("file_name") == F.lit(file_name)).select("row_pos", *spec.RAW_COLUMNS)
+
+    def all_rows(self) -> DataFrame:
+        return self._base.all_rows()
+
+
 class FolderLanding(Landing):
     """A directory of snapshot files, listed and hashed by Spark."""
 
