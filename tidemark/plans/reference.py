@@ -13,9 +13,11 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 
-_STAGED = ["_loaded_staged"]
-_CURRENT = ["_loaded_staged", "_current_rows"]
-_OUTCOMES = ["_loaded_staged", "_consecutive_outcomes"]
+_STAGED = ["_manifest", "_loaded_batch", "_staged"]
+_CURRENT = [*_STAGED, "_current_rows"]
+_OUTCOMES = [*_STAGED, "_consecutive_outcomes"]
+# The continuous ingest loads, for each id, the file that lands first.
+_STREAM_STAGED = ["_manifest", "_loaded_stream", "_staged"]
 
 # Which shared blocks each query's SQL builds on; queries not listed read the
 # landing tables directly.
@@ -23,13 +25,13 @@ PRELUDES: dict[str, list[str]] = {
     "change_summary": _OUTCOMES,
     "report_changes": _OUTCOMES,
     "incremental_ingest": _OUTCOMES,
-    "streaming_snapshot_ingest": _OUTCOMES,
+    "streaming_snapshot_ingest": [*_STREAM_STAGED, "_consecutive_outcomes"],
     "check_balance": _OUTCOMES,
     "outcome_by_product": _OUTCOMES,
     "late_arrivals": _OUTCOMES,
     "top_corrected_customers": _OUTCOMES,
     "ambiguity_hotspots": _OUTCOMES,
-    "compare_snapshots": ["_loaded_staged", "_first_last_compare"],
+    "compare_snapshots": [*_STAGED, "_first_last_compare"],
     "snapshot_manifest": _STAGED,
     "replay_check": _STAGED,
     "order_check": _STAGED,
@@ -39,7 +41,7 @@ PRELUDES: dict[str, list[str]] = {
     "quality_flags": _STAGED,
     "check_stage_count": _STAGED,
     "report_quality": _STAGED,
-    "streaming_quality_monitor": _STAGED,
+    "streaming_quality_monitor": _STREAM_STAGED,
     "quality_trend": _STAGED,
     "customer_flows_by_snapshot": _STAGED,
     "product_report_as_of": _STAGED,
