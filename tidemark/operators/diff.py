@@ -111,6 +111,7 @@ def classify(
     current: DataFrame,
     hot: list[str] | None = None,
     n_partitions: int = 8,
+    materialize: bool = True,
 ) -> DataFrame:
     """Six-way change set: one row per pair or leftover.
 
@@ -120,8 +121,15 @@ def classify(
     deletions no position. Every incoming row and current entity appears once.
     ``hot`` lists content digests with very many copies (see
     :func:`hot_contents`); the result does not depend on it.
+
+    The pairing feeds three outputs (pairs, per-key counts, leftovers), whose
+    plans prune columns differently, so Spark cannot share its exchange; it
+    is therefore materialised once with a reliable checkpoint (narrow rows
+    only) unless ``materialize`` is false.
     """
     paired = _pairing(incoming, current, hot or [], n_partitions)
+    if materialize:
+        paired = paired.checkpoint(eager=True)
 
     unchanged = paired.where((F.col("pair_size") == 2) & (F.col("side") == _IN)).select(
         F.col("partner_entity").alias("entity_id"),
