@@ -17,16 +17,19 @@ def test_diff_plan_has_no_single_partition_exchange_or_python(spark):
     cur = spark.range(900).selectExpr(
         "id + 1 as entity_id", "1 as version", "cast(id % 89 as string) as content_hash", "cast(id % 13 as string) as key_hash"
     )
-    pairing = _plan(diff._pairing(inc, cur, [], 8))
-    plan = _plan(diff.classify(inc, cur))
+    paired = diff.pairing(inc, cur).persist()
+    pairing = _plan(diff.pairing(inc, cur))
+    plan = _plan(diff.classify_pairs(paired))
     for p in [pairing, plan]:
         assert "SinglePartition" not in p
         for python_node in ["PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"]:
             assert python_node not in p
     # Copy numbering and partners share one exchange on the content digest...
     assert pairing.count("hashpartitioning(content_hash") == 1
-    # ...which the classification reads from its materialised result, never recomputing it.
+    # ...which the classification reads from the kept pairing, never recomputing it.
     assert "hashpartitioning(content_hash" not in plan
+    assert "InMemoryTableScan" in plan
+    paired.unpersist()
 
 
 def test_history_does_not_depend_on_partition_count(spark, scratch):

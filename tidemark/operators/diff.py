@@ -106,12 +106,16 @@ def _pairing(incoming: DataFrame, current: DataFrame, hot: list[str], n_partitio
     return _window_pairing(normal).unionByName(_sorted_pairing(heavy, n_partitions))
 
 
+def pairing(incoming: DataFrame, current: DataFrame, hot: list[str] | None = None, n_partitions: int = 8) -> DataFrame:
+    """Both sides, narrow, with copy numbers and exact-match partners (the first pass)."""
+    return _pairing(incoming, current, hot or [], n_partitions)
+
+
 def classify(
     incoming: DataFrame,
     current: DataFrame,
     hot: list[str] | None = None,
     n_partitions: int = 8,
-    materialize: bool = True,
 ) -> DataFrame:
     """Six-way change set: one row per pair or leftover.
 
@@ -121,15 +125,17 @@ def classify(
     deletions no position. Every incoming row and current entity appears once.
     ``hot`` lists content digests with very many copies (see
     :func:`hot_contents`); the result does not depend on it.
+    """
+    return classify_pairs(pairing(incoming, current, hot, n_partitions))
+
+
+def classify_pairs(paired: DataFrame) -> DataFrame:
+    """The change set from a pairing (the second pass).
 
-    The pairing feeds three outputs (pairs, per-key counts, leftovers), whose
-    plans prune columns differently, so Spark cannot share its exchange; it
-    is therefore materialised once with a reliable checkpoint (narrow rows
-    only) unless ``materialize`` is false.
+    The pairing feeds three outputs (pairs, per-key counts, leftovers) whose
+    plans prune columns differently, so Spark cannot share its exchange; a
+    caller that runs the result once should persist ``paired`` first.
     """
-    paired = _pairing(incoming, current, hot or [], n_partitions)
-    if materialize:
-        paired = paired.checkpoint(eager=True)
 
     unchanged = paired.where((F.col("pair_size") == 2) & (F.col("side") == _IN)).select(
         F.col("partner_entity").alias("entity_id"),

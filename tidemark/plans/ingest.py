@@ -13,6 +13,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,16 +107,21 @@ def apply_staged(
     incoming = staged.select("row_pos", "content_hash", "key_hash")
     open_before = previous.select("entity_id", "version", "content_hash", "key_hash")
     hot = diff.hot_contents(incoming, open_before, n_rows + n_prev, hot_threshold)
-    changes = diff.classify(incoming, open_before, hot=hot, n_partitions=wh.partitions).withColumn(
-        "snapshot_id", F.lit(sid)
-    )
-    outcome = F.col("outcome")
-    counts = wh.write(
-        changes,
-        "changes",
-        sid,
-        metrics={name: F.count_if(outcome == label).cast("long") for label, name in zip(spec.OUTCOMES, spec.SUMMARY_COUNTS)},
-    )
+    # The narrow pairing feeds three branches of one write; keep it so it is computed once.
+    paired = diff.pairing(incoming, open_before, hot, wh.partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        changes = diff.classify_pairs(paired).withColumn("snapshot_id", F.lit(sid))
+        outcome = F.col("outcome")
+        counts = wh.write(
+            changes,
+            "changes",
+            sid,
+            metrics={
+                name: F.count_if(outcome == label).cast("long") for label, name in zip(spec.OUTCOMES, spec.SUMMARY_COUNTS)
+            },
+        )
+    finally:
+        paired.unpersist()
     changes = wh.read_snapshot("changes", sid)
     stop("changes")
 
