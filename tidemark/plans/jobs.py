@@ -12,6 +12,7 @@ at a location derived from the landing folder, so jobs share one history.
 from __future__ import annotations
 
 import os
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from tidemark.sources import landing as L
 EXAMPLE_CUSTOMER = "CLI900000001"
 
 _READY: dict[tuple[str, str], Warehouse] = {}
+_READY_LOCK = threading.Lock()
 
 
 def landing_tables(spark: SparkSession, landing_dir: str) -> L.TableLanding:
@@ -42,11 +44,13 @@ def raw_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
 def warehouse(spark: SparkSession, landing_dir: str) -> Warehouse:
     """The shared warehouse of a landing folder, brought up to date."""
     key = (spark.sparkContext.applicationId, os.path.abspath(landing_dir))
-    wh = _READY.get(key)
-    if wh is None:
-        wh = Warehouse(spark, warehouse_root_for(spark, "tables:" + os.path.abspath(landing_dir)))
-        ingest.incremental_ingest(spark, landing_tables(spark, landing_dir), wh)
-        _READY[key] = wh
+    # One ingest at a time per process: the warehouse assumes a single writer.
+    with _READY_LOCK:
+        wh = _READY.get(key)
+        if wh is None:
+            wh = Warehouse(spark, warehouse_root_for(spark, "tables:" + os.path.abspath(landing_dir)))
+            ingest.incremental_ingest(spark, landing_tables(spark, landing_dir), wh)
+            _READY[key] = wh
     return wh
 
 
