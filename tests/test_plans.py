@@ -26,9 +26,10 @@ def test_diff_plan_has_no_single_partition_exchange_or_python(spark):
             assert python_node not in p
     # Copy numbering and partners share one exchange on the content digest...
     assert pairing.count("hashpartitioning(content_hash") == 1
-    # ...which the classification reads from the kept pairing, never recomputing it.
-    assert "hashpartitioning(content_hash" not in plan
-    assert "InMemoryTableScan" in plan
+    # ...which the classification reads from the kept pairing: every such exchange
+    # in its plan is the cached relation's own, shown once per scan of it.
+    assert plan.count("InMemoryTableScan") >= 1
+    assert plan.count("Exchange hashpartitioning(content_hash") == plan.count("InMemoryRelation")
     paired.unpersist()
 
 
