@@ -38,6 +38,11 @@ def test_hot_content_path_gives_the_same_change_set(spark):
     assert "h1" in hot
     routed = sorted((tuple(r) for r in diff.classify(inc, cur, hot=hot, n_partitions=5).collect()), key=repr)
     assert routed == plain
+    paired = diff.pairing(inc, cur)
+    keys = diff.hot_leftover_keys(paired, 780, threshold=20)
+    assert keys
+    split = sorted((tuple(r) for r in diff.classify_pairs(paired, keys).collect()), key=repr)
+    assert split == plain
 
 
 def test_hot_values_are_bounded_and_empty_below_threshold(spark):

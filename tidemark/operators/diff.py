@@ -18,7 +18,9 @@ so a group of copies holding a large share of the rows never lands in one
 task. Per-key counts are a
 hash aggregate with map-side partial counts, so a hot key (for example every
 identifying field NULL) never lands whole in one task. Only leftovers are
-joined back to their key's counts.
+joined back to their key's counts; keys with very many leftovers (found from
+a sample) join through a broadcast of their few count rows instead of a
+shuffle that would send them all to one task.
 """
 
 from __future__ import annotations
@@ -116,6 +118,7 @@ def classify(
     current: DataFrame,
     hot: list[str] | None = None,
     n_partitions: int = 8,
+    hot_keys: list[str] | None = None,
 ) -> DataFrame:
     """Six-way change set: one row per pair or leftover.
 
@@ -126,15 +129,19 @@ def classify(
     ``hot`` lists content digests with very many copies (see
     :func:`hot_contents`); the result does not depend on it.
     """
-    return classify_pairs(pairing(incoming, current, hot, n_partitions))
+    return classify_pairs(pairing(incoming, current, hot, n_partitions), hot_keys)
 
 
-def classify_pairs(paired: DataFrame) -> DataFrame:
+def classify_pairs(paired: DataFrame, hot_keys: list[str] | None = None) -> DataFrame:
     """The change set from a pairing (the second pass).
 
     The pairing feeds three outputs (pairs, per-key counts, leftovers) whose
     plans prune columns differently, so Spark cannot share its exchange; a
     caller that runs the result once should persist ``paired`` first.
+    Leftovers of the keys in ``hot_keys`` (a bounded list, see
+    :func:`hot_leftover_keys`) join their counts through a broadcast of just
+    those keys' rows, so a key with very many leftovers is spread over all
+    tasks instead of one.
     """
 
     unchanged = paired.where((F.col("pair_size") == 2) & (F.col("side") == _IN)).select(
@@ -163,9 +170,18 @@ def classify_pairs(paired: DataFrame) -> DataFrame:
         F.lit(spec.CORRECTED).alias("outcome"),
     )
 
-    rest = leftovers.join(
-        per_key.where(~one_to_one).select("key_hash", "n_in", "n_cur"), "key_hash", "inner"
-    )
+    ambiguous_or_single = per_key.where(~one_to_one).select("key_hash", "n_in", "n_cur")
+    if hot_keys:
+        hot_df = paired.sparkSession.createDataFrame([(k,) for k in hot_keys], "key_hash string")
+        hot_counts = ambiguous_or_single.join(F.broadcast(hot_df), "key_hash", "left_semi")
+        # At most one row per hot key.
+        rest = leftovers.join(F.broadcast(hot_df), "key_hash", "left_anti").join(
+            ambiguous_or_single.join(F.broadcast(hot_df), "key_hash", "left_anti"), "key_hash", "inner"
+        ).unionByName(
+            leftovers.join(F.broadcast(hot_df), "key_hash", "left_semi").join(F.broadcast(hot_counts), "key_hash", "inner")
+        )
+    else:
+        rest = leftovers.join(ambiguous_or_single, "key_hash", "inner")
     unmatched = rest.select(
         F.when(is_cur, F.col("entity_id")).alias("entity_id"),
         F.when(is_cur, F.col("version")).alias("prior_version"),
@@ -189,6 +205,11 @@ def hot_contents(incoming: DataFrame, current: DataFrame, n_rows: int, threshold
     return hot_values(both, "content_hash", n_rows, threshold)
 
 
+def hot_leftover_keys(paired: DataFrame, n_rows: int, threshold: int = HOT_COPIES) -> list[str]:
+    """Candidate keys that probably hold more than ``threshold`` leftovers, from a sample."""
+    return hot_values(paired.where(F.col("pair_size") == 1), "key_hash", n_rows, threshold)
+
+
 def outcome_counts(changes: DataFrame) -> DataFrame:
     """One row with the count of each outcome; zeros, not NULLs, on empty input."""
     return changes.agg(

@@ -79,7 +79,8 @@ def hot_values(df: DataFrame, col: str, n_rows: int, threshold: int, expected_hi
     if n_rows <= threshold:
         return []
     fraction = min(1.0, expected_hits / threshold)
-    cut = max(1, int(expected_hits / 2))
+    # Half the hits a value exactly at the threshold is expected to get.
+    cut = max(1, int(fraction * threshold / 2))
     sampled = df.select(col).sample(withReplacement=False, fraction=fraction, seed=17)
     limit = max(1, int(2 * n_rows / threshold))
     rows = (

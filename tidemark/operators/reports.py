@@ -99,11 +99,14 @@ def by_fund(current: DataFrame) -> DataFrame:
 
 
 def concentration(current: DataFrame) -> DataFrame:
-    """Count and share per institution; the NULL group is labelled, not merged."""
+    """Count and share per institution; the NULL group is labelled, not merged.
+
+    The grand total is one number, fetched as a scalar, so the share needs no
+    window over all groups.
+    """
     groups = current.groupBy("institution").agg(F.count(F.lit(1)).cast("long").alias("n"))
-    # The grand total is one number over the per-institution groups.
-    total = F.sum("n").over(Window.partitionBy())
-    pct = ratio_tenths(F.col("n") * 100, total)
+    total = current.agg(F.count(F.lit(1))).first()[0]
+    pct = ratio_tenths(F.col("n") * 100, F.lit(max(int(total), 1)))
     return groups.select(
         F.coalesce(F.col("institution"), F.lit(NO_INSTITUTION)).alias("institution"),
         "n",

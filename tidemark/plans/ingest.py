@@ -110,7 +110,8 @@ def apply_staged(
     # The narrow pairing feeds three branches of one write; keep it so it is computed once.
     paired = diff.pairing(incoming, open_before, hot, wh.partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        changes = diff.classify_pairs(paired).withColumn("snapshot_id", F.lit(sid))
+        hot_keys = diff.hot_leftover_keys(paired, n_rows + n_prev, hot_threshold)
+        changes = diff.classify_pairs(paired, hot_keys).withColumn("snapshot_id", F.lit(sid))
         outcome = F.col("outcome")
         counts = wh.write(
             changes,
