@@ -61,3 +61,21 @@ def test_ingest_with_hot_copies_matches_plain_ingest(spark, scratch):
     ha = sorted((tuple(r) for r in ingest.history_of(a).select(*cols).collect()), key=repr)
     hb = sorted((tuple(r) for r in ingest.history_of(b).select(*cols).collect()), key=repr)
     assert ha == hb
+
+
+def test_counting_changes_equals_counting_the_change_set(spark):
+    rnd = random.Random(23)
+    # The candidate key is part of the content, so each content value has one key.
+    key_of = {"a": "x", "b": "x", "c": "y", "d": "y", "e": "x", "f": "y"}
+
+    def rows(n, contents):
+        return [(i, c, key_of[c]) for i, c in ((i, rnd.choice(contents)) for i in range(n))]
+
+    schema = "row_pos long, content_hash string, key_hash string"
+    old = spark.createDataFrame(rows(300, "abcde"), schema)
+    new = spark.createDataFrame(rows(280, "abcdf"), schema)
+    full = {r.outcome: r["count"] for r in diff.compare_staged(old, new).groupBy("outcome").count().collect()}
+    counted = {r.outcome: r.n for r in diff.count_changes(old, new).collect()}
+    assert counted == {o: full.get(o, 0) for o in counted} and len(counted) == 6
+    same = {r.outcome: r.n for r in diff.count_changes(old, old).collect()}
+    assert same["UNCHANGED"] == 300 and sum(same.values()) == 300

@@ -220,6 +220,42 @@ def outcome_counts(changes: DataFrame) -> DataFrame:
     )
 
 
+def count_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How many rows of each outcome classifying ``new`` against ``old`` gives, without pairing rows.
+
+    Counts do not depend on which copies pair: per content value min(a, b)
+    rows are unchanged, and the leftovers per candidate key decide the rest.
+    So two grouped aggregates (per content, then per key) give all six
+    counts, each with map-side partial aggregation, and no row is numbered.
+    Returns one row per outcome label, zeros included.
+    """
+    sides = old.select("key_hash", "content_hash", F.lit(0).alias("_new")).unionByName(
+        new.select("key_hash", "content_hash", F.lit(1).alias("_new"))
+    )
+    per_content = sides.groupBy("key_hash", "content_hash").agg(
+        F.sum("_new").alias("_a"), F.sum(1 - F.col("_new")).alias("_b")
+    )
+    per_key = per_content.groupBy("key_hash").agg(
+        F.sum(F.least("_a", "_b")).alias("same"),
+        F.sum(F.greatest(F.col("_a") - F.col("_b"), F.lit(0))).alias("li"),
+        F.sum(F.greatest(F.col("_b") - F.col("_a"), F.lit(0))).alias("lc"),
+    )
+    one = (F.col("li") == 1) & (F.col("lc") == 1)
+    mixed = (F.col("li") > 0) & (F.col("lc") > 0) & ~one
+    totals = per_key.agg(
+        F.coalesce(F.sum("same"), F.lit(0)).alias(spec.UNCHANGED),
+        F.count_if(one).alias(spec.CORRECTED),
+        F.coalesce(F.sum(F.when(F.col("lc") == 0, F.col("li"))), F.lit(0)).alias(spec.NEW),
+        F.coalesce(F.sum(F.when(F.col("li") == 0, F.col("lc"))), F.lit(0)).alias(spec.DELETED),
+        F.coalesce(F.sum(F.when(mixed, F.col("li"))), F.lit(0)).alias(spec.NEW_AMBIGUOUS),
+        F.coalesce(F.sum(F.when(mixed, F.col("lc"))), F.lit(0)).alias(spec.DELETED_AMBIGUOUS),
+    )
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(o).alias("outcome"), F.col(o).cast("long").alias("n")) for o in spec.OUTCOMES])
+    )
+    return totals.select(stacked.alias("_o")).select("_o.outcome", "_o.n")
+
+
 def compare_staged(old: DataFrame, new: DataFrame) -> DataFrame:
     """Classify ``new`` staged rows against ``old`` staged rows, without history.
 

@@ -196,15 +196,12 @@ def compare_snapshots(spark, landing_dir):
     wh = warehouse(spark, landing_dir)
     ids = _ids(wh)
     a, b = (ids[0], ids[-1]) if ids else (0, 0)
-    staged = wh.read("staged", [a, b])
-    c = diff.compare_staged(staged.where(F.col("snapshot_id") == a), staged.where(F.col("snapshot_id") == b))
-    counts = c.groupBy("outcome").agg(F.count(F.lit(1)).cast("long").alias("n"))
-    labels = spark.createDataFrame([(o,) for o in spec.OUTCOMES], "outcome string")
-    return labels.join(counts, "outcome", "left").select(
+    counts = diff.count_changes(wh.read("staged", [a]), wh.read("staged", [b]))
+    return counts.select(
         F.lit(a).cast("int").alias("old_snapshot"),
         F.lit(b).cast("int").alias("new_snapshot"),
         "outcome",
-        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        F.col("n").cast("long").alias("n"),
     )
 
 
