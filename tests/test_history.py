@@ -176,3 +176,16 @@ def test_checks_pass_after_a_run(spark, scratch):
     assert all(r.ok for r in checks.open_version_counts(h, wh.read("summary")).collect())
     assert all(r.violations == 0 for r in checks.history_ranges(h).collect())
     assert all(r.incoming_ok and r.previous_ok for r in checks.balance(wh.read("summary")).collect())
+
+
+def test_corrections_by_field(spark, scratch):
+    from tidemark.operators import reports
+
+    land = snapshots(
+        spark,
+        [row(id_cliente="A", amount=1.0), row(id_cliente="B", description="x"), row(id_cliente="C", amount=3.0, description="y")],
+        [row(id_cliente="A", amount=2.0), row(id_cliente="B", description="z"), row(id_cliente="C", amount=4.0, description=None)],
+    )
+    wh, _ = run(spark, scratch, land)
+    r = reports.corrections_by_field(ingest.history_of(wh)).collect()
+    assert [(x.snapshot_id, x.corrections, x.amount_only, x.description_only, x.both) for x in r] == [(1, 3, 1, 1, 1)]

@@ -413,3 +413,28 @@ def outcome_by_product(changes: DataFrame, staged: DataFrame, hist: DataFrame) -
             for label, name in zip(spec.OUTCOMES, spec.SUMMARY_COUNTS)
         ]
     )
+
+
+def corrections_by_field(hist: DataFrame) -> DataFrame:
+    """Per snapshot, what the inferred corrections changed: amount only, description only, or both.
+
+    Each corrected version is compared with the version it replaced (same
+    entity, version - 1); NULL counts as equal to NULL. A join on the unique
+    (entity, version) pair, then one grouped count.
+    """
+    after = hist.where(F.col("open_reason") == spec.CORRECTED).select(
+        "entity_id", "version", F.col("valid_from").alias("snapshot_id"),
+        F.col("amount").alias("_a1"), F.col("description").alias("_d1"),
+    )
+    before = hist.select(
+        "entity_id", (F.col("version") + 1).alias("version"), F.col("amount").alias("_a0"), F.col("description").alias("_d0")
+    )
+    j = after.join(before, ["entity_id", "version"], "inner")
+    amount_changed = ~F.col("_a1").eqNullSafe(F.col("_a0"))
+    description_changed = ~F.col("_d1").eqNullSafe(F.col("_d0"))
+    return j.groupBy(F.col("snapshot_id").cast("int").alias("snapshot_id")).agg(
+        F.count(F.lit(1)).cast("long").alias("corrections"),
+        F.count_if(amount_changed & ~description_changed).cast("long").alias("amount_only"),
+        F.count_if(description_changed & ~amount_changed).cast("long").alias("description_only"),
+        F.count_if(amount_changed & description_changed).cast("long").alias("both"),
+    )

@@ -266,6 +266,11 @@ def late_arrivals(spark, landing_dir):
     return reports.late_arrivals(_hist(wh), wh.read("staged"), _ids(wh))
 
 
+def corrections_by_field(spark, landing_dir):
+    """Per snapshot, how many inferred corrections changed the amount, the description, or both."""
+    return reports.corrections_by_field(_hist(warehouse(spark, landing_dir)))
+
+
 def top_corrected_customers(spark, landing_dir):
     return reports.top_corrected_customers(_hist(warehouse(spark, landing_dir)))
 
