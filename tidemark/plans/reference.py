@@ -40,6 +40,9 @@ PRELUDES: dict[str, list[str]] = {
     "stage_snapshot": _STAGED,
     "quality_flags": _STAGED,
     "check_stage_count": _STAGED,
+    "check_current_count": _STAGED,
+    "check_multiset_equal": _STAGED,
+    "restart_after_stop": _STAGED,
     "report_quality": _STAGED,
     "streaming_quality_monitor": _STREAM_STAGED,
     "quality_trend": _STAGED,
