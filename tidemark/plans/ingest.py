@@ -75,11 +75,13 @@ def apply_staged(
     stop_after: str | None = None,
     hot_threshold: int = diff.HOT_COPIES,
     committed: list[int] | None = None,
+    prior: tuple[int, int] | None = None,
 ) -> dict:
     """Classify, version, summarise, reconcile and commit one snapshot whose raw rows are written.
 
     Row counts are observed while each layer is written, so reconciling them
-    costs no extra pass over the data.
+    costs no extra pass over the data. ``prior`` is the highest entity id and
+    the previous snapshot's row count when the caller already knows them.
     """
     sid = snap.snapshot_id
     committed = wh.committed_ids() if committed is None else committed
@@ -102,7 +104,7 @@ def apply_staged(
     staged = wh.read_snapshot("staged", sid)
     stop("staged")
 
-    max_id, n_prev = _prior_state(wh, earlier)
+    max_id, n_prev = prior if prior is not None else _prior_state(wh, earlier)
     previous = wh.read_snapshot("current", prev) if prev is not None else wh.empty("current")
     incoming = staged.select("row_pos", "content_hash", "key_hash")
     open_before = previous.select("entity_id", "version", "content_hash", "key_hash")
@@ -179,6 +181,7 @@ def apply_snapshot(
     stop_after: str | None = None,
     hot_threshold: int = diff.HOT_COPIES,
     committed: list[int] | None = None,
+    prior: tuple[int, int] | None = None,
 ) -> dict:
     """Apply one LOAD file: raw rows, staging, diff, versions, summary, checks, then the ledger row."""
     raw = landing.file_rows(snap.file_name).select(
@@ -189,7 +192,7 @@ def apply_snapshot(
         raise StopRequested(f"stopped after raw of snapshot {snap.snapshot_id}")
     raw = wh.read_snapshot("raw", snap.snapshot_id)
     return apply_staged(
-        spark, wh, snap, raw, n_raw, stop_after=stop_after, hot_threshold=hot_threshold, committed=committed
+        spark, wh, snap, raw, n_raw, stop_after=stop_after, hot_threshold=hot_threshold, committed=committed, prior=prior
     )
 
 
@@ -235,6 +238,7 @@ def incremental_ingest(
 
 
 def _apply_plan(spark, wh, landing, plan, loaded, stop_at, hot_threshold) -> None:
+    prior = None
     for entry in plan:
         snap = SnapshotFile(entry["snapshot_id"], entry["file_name"], entry["checksum"])
         decision = entry["decision"]
@@ -251,10 +255,12 @@ def _apply_plan(spark, wh, landing, plan, loaded, stop_at, hot_threshold) -> Non
                 f"{snap.file_name}: snapshot {snap.snapshot_id} arrived after snapshot {highest}; history must be built in id order"
             )
         stop_after = stop_at[1] if stop_at and stop_at[0] == snap.snapshot_id else None
-        apply_snapshot(
-            spark, wh, landing, snap, stop_after=stop_after, hot_threshold=hot_threshold, committed=sorted(loaded)
+        done = apply_snapshot(
+            spark, wh, landing, snap, stop_after=stop_after, hot_threshold=hot_threshold, committed=sorted(loaded),
+            prior=prior,
         )
         loaded.add(snap.snapshot_id)
+        prior = (done["max_entity_id"], done["n_rows"])
 
 
 def summary_layer(wh: Warehouse) -> DataFrame:
