@@ -128,12 +128,12 @@ class FolderLanding(Landing):
         return self.spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(self.path)
 
     def listing(self) -> DataFrame:
-        b = self._binary()
-        return b.select(
+        times = self._binary().select(
             F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
             F.col("modificationTime").alias("landed_at"),
-            F.sha2(F.col("content"), 256).alias("checksum"),
         )
+        digests = file_fingerprints(self.spark, self.path).select("file_name", F.col("sha256").alias("checksum"))
+        return times.join(digests, "file_name", "inner")
 
     def file_rows(self, file_name: str) -> DataFrame:
         df = self.spark.read.parquet(f"{self.path}/{file_name}")
@@ -154,17 +154,54 @@ class FolderLanding(Landing):
         )
 
 
-def file_fingerprints(spark: SparkSession, path: str) -> DataFrame:
+# binaryFile hands a whole file to one row and refuses files above 2 GiB.
+BINARY_FILE_LIMIT = 2_147_483_647
+HASH_BLOCK = 1 << 20
+
+
+def _sha256_streamed(batches):
+    """SHA-256 of each listed file, read in 1 MiB blocks (never whole) on the executor."""
+    import hashlib
+
+    import pandas as pd
+    from pyarrow import fs as pafs
+
+    for pdf in batches:
+        digests = []
+        for uri in pdf["path"]:
+            filesystem, inner = pafs.FileSystem.from_uri(uri)
+            h = hashlib.sha256()
+            with filesystem.open_input_stream(inner) as stream:
+                while True:
+                    block = stream.read(HASH_BLOCK)
+                    if not block:
+                        break
+                    h.update(block)
+            digests.append(h.hexdigest())
+        yield pd.DataFrame({"path": pdf["path"], "sha256": digests})
+
+
+def file_fingerprints(spark: SparkSession, path: str, whole_file_limit: int = BINARY_FILE_LIMIT) -> DataFrame:
     """SHA-256 of every file's bytes in a folder, computed on the executors.
 
-    ``binaryFile`` reads each file as one value, so files must stay under its
-    size limit (2 GiB by default).
+    Files up to ``whole_file_limit`` bytes are hashed by ``sha2`` over
+    ``binaryFile`` content; larger ones are streamed in blocks by a small
+    per-file helper, spread over tasks, so no file is ever held whole.
     """
-    b = spark.read.format("binaryFile").load(path)
-    return b.select(
-        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-        F.col("length").alias("n_bytes"),
-        F.sha2(F.col("content"), 256).alias("sha256"),
+    listing = spark.read.format("binaryFile").load(path).select("path", F.col("length").alias("n_bytes"))
+    small = listing.where(F.col("n_bytes") <= whole_file_limit)
+    large = listing.where(F.col("n_bytes") > whole_file_limit)
+    small_hashed = (
+        spark.read.format("binaryFile")
+        .load(path)
+        .join(small.select("path"), "path", "left_semi")
+        .select("path", F.sha2(F.col("content"), 256).alias("sha256"))
+    )
+    spread = large.select("path").repartition(max(1, spark.sparkContext.defaultParallelism))
+    large_hashed = spread.mapInPandas(_sha256_streamed, "path string, sha256 string")
+    hashed = small_hashed.unionByName(large_hashed)
+    return listing.join(hashed, "path", "inner").select(
+        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"), "n_bytes", "sha256"
     )
 
 
