@@ -189,3 +189,18 @@ def test_corrections_by_field(spark, scratch):
     wh, _ = run(spark, scratch, land)
     r = reports.corrections_by_field(ingest.history_of(wh)).collect()
     assert [(x.snapshot_id, x.corrections, x.amount_only, x.description_only, x.both) for x in r] == [(1, 3, 1, 1, 1)]
+
+
+def test_state_as_of_across_gaps(spark, scratch):
+    from tidemark.operators import history
+
+    land = landing(spark, {file_name(2): [row(amount=1.0), row(amount=2.0)], file_name(10): [row(amount=1.0)]})
+    wh, _ = run(spark, scratch, land)
+    h = ingest.history_of(wh)
+
+    def amounts(k):
+        return sorted(float(r.amount) for r in history.state_as_of(h, k).collect())
+
+    assert amounts(1) == []
+    assert amounts(2) == amounts(5) == amounts(9) == [1.0, 2.0]
+    assert amounts(10) == amounts(99) == [1.0]
