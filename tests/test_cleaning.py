@@ -4,7 +4,6 @@ import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from landing_builder import RAW_DDL, row
 from tidemark import spec

@@ -5,7 +5,6 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from landing_builder import file_name, landing, row, snapshots
 from tidemark.operators import checks

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import spec
-from tidemark.operators.history import valid_at
 
 
 class ReconciliationError(RuntimeError):

@@ -30,7 +30,8 @@ log = logging.getLogger("tidemark.ingest")
 # the default broadcast limits.
 BROADCAST_ROWS = 2_000_000
 
-LAYER_STEPS = ["raw", "staged", "changes", "opened", "closed", "current", "summary", "checks"]
+# Points after which a load can be stopped on purpose (for restart drills).
+STOP_POINTS = ["raw", "staged", "changes", "opened", "closed", "current", "summary", "checks"]
 
 
 class IngestError(RuntimeError):
@@ -52,6 +53,7 @@ class SnapshotFile:
 # numbering runs as a distributed sort.
 SMALL_INSERTS = 200_000
 
+
 def _count() -> dict:
     return {"n": F.count(F.lit(1))}
 
