@@ -110,23 +110,30 @@ def apply_staged(
     previous = wh.read_snapshot("current", prev) if prev is not None else wh.empty("current")
     incoming = staged.select("row_pos", "content_hash", "key_hash")
     open_before = previous.select("entity_id", "version", "content_hash", "key_hash")
-    hot = diff.hot_contents(incoming, open_before, n_rows + n_prev, hot_threshold)
-    # The narrow pairing feeds three branches of one write; keep it so it is computed once.
-    paired = diff.pairing(incoming, open_before, hot, wh.partitions).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        hot_keys = diff.hot_leftover_keys(paired, n_rows + n_prev, hot_threshold)
-        changes = diff.classify_pairs(paired, hot_keys).withColumn("snapshot_id", F.lit(sid))
-        outcome = F.col("outcome")
-        counts = wh.write(
-            changes,
-            "changes",
-            sid,
-            metrics={
-                name: F.count_if(outcome == label).cast("long") for label, name in zip(spec.OUTCOMES, spec.SUMMARY_COUNTS)
-            },
+    outcome = F.col("outcome")
+    outcome_metrics = {
+        name: F.count_if(outcome == label).cast("long") for label, name in zip(spec.OUTCOMES, spec.SUMMARY_COUNTS)
+    }
+    if n_prev == 0:
+        # Nothing is open, so every incoming row is new: no pairing needed.
+        changes = incoming.select(
+            F.lit(None).cast("long").alias("entity_id"),
+            F.lit(None).cast("int").alias("prior_version"),
+            "row_pos",
+            F.lit(spec.NEW).alias("outcome"),
+            F.lit(sid).alias("snapshot_id"),
         )
-    finally:
-        paired.unpersist()
+        counts = wh.write(changes, "changes", sid, metrics=outcome_metrics)
+    else:
+        hot = diff.hot_contents(incoming, open_before, n_rows + n_prev, hot_threshold)
+        # The narrow pairing feeds three branches of one write; keep it so it is computed once.
+        paired = diff.pairing(incoming, open_before, hot, wh.partitions).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            hot_keys = diff.hot_leftover_keys(paired, n_rows + n_prev, hot_threshold)
+            changes = diff.classify_pairs(paired, hot_keys).withColumn("snapshot_id", F.lit(sid))
+            counts = wh.write(changes, "changes", sid, metrics=outcome_metrics)
+        finally:
+            paired.unpersist()
     changes = wh.read_snapshot("changes", sid)
     stop("changes")
 
