@@ -203,3 +203,13 @@ def test_state_as_of_across_gaps(spark, scratch):
     assert amounts(1) == []
     assert amounts(2) == amounts(5) == amounts(9) == [1.0, 2.0]
     assert amounts(10) == amounts(99) == [1.0]
+
+
+def test_current_layer_equals_current_state_from_history(spark, scratch):
+    from tidemark.operators import history
+
+    land = snapshots(spark, [row(), row(), row(amount=3.0)], [row(), row(amount=4.0), row(id_cliente="X")], [row(amount=4.0)])
+    wh, _ = run(spark, scratch, land)
+    from_layer = sorted((tuple(r) for r in wh.current_state().collect()), key=repr)
+    from_history = sorted((tuple(r) for r in history.current_state(ingest.history_of(wh)).collect()), key=repr)
+    assert from_layer == from_history

@@ -12,14 +12,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import history, profile, reports
+from tidemark.operators import profile, reports
 from tidemark.plans.warehouse import Warehouse
 
 ReportBuilder = Callable[[Warehouse, list[int]], DataFrame]
 
 
 def _current(wh: Warehouse, ids: list[int]) -> DataFrame:
-    return history.current_state(history.history(wh.read("opened", ids), wh.read("closed", ids)))
+    return wh.current_state(ids)
 
 
 REPORT_SECTIONS: list[tuple[str, str, ReportBuilder]] = [

@@ -64,7 +64,7 @@ def _hist(wh: Warehouse) -> DataFrame:
 
 
 def _current(wh: Warehouse) -> DataFrame:
-    return history.current_state(_hist(wh))
+    return wh.current_state()
 
 
 def _ids(wh: Warehouse) -> list[int]:

@@ -148,6 +148,18 @@ class Warehouse:
             df = self.spark.createDataFrame([], body)
         return df.select(F.lit(int(snapshot_id)).cast("int").alias("snapshot_id"), *body.fieldNames())
 
+    def current_state(self, ids: list[int] | None = None) -> DataFrame:
+        """Open versions after the last committed snapshot: its ``current`` directory.
+
+        Each load writes the open versions it leaves and reconciles them with
+        the snapshot before committing, so this is one pruned scan instead of
+        joining every opening to every closure.
+        """
+        ids = self.committed_ids() if ids is None else ids
+        if not ids:
+            return self.empty("current").select("entity_id", *spec.PAYLOAD)
+        return self.read_snapshot("current", max(ids)).select("entity_id", *spec.PAYLOAD)
+
     def empty(self, layer: str) -> DataFrame:
         return self.spark.createDataFrame([], LAYER_SCHEMAS[layer])
 
