@@ -15,12 +15,11 @@ unioned and hash-partitioned once by ``content_hash``; numbering copies and
 finding partners are windows over that one exchange. Content values with very
 many copies (found from a sample) are numbered by a distributed sort instead,
 so a group of copies holding a large share of the rows never lands in one
-task. Per-key counts are a
-hash aggregate with map-side partial counts, so a hot key (for example every
-identifying field NULL) never lands whole in one task. Only leftovers are
-joined back to their key's counts; keys with very many leftovers (found from
-a sample) join through a broadcast of their few count rows instead of a
-shuffle that would send them all to one task.
+task. Per-key counts are a hash aggregate with map-side partial counts, so a
+hot key (for example every identifying field NULL) is never gathered whole.
+Only leftovers are joined back to their key's counts; keys with very many
+leftovers (found from a sample) join through a broadcast of their few count
+rows instead of a shuffle that would send them all to one task.
 """
 
 from __future__ import annotations
