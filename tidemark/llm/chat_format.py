@@ -12,11 +12,11 @@ import re
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.chat_template import Piece, compile_template
+from tidemark.llm.rows import map_rows
 
 START, SPLIT, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: Strings with a meaning to common chat tokenizers.
@@ -60,24 +60,6 @@ def read_turns(pieces: Iterable[Piece]) -> Iterator[tuple[str, str, str]]:
             masked = []
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(c.to_pylist() for c in batch.columns), strict=True)
-
-
-def _batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 2000, chars: int = 8_000_000) -> Iterator[pa.RecordBatch]:
-    """Record batches of at most ``size`` rows and about ``chars`` characters."""
-    held, length = [], 0
-    for row in rows:
-        held.append(row)
-        length += sum(len(v) for v in row if isinstance(v, str))
-        if len(held) == size or length > chars:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema, strict=True)], schema=schema)
-            held, length = [], 0
-    if held:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema, strict=True)], schema=schema)
-
-
 def format_conversations(conversations: DataFrame, template: str = TEMPLATE) -> DataFrame:
     """Render each conversation: one row per piece of its formatted text, in order.
 
@@ -91,11 +73,10 @@ def format_conversations(conversations: DataFrame, template: str = TEMPLATE) ->
     Turns are sorted by Spark and rendered as they stream past, so a conversation of
     any length needs the memory of its longest turn.
     """
-    schema = pa.schema([("conv_id", pa.int64()), ("piece", pa.int64()), ("text", pa.string()), ("loss", pa.bool_())])
 
-    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def pieces(turns: Iterator[tuple]) -> Iterator[tuple]:
         render = compile_template(template, {"guard": guard})
-        for conv_id, rows in groupby(_rows(batches), key=lambda r: r[0]):
+        for conv_id, rows in groupby(turns, key=lambda r: r[0]):
             messages = ({"role": role, "text": text} for _, role, text in rows)
             for i, (text, generated) in enumerate(render({"messages": messages})):
                 yield conv_id, i, text, generated
@@ -103,12 +84,8 @@ def format_conversations(conversations: DataFrame, template: str = TEMPLATE) ->
     turns = conversations.select(
         F.col("conv_id").cast("long"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
-    return (
-        turns.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "turn", "role", "text")
-        .select("conv_id", "role", "text")
-        .mapInArrow(lambda b: _batches(pieces(b), schema), "conv_id long, piece long, text string, loss boolean")
-    )
+    turns = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    return map_rows(turns.select("conv_id", "role", "text"), pieces, "conv_id long, piece long, text string, loss boolean")
 
 
 def digest_formatted(formatted: DataFrame) -> DataFrame:
@@ -118,13 +95,9 @@ def digest_formatted(formatted: DataFrame) -> DataFrame:
     conversations in order. ``turns_sha256`` covers role and text of each turn, each
     followed by a line feed; ``loss_sha256`` the text under the loss mask, unguarded.
     """
-    out = pa.schema(
-        [("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
-         ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]
-    )
 
-    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for conv_id, rows in groupby(_rows(batches), key=lambda r: r[0]):
+    def digests(pieces: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, rows in groupby(pieces, key=lambda r: r[0]):
             size = n_turns = loss_chars = 0
 
             def counted(rows=rows) -> Iterator[Piece]:
@@ -141,10 +114,8 @@ def digest_formatted(formatted: DataFrame) -> DataFrame:
                 masked.update(learned.encode())
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, masked.hexdigest(), size
 
-    return formatted.mapInArrow(
-        lambda b: _batches(digests(b), out),
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
-    )
+    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    return map_rows(formatted, digests, schema)
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
