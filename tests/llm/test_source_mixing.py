@@ -23,7 +23,7 @@ def test_sample_has_the_target_shares(spark):
     n = F.col("id")
     docs = spark.range(12_000).select(
         n.alias("doc_id"), F.lit("one two three four").alias("text"), F.when(n % 3 == 0, "big").otherwise(F.concat(F.lit("s"), n % 10)).alias("source"),
-        F.when(n % 5 == 0, "fr").otherwise("en").alias("lang"), F.lit(1).alias("topic"), F.lit(2).alias("probability"),
+        F.when(F.floor(n / 30) % 5 == 0, "fr").otherwise("en").alias("lang"), F.lit(1).alias("topic"), F.lit(2).alias("probability"),
     )
     kept = sample_mixture(docs, {"source": 0.1, "lang": {"fr": 0.5, "en": 0.5}, "topic": 1.0})
     assert kept.columns == docs.columns
