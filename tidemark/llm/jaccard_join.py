@@ -33,8 +33,6 @@ SKETCH_PART = 1 << 14
 #: Sets compared in one task at most; larger blocks are cut and every two parts compared.
 BLOCK = 1024
 LEAF = 32
-#: Groups of the points that stand for sets in the first search.
-GROUP_BITS = 8
 
 
 def set_id(found: np.ndarray) -> int:
@@ -49,7 +47,12 @@ def least_overlap(n: np.ndarray | int, m: np.ndarray | int, percent: int):
 
 def group_counts(found: np.ndarray, bits: int) -> np.ndarray:
     """The number of shingles in each of 2^bits groups."""
-    return np.bincount((found >> U(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint32)
+    return np.bincount((found >> U(64 - bits)).astype(np.int64), minlength=1 << bits)
+
+
+def point_bits(size: int) -> int:
+    """Groups, as a power of two, that give about four shingles each."""
+    return min(16, max(5, size.bit_length() - 2))
 
 
 class CountTree:
@@ -79,15 +82,26 @@ class CountTree:
 
 
 def companions(points: list[np.ndarray], sizes: list[int], percent: int) -> list[np.ndarray]:
-    """Groups of positions that candidate pairs connect; positions without a candidate are left out."""
-    order = np.argsort(sizes, kind="stable")
-    tree = CountTree(np.array(points)[order], np.array(sizes)[order], percent)
-    group = np.arange(len(order))
-    for x in range(len(order)):
-        joined = np.unique(group[tree.candidates(x)])
-        if len(joined):
-            group[np.isin(group, joined)] = group[x]
-    return [order[group == g] for g, n in zip(*np.unique(group, return_counts=True), strict=True) if n > 1]
+    """Groups of positions that candidate pairs connect; positions without a candidate are left out.
+
+    Larger sets have more groups. Similar sets differ by one doubling at most, so each
+    resolution has a tree that also holds the next one's points, at half their groups.
+    """
+    sizes = np.array(sizes)
+    group = np.arange(len(sizes))
+    by_bits: dict[int, np.ndarray] = {}
+    for position in np.argsort(sizes, kind="stable"):
+        by_bits.setdefault(len(points[position]), []).append(position)
+    for groups, mine in by_bits.items():
+        larger = [y for y in by_bits.get(2 * groups, []) if percent * sizes[y] <= 100 * sizes[mine[-1]]]
+        members = np.array(mine + larger)
+        coarse = [points[y].reshape(-1, 2).sum(1) for y in larger]
+        tree = CountTree(np.array([points[y] for y in mine] + coarse, np.int32), sizes[members], percent)
+        for x in range(len(mine)):
+            joined = np.unique(group[members[tree.candidates(x)]])
+            if len(joined):
+                group[np.isin(group, joined)] = group[members[x]]
+    return [np.flatnonzero(group == g) for g, n in zip(*np.unique(group, return_counts=True), strict=True) if n > 1]
 
 
 def verified_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -119,12 +133,18 @@ def _shingle_sets(documents: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` and ``point`` of every document, and the partial sketch of each task as ``part`` and ``counts``."""
 
     def sets(rows: Iterator[tuple]) -> Iterator[tuple]:
-        sketch = np.zeros(1 << SKETCH_BITS, np.uint32)
+        sketch, counted, size = np.zeros(1 << SKETCH_BITS, np.uint32), [], 0
         for doc_id, text in rows:
             found = shingles((text or "").encode(), width)
-            np.add.at(sketch, (found >> U(64 - SKETCH_BITS)).astype(np.int64), 1)
-            point = group_counts(found, GROUP_BITS).tobytes()
+            counted.append((found >> U(64 - SKETCH_BITS)).astype(np.int32))
+            size += len(found)
+            if size > 1 << SKETCH_BITS:
+                sketch += np.bincount(np.concatenate(counted), minlength=len(sketch)).astype(np.uint32)
+                counted, size = [], 0
+            point = group_counts(found, point_bits(len(found))).astype(np.uint16).tobytes()
             yield doc_id, len(found), set_id(found) if len(found) else None, point, None, None
+        if counted:
+            sketch += np.bincount(np.concatenate(counted), minlength=len(sketch)).astype(np.uint32)
         for part, counts in enumerate(sketch.reshape(-1, SKETCH_PART)):
             if counts.any():
                 yield None, None, None, None, part, counts.tobytes()
@@ -188,8 +208,12 @@ def _blocks(postings: DataFrame) -> DataFrame:
         last = None
         for batch in batches:
             keys, ids = (c.to_numpy() for c in batch.columns)
-            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else []
-            for start, end in zip(starts, [*starts[1:], len(keys)], strict=True):
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+            ends = np.append(starts[1:], len(keys))
+            # Most shingles are in one set only; the first and last here may go on in other batches.
+            several = ends - starts > 1
+            several[:1] = several[-1:] = True
+            for start, end in zip(starts[several].tolist(), ends[several].tolist(), strict=True):
                 if keys[start] != last:
                     if len(held) > 1 or held and len(held[0]) > 1:
                         yield np.unique(np.concatenate(held))
@@ -225,7 +249,7 @@ def _promising(blocks: DataFrame, points: DataFrame, percent: int) -> DataFrame:
         seen: set[int] = set()
         for members in _grouped(rows):
             _, owners, sizes, found = zip(*members, strict=True)
-            for company in companions([np.frombuffer(p, np.uint32) for p in found], sizes, percent):
+            for company in companions([np.frombuffer(p, np.uint16) for p in found], sizes, percent):
                 ids = np.array(owners, np.int64)[company]
                 if (block := set_id(ids.astype(np.uint64))) not in seen:
                     seen.add(block)
