@@ -15,6 +15,7 @@ from itertools import product
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,38 +142,33 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 500) -> Lan
     return LanguageModel.fit(np.stack([np.frombuffer(s, np.float32) for _, s in rows]), [lang for lang, _ in rows])
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel | None, least_score: float = 0.4) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` for every whole ``text``.
+def language_of(text: Column, model: LanguageModel | None, least_score: float = 0.4) -> Column:
+    """``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` of whole texts, as one struct column.
 
     A text that is null or has no letter, and every text if there is no model, is ``und``
     with score 0. A text is ambiguous if its score is below ``least_score``, which means
-    that another codeword was nearly as close. Repeated rows are judged alike, other
-    columns are ignored, and no documents give no rows.
+    that another codeword was nearly as close.
     """
+    unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("ambiguous"))
+    if model is None:
+        return unknown
 
-    def identify(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for group in _groups(rows):
-            texts = [text if has_letter else "" for _, text, has_letter in group]
-            best, score = model.decode(model.bits(texts))
-            for (doc_id, _, has_letter), b, s in zip(group, best, score, strict=True):
-                yield (doc_id, model.languages[b], float(s), bool(s < least_score)) if has_letter else (doc_id, UNDETERMINED, 0.0, False)
+    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        names = np.array(model.languages, object)
+        for texts in batches:
+            best, score = model.decode(model.bits([t or "" for t in texts]))
+            known = texts.notna().to_numpy()
+            yield pd.DataFrame({"lang_pred": np.where(known, names[best], UNDETERMINED), "score": np.where(known, score, 0.0), "ambiguous": known & (score < least_score)})
 
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    if model is None:
-        return documents.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("ambiguous"))
-    columns = documents.select(F.col("doc_id").cast("long"), "text", has_letter.alias("has_letter"))
-    return map_rows(columns, identify, "doc_id long, lang_pred string, score double, ambiguous boolean")
-
-
-def _groups(rows: Iterator[tuple], size: int = 256) -> Iterator[list[tuple]]:
-    group: list[tuple] = []
-    for row in rows:
-        group.append(row)
-        if len(group) == size:
-            yield group
-            group = []
-    if group:
-        yield group
+    return F.pandas_udf(identify, "lang_pred string, score double, ambiguous boolean")(F.when(text.rlike(r"\p{L}"), text))
+
+
+def identify_languages(documents: DataFrame, model: LanguageModel | None, least_score: float = 0.4) -> DataFrame:
+    """``doc_id`` and the columns of ``language_of`` for every ``text``.
+
+    Repeated rows are judged alike, other columns are ignored, and no documents give no rows.
+    """
+    return documents.select("doc_id", language_of(F.col("text"), model, least_score).alias("found")).select("doc_id", "found.*")
 
 
 def held_out(doc_id: Column) -> Column:
