@@ -18,17 +18,31 @@ def stage(spark, rows):
     return {r.row_pos: r for r in stage_snapshot(raw).collect()}
 
 
-def test_type_fund_and_date_are_normalised(spark):
-    s = stage(spark, [row(type="OUT", date="16/09/2024", fund="  renta   fija  ")])[0]
-    assert s.direction == "SALIDA"
-    assert s.txn_date == datetime.date(2024, 9, 16)
-    assert s.fund == "Renta Fija"
+@pytest.mark.parametrize("fund, name", [("mercado\t monetario", "Mercado Monetario"), ("BALANCEADO\u00a0", "Balanceado"),
+                                        ("Renta  Variable", "Renta Variable"), ("Renta", None), ("", None), (None, None)])
+def test_fund_names(spark, fund, name):
+    s = stage(spark, [row(fund=fund)])[0]
+    assert s.fund == name and s.unknown_fund == (name is None)
 
 
-def test_negative_and_null_amounts_are_kept_and_flagged(spark):
-    s = stage(spark, [row(amount=-50.0), row(id_cliente="CLI000002", amount=None)])
-    assert s[0].amount == Decimal("-50.00") and s[0].negative_amount and not s[0].null_amount
-    assert s[1].amount is None and s[1].null_amount and not s[1].negative_amount and not s[1].zero_amount
+def test_amounts_keep_their_sign_and_round_to_cents(spark):
+    delivered = {-7.125: "-7.13", 0.0: "0.00", -0.001: "0.00", 31.0: "31.00"}
+    s = stage(spark, [row(amount=a) for a in delivered])
+    for r, (amount, cents) in zip((s[i] for i in range(len(delivered))), delivered.items(), strict=True):
+        assert r.amount == Decimal(cents)
+        assert (r.null_amount, r.negative_amount, r.zero_amount) == (False, Decimal(cents) < 0, Decimal(cents) == 0)
+    missing = stage(spark, [row(amount=None)])[0]
+    assert (missing.null_amount, missing.negative_amount, missing.zero_amount) == (True, False, False)
+
+
+def test_digests_are_equal_exactly_when_the_fields_are(spark):
+    variants = [{}, {"type": " OUT"}, {"amount": 12.499}, {"amount": None}, {"description": None}, {"description": ""}, {"product": None},
+                {"commercial_name": None}, {"product": None, "commercial_name": "Plan Faro"}, {"date": "14/3/2025"}, {"fund": "?"}]
+    s = list(stage(spark, [row(**v) for v in variants]).values())
+    for a in s:
+        for b in s:
+            assert (a.content_hash == b.content_hash) == all(a[f] == b[f] for f in spec.PAYLOAD)
+            assert (a.key_hash == b.key_hash) == all(a[f] == b[f] for f in spec.KEY_FIELDS)
 
 
 def test_trim_strips_space_and_no_break_space_only(spark):
@@ -85,13 +99,6 @@ def test_amount_too_large_fails(spark):
         stage(spark, [row(amount=1e17)])
 
 
-def test_digests_treat_null_as_equal_and_ignore_spelling(spark):
-    s = stage(spark, [row(commercial_name=None, type="IN"), row(commercial_name=None, type=" entrada"),
-                      row(commercial_name=None, amount=5.0)])
-    assert s[0].content_hash == s[1].content_hash
-    assert s[0].key_hash == s[2].key_hash and s[0].content_hash != s[2].content_hash
-
-
 def test_flags_are_never_null(spark):
     s = stage(spark, [row(**{c: None for c in spec.RAW_COLUMNS})])[0]
     assert all(getattr(s, f) is not None for f in spec.FLAGS)

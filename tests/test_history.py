@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from landing_builder import file_name, landing, row, snapshots
+from landing_builder import day, file_name, landing, row, snapshots
 from tidemark.operators import checks
 from tidemark.plans import ingest
 from tidemark.plans.warehouse import Warehouse
@@ -29,58 +29,38 @@ def hist_rows(wh):
     )
 
 
-def test_one_of_each_outcome_and_its_history(spark, scratch):
-    c1, c2, c3, c4 = "CLI000001", "CLI000002", "CLI000003", "CLI000004"
-    land = snapshots(
-        spark,
-        [row(id_cliente=c1), row(id_cliente=c2, amount=200.0), row(id_cliente=c3)],
-        [row(id_cliente=c1), row(id_cliente=c2, amount=250.0), row(id_cliente=c4)],
-    )
-    wh, s = run(spark, scratch, land)
-    assert counts(s[1]) == (1, 1, 1, 1, 0, 0)
-    d = Decimal
-    assert hist_rows(wh) == [
-        (1, 1, c1, d("100.00"), 0, 0, "NEW", None, None),
-        (2, 1, c2, d("200.00"), 0, 1, "NEW", 1, "CORRECTED"),
-        (2, 2, c2, d("250.00"), 1, 1, "CORRECTED", None, None),
-        (3, 1, c3, d("100.00"), 0, 2, "NEW", 1, "DELETED"),
-        (4, 1, c4, d("100.00"), 1, 2, "NEW", None, None),
-    ]
-
-
-def test_two_to_two_leftovers_are_ambiguous(spark, scratch):
-    land = snapshots(spark, [row(amount=100.0), row(amount=200.0)], [row(amount=150.0), row(amount=250.0)])
-    _, s = run(spark, scratch, land)
-    assert counts(s[1]) == (0, 0, 0, 0, 2, 2)
-
-
-def test_identical_rows_pair_without_multiplying(spark, scratch):
-    land = snapshots(spark, [row(), row()], [row(), row()])
-    wh, s = run(spark, scratch, land)
-    assert counts(s[1]) == (2, 0, 0, 0, 0, 0)
-    assert ingest.history_of(wh).where("is_current").count() == 2
+# The first day, the second day, and how many rows of the second day's comparison are unchanged,
+# corrected, new, deleted, ambiguously new and ambiguously deleted.
+TRANSITIONS = {
+    "nothing happens": ("ana:10 bea:20", "bea:20 ana:10", (2, 0, 0, 0, 0, 0)),
+    "a copy stays a copy": ("ana:10 ana:10 ana:10", "ana:10 ana:10 ana:10", (3, 0, 0, 0, 0, 0)),
+    "a copy more": ("ana:10", "ana:10 ana:10", (1, 0, 1, 0, 0, 0)),
+    "amount and text change": ("ana:10:a bea:20:b", "ana:11:a bea:20:c", (0, 2, 0, 0, 0, 0)),
+    "one of two changes": ("ana:10 ana:20", "ana:20 ana:30", (1, 1, 0, 0, 0, 0)),
+    "two candidates for one": ("ana:10 ana:20", "ana:30", (0, 0, 0, 0, 1, 2)),
+    "one candidate for three": ("ana:10", "ana:30 ana:40 ana:50", (0, 0, 0, 0, 3, 1)),
+    "everything at once": ("ana:1 bea:2 cid:3 dan:4 dan:5", "ana:1 bea:9 eva:3 dan:6 dan:7", (1, 1, 1, 1, 2, 2)),
+    "the first rows": ("", "ana:10 bea:10", (0, 0, 2, 0, 0, 0)),
+}
+
+
+@pytest.mark.parametrize("case", TRANSITIONS)
+def test_outcomes_between_two_days(spark, scratch, case):
+    before, after, expected = TRANSITIONS[case]
+    wh, s = run(spark, scratch, snapshots(spark, day(before), day(after)))
+    assert counts(s[1]) == expected
+    assert ingest.history_of(wh).where("is_current").count() == len(after.split())
 
 
-def test_three_copies_then_two_deletes_the_highest_entity(spark, scratch):
-    land = snapshots(spark, [row(), row(), row()], [row(), row()])
-    wh, s = run(spark, scratch, land)
-    assert counts(s[1]) == (2, 0, 0, 1, 0, 0)
-    closed = ingest.history_of(wh).where("close_reason = 'DELETED'").select("entity_id").collect()
-    assert [r.entity_id for r in closed] == [3]
-
-
-@pytest.mark.parametrize(
-    "first, second, expected",
-    [
-        ([100.0, 200.0], [100.0, 250.0], (1, 1, 0, 0, 0, 0)),
-        ([100.0, 200.0], [150.0], (0, 0, 0, 0, 1, 2)),
-        ([], [100.0, 200.0], (0, 0, 2, 0, 0, 0)),
-    ],
-)
-def test_leftover_counts_decide(spark, scratch, first, second, expected):
-    land = snapshots(spark, [row(amount=a) for a in first], [row(amount=a) for a in second])
-    _, s = run(spark, scratch, land)
-    assert counts(s[1]) == expected
+def test_history_tells_how_each_version_began_and_ended(spark, scratch):
+    wh, _ = run(spark, scratch, snapshots(spark, day("cid:7 cid:7 ana:1"), day("ana:2 cid:7"), day("bea:5 cid:7")))
+    assert [(r[0], r[1], r[2], int(r[3]), *r[4:]) for r in hist_rows(wh)] == [
+        (1, 1, "cid", 7, 0, 0, "NEW", None, None),
+        (2, 1, "cid", 7, 0, 1, "NEW", 1, "DELETED"),
+        (3, 1, "ana", 1, 0, 2, "NEW", 1, "CORRECTED"),
+        (3, 2, "ana", 2, 1, 0, "CORRECTED", 2, "DELETED"),
+        (4, 1, "bea", 5, 2, 0, "NEW", None, None),
+    ]
 
 
 def test_null_key_fields_match_and_key_edits_are_delete_plus_insert(spark, scratch):
@@ -115,27 +95,28 @@ def test_correction_back_and_forth_makes_three_versions(spark, scratch):
     assert [(r.entity_id, r.version, r.valid_from, r.valid_to) for r in h] == [(1, 1, 0, 1), (1, 2, 1, 2), (1, 3, 2, None)]
 
 
-def test_second_run_changes_nothing(spark, scratch):
-    land = snapshots(spark, [row()])
-    wh, _ = run(spark, scratch, land)
-    ingest.incremental_ingest(spark, land, wh)
-    assert ingest.history_of(wh).count() == 1 and wh.ledger().count() == 1
+def test_a_folder_is_taken_up_where_it_was_left(spark, scratch):
+    files = {file_name(4): day("ana:1"), file_name(6): day("ana:1 bea:2")}
+    wh, _ = run(spark, scratch, landing(spark, files))
+    ledger = sorted(map(tuple, wh.ledger().collect()))
+    run(spark, scratch, landing(spark, files))
+    assert sorted(map(tuple, wh.ledger().collect())) == ledger
+    run(spark, scratch, landing(spark, files | {file_name(7): day("bea:2")}))
+    assert wh.committed_ids() == [4, 6, 7]
 
 
-def test_out_of_order_snapshot_is_rejected(spark, scratch):
-    wh = Warehouse(spark, scratch)
-    ingest.incremental_ingest(spark, landing(spark, {file_name(1): [row()]}), wh)
-    later = landing(spark, {file_name(1): [row()], file_name(""): [row()]})
+def test_an_id_below_a_loaded_one_stops_the_run(spark, scratch):
+    wh, _ = run(spark, scratch, landing(spark, {file_name(5): day("ana:1")}))
     with pytest.raises(ingest.IngestError, match="id order"):
-        ingest.incremental_ingest(spark, later, wh)
+        run(spark, scratch, landing(spark, {file_name(5): day("ana:1"), file_name(3): day("bea:1"), file_name(8): []}))
+    assert wh.committed_ids() == [5]
 
 
-def test_rewritten_file_conflicts_and_stray_names_are_skipped(spark, scratch):
-    land = landing(spark, {file_name(""): [row()], file_name(0): [row(amount=5.0)], "other.parquet": [row()]})
-    wh = Warehouse(spark, scratch)
+def test_an_id_delivered_twice_with_other_bytes_stops_the_run(spark, scratch):
+    files = {file_name(1): day("ana:1"), file_name("01"): day("ana:2"), "notes.parquet": day("bea:1"), file_name(2): []}
     with pytest.raises(ingest.IngestError, match="other bytes"):
-        ingest.incremental_ingest(spark, land, wh)
-    assert wh.committed_ids() == [0]
+        run(spark, scratch, landing(spark, files))
+    assert len(Warehouse(spark, scratch).committed_ids()) == 1
 
 
 def test_ids_ten_after_two_and_gaps_allowed(spark, scratch):

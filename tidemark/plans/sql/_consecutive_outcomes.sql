@@ -4,26 +4,26 @@ pairs AS (
     SELECT snapshot_id AS new_id, lag(snapshot_id) OVER (ORDER BY snapshot_id) AS old_id FROM loaded
 ),
 sides AS (
-    SELECT p.new_id, s.key_hash, s.content_hash, s.customer_id, s.product, s.txn_date, 1 AS is_in
+    SELECT p.new_id, s.candidate, s.movement, s.customer_id, s.product, s.txn_date, 1 AS is_in
     FROM pairs p JOIN staged s ON s.snapshot_id = p.new_id
     UNION ALL
-    SELECT p.new_id, s.key_hash, s.content_hash, s.customer_id, s.product, s.txn_date, 0 AS is_in
+    SELECT p.new_id, s.candidate, s.movement, s.customer_id, s.product, s.txn_date, 0 AS is_in
     FROM pairs p JOIN staged s ON s.snapshot_id = p.old_id
 ),
 per_content AS (
-    SELECT new_id, key_hash, content_hash, customer_id, product, txn_date,
+    SELECT new_id, candidate, movement, customer_id, product, txn_date,
            sum(is_in) AS n_in, sum(1 - is_in) AS n_cur
     FROM sides GROUP BY ALL
 ),
 per_key AS (
-    SELECT new_id, key_hash, customer_id, product, txn_date,
+    SELECT new_id, candidate, customer_id, product, txn_date,
            sum(least(n_in, n_cur)) AS same,
            sum(greatest(n_in - n_cur, 0)) AS left_in,
            sum(greatest(n_cur - n_in, 0)) AS left_cur
     FROM per_content GROUP BY ALL
 ),
 key_outcomes AS (
-    SELECT new_id, key_hash, customer_id, product, txn_date,
+    SELECT new_id, candidate, customer_id, product, txn_date,
            same AS unchanged,
            CASE WHEN left_in = 1 AND left_cur = 1 THEN 1 ELSE 0 END AS corrected,
            CASE WHEN left_cur = 0 THEN left_in ELSE 0 END AS new,
