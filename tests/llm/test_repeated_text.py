@@ -75,5 +75,5 @@ def test_equal_strings_are_filed_together():
     for _ in range(2):
         text = bytes(r.choices(range(97, 123), k=70)) + passage + b"!" * 70
         starts, counts, filed, _ = stretches(text)
-        homes.append(np.repeat(filed, counts)[70 : 70 + 31].tolist())
+        homes.append((np.repeat(filed, counts)[70 : 70 + 31] >> 32).tolist())
     assert homes[0] == homes[1]

@@ -1,11 +1,11 @@
 """Remove long passages that an earlier document already has, with a run-length text index.
 
-Every string of ``LENGTH`` bytes is filed under the smallest hash of its short substrings.
-Neighbouring strings mostly share that hash, so a text falls into short stretches, and
+Every string of ``LENGTH`` bytes is filed under the substring with the smallest hash in it.
+Neighbouring strings mostly share that substring, so a text falls into short stretches, and
 equal strings always meet under the same hash, whichever texts they are in. Stretches that
-occur in several documents unchanged are settled by the smallest document. The others,
-which only partly agree, go into an index: the Burrows-Wheeler transform of all stretches
-under some hashes, kept as runs. Reading every stretch from its end through the index
+occur in several documents unchanged are settled by the smallest document. Others that
+agree on one side of the substring go into an index: the Burrows-Wheeler transform of all
+stretches under some hashes, kept as runs. Reading every stretch from its end through the index
 streams the row of each of its suffixes, and rows that agree on ``LENGTH`` bytes stand
 together, with their smallest document sampled at the first. Results are exact.
 """
@@ -22,18 +22,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import map_rows, unpacked
+from tidemark.llm.rows import map_rows, unpacked, whole_runs
 from tidemark.llm.shared import stored
 from tidemark.llm.text_hashes import BASE, BYTE_VALUES, U, mixed
 
 LENGTH = 50
 #: Length of the substrings whose hashes file a string; a power of two.
 PART = 16
-#: Strings in one stretch at most, so that one number can mark them.
-STRETCH = 64
+#: Strings in one stretch at most; one number can mark them all.
+STRETCH = LENGTH - PART + 1
 #: Bytes that one index holds, unless the stretches under one hash alone have more.
-INDEX_BYTES = 1 << 21
+INDEX_BYTES = 1 << 20
 ALL = np.int64(-1)
+HASH = U(0xFFFFFFFF00000000)
 
 
 def part_hashes(text: bytes) -> np.ndarray:
@@ -46,27 +47,36 @@ def part_hashes(text: bytes) -> np.ndarray:
 
 
 def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First string, number of strings, filing hash and content hash of each stretch of a text."""
+    """First string, number of strings, file and content of each stretch of a text.
+
+    The file has the hash of the shared substring in its upper half. The lower half has 16
+    bits for what stands left of it and 16 for what stands right. Equal strings in two
+    stretches reach far enough to one side for those bits to agree.
+    """
     if len(text) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 4
     parts = part_hashes(text)
-    least, size, width = (parts * U(0xD6E8FEB86659FD93) >> U(32)).astype(np.uint32), 1, LENGTH - PART + 1
-    while size * 2 <= width:
+    # Positions in the lower half let the leftmost of equal substrings win.
+    least, size = parts * U(0xD6E8FEB86659FD93) & HASH | np.arange(len(parts), dtype=np.uint64), 1
+    while size * 2 <= STRETCH:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
-    least = np.minimum(least[: len(text) - LENGTH + 1], least[width - size :])
+    least = np.minimum(least[: len(text) - LENGTH + 1], least[STRETCH - size :])
     starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     counts = np.diff(np.append(starts, len(least)))
-    if counts.max() > STRETCH:  # only texts that repeat themselves have longer ones
-        pieces = -(-counts // STRETCH)
-        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        starts = np.repeat(starts, pieces) + nth * STRETCH
-        counts = np.diff(np.append(starts, len(least)))
+    at = (least[starts] & ~HASH).astype(np.int64)
+    side = STRETCH // 2
+    left, right = (mixed(parts[np.clip(at + s, 0, len(parts) - 1)]) >> U(48) for s in (-side, side))
     last = starts + counts + LENGTH - 1 - PART
     content = counts.astype(np.uint64)
     for offset in range(0, STRETCH + LENGTH, PART):
         content = mixed(content * U(BASE) + parts[np.minimum(starts + offset, last)])
-    return starts, counts, least[starts].astype(np.int64), content.astype(np.int64)
+    return starts, counts, (least[starts] & HASH | left << U(16) | right).astype(np.int64), (content >> U(32)).astype(np.int64)
+
+
+def identity(filed: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """One number for each stretch."""
+    return mixed(filed.astype(np.uint64) * U(BASE) + content.astype(np.uint64)).astype(np.int64)
 
 
 class RunIndex:
@@ -78,16 +88,21 @@ class RunIndex:
         # Letters from len(texts) on; below are the ends, each a letter of its own.
         letters = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + len(texts)
         letters[ends] = np.arange(len(texts))
-        rank, size, short = letters, 1, letters
-        while size < STRETCH + LENGTH:
-            following = np.append(rank[size:], np.zeros(min(size, len(rank)), np.int64))[: len(rank)]
-            pair = rank * (len(letters) + len(texts) + 256) + following
-            order = np.argsort(pair, kind="stable")
-            changed = np.append(False, pair[order][1:] != pair[order][:-1])
-            rank = np.empty_like(rank)
-            rank[order] = np.cumsum(changed)
+        shifted = lambda rank, by: np.append(rank[by:], np.zeros(min(by, len(rank)), np.int64))[: len(rank)]
+        # Several letters fit into one number to start with; each round doubles the length that ranks tell apart.
+        bits, size, key = (len(texts) + 256).bit_length(), 1, letters
+        while bits * 2 * size < 64:
+            key = (key << (bits * size)) | shifted(key, size)
             size *= 2
-            short = rank if size == 32 else short
+        while True:
+            order = np.argsort(key)
+            ordered = key[order]
+            rank = np.empty_like(key)
+            rank[order] = np.cumsum(np.append(0, ordered[1:] != ordered[:-1]))
+            short = rank if size == 32 else short if size > 32 else None
+            if size >= STRETCH + LENGTH:
+                break
+            key, size = rank * (len(rank) + 1) + shifted(rank, size), size * 2
         before = letters[order - 1]
         self.run_starts = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
         # Rows of equal letters keep their order one step to the left, so each run moves as a whole.
@@ -97,8 +112,7 @@ class RunIndex:
         self.moved_to = np.empty_like(heads)
         self.moved_to[by_letter] = np.cumsum(sizes[by_letter]) - sizes[by_letter]
         # Two strings of 32 bytes, 18 apart, make up one of 50.
-        string = short * len(letters) + np.append(short[LENGTH - 32 :], np.zeros(LENGTH - 32, np.int64))[: len(short)]
-        string = string[order]
+        string = (short * len(letters) + shifted(short, LENGTH - 32))[order]
         self.string_starts = np.flatnonzero(np.append(True, string[1:] != string[:-1]))
         owner = documents[np.searchsorted(ends, order)]
         self.first_document = np.minimum.reduceat(owner, self.string_starts)
@@ -129,8 +143,8 @@ def _filed(documents: DataFrame) -> DataFrame:
         held, size = [], 0
         for doc_id, text in unpacked(batches):
             _, _, filed, content = stretches(text.encode())
-            content, at = np.unique(content, return_index=True)
-            held.append((filed[at], content, np.full(len(at), doc_id)))
+            _, at = np.unique(identity(filed, content), return_index=True)
+            held.append((filed[at], content[at], np.full(len(at), doc_id)))
             size += len(at)
             if size > 200_000:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held, strict=True)], ["filed", "content", "doc_id"])
@@ -141,76 +155,77 @@ def _filed(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(file, "filed long, content long, doc_id long")
 
 
+def _in_several(keys: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """Whether each key comes with more than one document."""
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
+    several = np.minimum.reduceat(documents[order], starts) < np.maximum.reduceat(documents[order], starts)
+    out = np.empty(len(keys), bool)
+    out[order] = np.repeat(several, np.diff(np.append(starts, len(keys))))
+    return out
+
+
 def _settled(filed: DataFrame) -> DataFrame:
-    """``doc_id``, ``content``, ``filed`` and ``marks`` of stretches that may repeat an earlier document.
+    """``doc_id``, ``stretch`` and ``marks`` of stretches that may repeat an earlier document.
 
     ``marks`` is ``ALL`` where an earlier document has the whole stretch. It is 0 for the first
-    document of a stretch if others under the same hash need to be compared with it.
+    document of a stretch if others that agree on one side need to be compared with it.
     """
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = [np.zeros(0, np.int64)] * 3
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                rest = [np.concatenate([r, c.to_numpy()]) for r, c in zip(rest, batch.columns, strict=True)]
-            # The last hash may go on in the next batch.
-            end = len(rest[0]) if batch is None else np.searchsorted(rest[0], rest[0][-1]) if len(rest[0]) else 0
-            if not end:
-                continue
-            (filed, content, doc_id), rest = [r[:end] for r in rest], [r[end:] for r in rest]
-            new_hash = np.append(True, filed[1:] != filed[:-1])
-            new_content = new_hash | np.append(True, content[1:] != content[:-1])
-            first = np.maximum.accumulate(np.where(new_content, np.arange(end), 0))
-            starts = np.flatnonzero(new_hash)
-            several = np.minimum.reduceat(doc_id, starts) < np.maximum.reduceat(doc_id, starts)
-            several &= np.add.reduceat(new_content.astype(np.int64), starts) > 1
-            later, compared = doc_id > doc_id[first], new_content & np.repeat(several, np.diff(np.append(starts, end)))
-            kept = later | compared
-            columns = [doc_id[kept], content[kept], filed[kept], np.where(later, ALL, 0)[kept]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "content", "filed", "marks"])
-
-    dealt = filed.repartition("filed").sortWithinPartitions("filed", "content", "doc_id")
-    return stored(dealt.mapInArrow(settle, "doc_id long, content long, filed long, marks long"), "stretches")
+        for files, content, doc_id in whole_runs(batches, 32):
+            new = np.append(True, (files[1:] != files[:-1]) | (content[1:] != content[:-1]))
+            starts = np.flatnonzero(new)
+            later = doc_id > np.repeat(doc_id[starts], np.diff(np.append(starts, len(files))))
+            open_now = new.copy()
+            open_now[starts] = _in_several(files[starts] >> 16, doc_id[starts]) | _in_several(files[starts] & ~0xFFFF0000, doc_id[starts])
+            kept = later | open_now
+            columns = [doc_id[kept], identity(files[kept], content[kept]), np.where(later, ALL, 0)[kept]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "stretch", "marks"])
+
+    dealt = filed.repartition(F.shiftright("filed", 32)).sortWithinPartitions("filed", "content", "doc_id")
+    return stored(dealt.mapInArrow(settle, "doc_id long, stretch long, marks long"), "stretches")
 
 
 def _compared(documents: DataFrame, open_stretches: DataFrame) -> DataFrame:
-    """``doc_id``, ``content`` and ``marks`` of stretches that share strings with an earlier document."""
+    """``doc_id``, ``stretch`` and ``marks`` of stretches that share strings with an earlier document."""
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, wanted in rows:
             data = text.encode()
             starts, counts, filed, content = stretches(data)
-            content, at = np.unique(content, return_index=True)
-            for i in at[np.isin(content, wanted)]:
-                yield int(filed[i]), doc_id, data[starts[i] : starts[i] + counts[i] + LENGTH - 1]
+            found, at = np.unique(identity(filed, content), return_index=True)
+            for i in at[np.isin(found, wanted)]:
+                yield int(filed[i]) >> 32, doc_id, int(identity(filed[i : i + 1], content[i : i + 1])[0]), data[starts[i] : starts[i] + counts[i] + LENGTH - 1]
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         held, size, last = [], 0, None
         for row in chain(rows, [None]):
             if held and (row is None or size > INDEX_BYTES and row[0] != last):
-                index = RunIndex([t for _, _, t in held], np.array([d for _, d, _ in held]))
-                for (_, doc_id, text), marks in zip(held, index.repeated(), strict=True):
+                _, owners, names, texts = zip(*held, strict=True)
+                for doc_id, name, marks in zip(owners, names, RunIndex(texts, np.array(owners)).repeated().tolist(), strict=True):
                     if marks:
-                        yield doc_id, int(stretches(text)[3][0]), int(marks)
+                        yield doc_id, name, marks
                 held, size = [], 0
             if row is not None:
                 held.append(row)
-                size += len(row[2])
+                size += len(row[3])
                 last = row[0]
 
-    wanted = open_stretches.groupBy("doc_id").agg(F.collect_list("content").alias("wanted"))
+    wanted = open_stretches.groupBy("doc_id").agg(F.collect_list("stretch").alias("wanted"))
     texts = documents.join(wanted, "doc_id").select("doc_id", "text", "wanted")
-    dealt = map_rows(texts, cut, "filed long, doc_id long, stretch binary").repartition("filed").sortWithinPartitions("filed")
-    return map_rows(dealt, compare, "doc_id long, content long, marks long")
-
-
-def removed_bytes(text: bytes, contents: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """Whether each byte of a text is in a marked string."""
-    starts, counts, _, content = stretches(text)
-    order = np.argsort(contents)
-    contents, marks = contents[order], marks[order]
-    at = np.minimum(np.searchsorted(contents, content), len(contents) - 1)
-    found = np.where(contents[at] == content, marks[at], 0)
+    dealt = map_rows(texts, cut, "hash long, doc_id long, stretch long, bytes binary").repartition("hash").sortWithinPartitions("hash")
+    return map_rows(dealt, compare, "doc_id long, stretch long, marks long")
+
+
+def removed_bytes(text: bytes, marked: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Whether each byte of a text is in a marked string of the marked stretches."""
+    starts, counts, filed, content = stretches(text)
+    names = identity(filed, content)
+    order = np.argsort(marked)
+    marked, marks = marked[order], marks[order]
+    at = np.minimum(np.searchsorted(marked, names), len(marked) - 1)
+    found = np.where(marked[at] == names, marks[at], 0)
     bits = np.repeat(found, counts) >> (np.arange(counts.sum()) - np.repeat(starts, counts)) & 1
     edges = np.zeros(len(text) + 1, np.int32)
     edges[: len(bits)] += bits.astype(np.int32)
@@ -218,19 +233,19 @@ def removed_bytes(text: bytes, contents: np.ndarray, marks: np.ndarray) -> np.nd
     return np.cumsum(edges)[:-1] > 0
 
 
-def _cut(text: bytes, contents: np.ndarray, marks: np.ndarray) -> str:
-    return np.frombuffer(text, np.uint8)[~removed_bytes(text, contents, marks)].tobytes().decode(errors="ignore")
+def _cut(text: bytes, marked: np.ndarray, marks: np.ndarray) -> str:
+    return np.frombuffer(text, np.uint8)[~removed_bytes(text, marked, marks)].tobytes().decode(errors="ignore")
 
 
 def _marked(documents: DataFrame) -> DataFrame:
-    """Documents with ``contents`` and ``marks`` of the stretches they repeat, null if there are none."""
+    """Documents with the ``stretches`` they repeat and their ``marks``, null if there are none."""
     texts = documents.where("text is not null").select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), "text")
     settled = _settled(_filed(texts))
-    compared = _compared(texts, settled.where("marks = 0").select("doc_id", "content"))
-    marks = settled.where("marks <> 0").select("doc_id", "content", "marks").union(compared)
-    marks = marks.groupBy(F.col("doc_id").alias("marked_id")).agg(F.collect_list(F.struct("content", "marks")).alias("marked"))
+    compared = _compared(texts, settled.where("marks = 0").select("doc_id", "stretch"))
+    marks = settled.where("marks <> 0").select("doc_id", "stretch", "marks").union(compared)
+    marks = marks.groupBy(F.col("doc_id").alias("marked_id")).agg(F.collect_list(F.struct("stretch", "marks")).alias("marked"))
     rows = documents.select(F.struct("*").alias("document"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("marked_id"), "text")
-    return rows.join(marks, "marked_id", "left").select("document", "text", F.col("marked.content").alias("contents"), F.col("marked.marks").alias("marks"))
+    return rows.join(marks, "marked_id", "left").select("document", "text", F.col("marked.stretch").alias("stretches"), F.col("marked.marks").alias("marks"))
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -244,16 +259,16 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """
 
     def measure(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, contents, marks in rows:
+        for doc_id, text, marked, marks in rows:
             data = (text or "").encode()
-            if not contents:
+            if not marked:
                 yield doc_id, len(data), 0, 0, hashlib.sha256(data).hexdigest()
                 continue
-            gone = removed_bytes(data, np.array(contents), np.array(marks))
+            gone = removed_bytes(data, np.array(marked), np.array(marks))
             kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
             yield doc_id, len(data), int(gone.sum()), int(gone[0]) + int((gone[1:] > gone[:-1]).sum()), hashlib.sha256(kept).hexdigest()
 
-    rows = _marked(documents).select(F.col("document.doc_id").cast("long").alias("doc_id"), "text", "contents", "marks")
+    rows = _marked(documents).select(F.col("document.doc_id").cast("long").alias("doc_id"), "text", "stretches", "marks")
     return map_rows(rows, measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -266,14 +281,14 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """
 
     def kept(columns: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for texts, contents, marks in columns:
-            yield pd.Series([t if c is None else _cut(t.encode(), c, m) for t, c, m in zip(texts, contents, marks, strict=True)], dtype=object)
+        for texts, marked, marks in columns:
+            yield pd.Series([t if c is None else _cut(t.encode(), c, m) for t, c, m in zip(texts, marked, marks, strict=True)], dtype=object)
 
-    rows = _marked(documents).withColumn("kept", F.pandas_udf(kept, "string")("text", "contents", "marks"))
-    rows = rows.where("contents is null or kept <> ''")
+    rows = _marked(documents).withColumn("kept", F.pandas_udf(kept, "string")("text", "stretches", "marks"))
+    rows = rows.where("stretches is null or kept <> ''")
     changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
     return rows.select(
-        *(F.when(F.col("contents").isNotNull(), changed[c]).otherwise(F.col("document")[c]).alias(c) if c in changed else F.col("document")[c].alias(c) for c in documents.columns)
+        *(F.when(F.col("stretches").isNotNull(), changed[c]).otherwise(F.col("document")[c]).alias(c) if c in changed else F.col("document")[c].alias(c) for c in documents.columns)
     )
 
 

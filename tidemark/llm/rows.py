@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -42,3 +43,20 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
     """Apply a function from the rows of a partition to new rows, both streamed and in order."""
     arrow = to_arrow_schema(StructType.fromDDL(schema))
     return df.mapInArrow(lambda batches: packed(function(unpacked(batches)), arrow), schema)
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], shift: int = 0) -> Iterator[list[np.ndarray]]:
+    """Columns of sorted rows, cut so that rows with equal first numbers, without their last ``shift`` bits, stay together."""
+    held: list[list[np.ndarray]] = []
+    for batch in batches:
+        columns = [c.to_numpy() for c in batch.columns]
+        if not len(columns[0]):
+            continue
+        runs = columns[0] >> shift
+        start = int(np.searchsorted(runs, runs[-1]))
+        if start or held and held[-1][0][-1] >> shift != runs[-1]:
+            yield [np.concatenate(c) for c in zip(*held, [c[:start] for c in columns], strict=True)]
+            held = []
+        held.append([c[start:] for c in columns])
+    if held:
+        yield [np.concatenate(c) for c in zip(*held, strict=True)]
