@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.rows import map_rows, unpacked
+from tidemark.llm.rows import map_rows, unpacked, whole_runs
 from tidemark.llm.shared import stored
 from tidemark.llm.text_hashes import U, mixed, shingles
 
@@ -202,61 +202,64 @@ def _first_shingles(documents: DataFrame, crowding: np.ndarray, width: int, perc
 def _blocks(postings: DataFrame) -> DataFrame:
     """``block`` and ``set_id``: the sets that meet in some shingle, each distinct company once."""
 
-    def companies(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        """The distinct sets of each shingle that has several."""
-        held: list[np.ndarray] = []
-        last = None
-        for batch in batches:
-            keys, ids = (c.to_numpy() for c in batch.columns)
-            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-            ends = np.append(starts[1:], len(keys))
-            # Most shingles are in one set only; the first and last here may go on in other batches.
-            several = ends - starts > 1
-            several[:1] = several[-1:] = True
-            for start, end in zip(starts[several].tolist(), ends[several].tolist(), strict=True):
-                if keys[start] != last:
-                    if len(held) > 1 or held and len(held[0]) > 1:
-                        yield np.unique(np.concatenate(held))
-                    held, last = [], keys[start]
-                held.append(ids[start:end])
-        if held:
-            yield np.unique(np.concatenate(held))
-
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for company in companies(batches):
-            parts = [company[i : i + BLOCK // 2] for i in range(0, len(company), BLOCK // 2)]
-            pairs = [(p,) for p in parts] if len(parts) == 1 else [(p, q) for i, p in enumerate(parts) for q in parts[i + 1 :]]
-            for members in map(np.concatenate, pairs):
-                block = set_id(members.astype(np.uint64))
-                if len(members) > 1 and block not in seen:
-                    seen.add(block)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(members), block)), pa.array(members)], ["block", "set_id"])
-
-    dealt = postings.repartition("shingle").sortWithinPartitions("shingle")
+        for keys, ids in whole_runs(batches):
+            distinct = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
+            keys, ids = keys[distinct], ids[distinct]
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            sizes = np.diff(np.append(starts, len(keys)))
+            names = np.add.reduceat(mixed(ids.astype(np.uint64)), starts).astype(np.int64)
+            several = np.flatnonzero(sizes > 1)
+            _, first = np.unique(names[several], return_index=True)
+            new = [i for i in several[first].tolist() if int(names[i]) not in seen]
+            seen.update(names[new].tolist())
+            companies = [part for i in new for part in _parts(ids[starts[i] : starts[i] + sizes[i]])]
+            if companies:
+                blocks = np.repeat([set_id(c.astype(np.uint64)) for c in companies], [len(c) for c in companies])
+                yield pa.RecordBatch.from_arrays([pa.array(blocks), pa.array(np.concatenate(companies))], ["block", "set_id"])
+
+    dealt = postings.repartition("shingle").sortWithinPartitions("shingle", "set_id")
     return dealt.mapInArrow(blocks, "block long, set_id long").distinct()
 
 
+def _parts(company: np.ndarray) -> list[np.ndarray]:
+    """A company of at most ``BLOCK`` sets, or else every two parts of it."""
+    if len(company) <= BLOCK:
+        return [company]
+    parts = [company[i : i + BLOCK // 2] for i in range(0, len(company), BLOCK // 2)]
+    return [np.concatenate([p, q]) for i, p in enumerate(parts) for q in parts[i + 1 :]]
+
+
 def _grouped(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
     """Rows of each block, which follow one another."""
     return (list(rows) for _, rows in groupby(rows, key=lambda r: r[0]))
 
 
 def _promising(blocks: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """Blocks cut down to the sets that the tree can't rule out, each distinct company once."""
+    """``set_id`` and ``block`` of the sets that the tree can't rule out, in blocks that share no set.
+
+    Similar sets meet in many blocks. Chains of candidate pairs join those blocks into one, so
+    that the shingles of each set travel once, or as often as a group of more than ``BLOCK``
+    sets has other parts to be compared with.
+    """
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
-        seen: set[int] = set()
         for members in _grouped(rows):
             _, owners, sizes, found = zip(*members, strict=True)
             for company in companions([np.frombuffer(p, np.uint16) for p in found], sizes, percent):
-                ids = np.array(owners, np.int64)[company]
-                if (block := set_id(ids.astype(np.uint64))) not in seen:
-                    seen.add(block)
-                    yield from ((block, int(i)) for i in ids)
+                yield from ((owners[company[0]], owners[i]) for i in company[1:])
 
     placed = blocks.join(points.select("set_id", "n_shingles", "point"), "set_id").select("block", "set_id", "n_shingles", "point")
-    return map_rows(placed.repartition("block").sortWithinPartitions("block"), search, "block long, set_id long").distinct()
+    chains = map_rows(placed.repartition("block").sortWithinPartitions("block"), search, "a long, b long")
+    roots = connected_components(chains)
+    groups = roots.union(roots.select("root", "root").distinct())
+    parts = groups.groupBy("root").agg(F.ceil(F.count("*") * 2 / BLOCK).cast("int").alias("parts")).withColumn("parts", F.when(F.col("parts") > 2, F.col("parts")).otherwise(1))
+    part, parts_of = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"), F.col("parts")
+    others = F.filter(F.sequence(F.lit(0), parts_of - 1), lambda other: (other != part) | (parts_of == 1))
+    return groups.join(parts, "root").select(F.col("node").alias("set_id"), part.alias("part"), "root", F.explode(others).alias("other")).select(
+        "set_id", F.xxhash64("root", F.least("part", "other"), F.greatest("part", "other")).alias("block")
+    )
 
 
 def _links(members: DataFrame, width: int, percent: int) -> DataFrame:
