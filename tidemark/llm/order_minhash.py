@@ -9,6 +9,7 @@ as much as changing them, which plain min-hashing doesn't see.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.rows import map_rows
 from tidemark.llm.text_hashes import BASE, BYTE_VALUES, U, mixed
 
 BIN_BITS = 6
@@ -92,3 +94,27 @@ def fingerprinted(documents: DataFrame, text: str = "text", name: str = "fingerp
     rows included, and no documents give no rows.
     """
     return documents.withColumn(name, fingerprint_of(F.col(text)))
+
+
+def compared_in_order(texts: DataFrame) -> DataFrame:
+    """Fingerprints of texts, of an edited form of each, and how like they are to one another.
+
+    Reads ``doc_id``, ``text``, ``edited`` and ``guest`` from partitions whose rows are in the
+    order to compare; a guest only ends a run of rows and isn't returned. Returns ``doc_id``,
+    ``n_chars``, ``edited_sha256``, both fingerprints, ``near_edited`` and ``near_next``, the
+    likeness to the row's edited form and to the next row's text.
+    """
+
+    def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
+        held = None
+        for doc_id, text, edited, guest in rows:
+            own = fingerprint(text or "")
+            if held:
+                yield *held, likeness(held[3], own)
+            held = None
+            if not guest:
+                other = fingerprint(edited or "")
+                held = doc_id, len(text or ""), hashlib.sha256((edited or "").encode()).hexdigest(), own, other, likeness(own, other)
+
+    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    return map_rows(texts.select("doc_id", "text", "edited", "guest"), compare, schema)
