@@ -226,12 +226,10 @@ def precision(rows: DataFrame, scale: int = 2) -> DataFrame:
     """
     a = F.col("amount")
     finite = a.isNotNull() & ~F.isnan(a) & (F.abs(a) != F.lit(float("inf")))
-    # Doubles of 1e20 and above print as whole numbers; nonzero values under
-    # 1e-15 always need more decimals than any money scale.
-    in_range = finite & (F.abs(a) < F.lit(1e20))
-    exact = F.when(in_range, a.cast("decimal(38,15)"))
-    tiny = (a != 0) & (F.abs(a) < F.lit(1e-15))
-    over = in_range & (tiny | (F.round(exact, scale) != exact))
+    # A double has at most ``scale`` decimals exactly when its nearest such decimal reads as the same double.
+    # From 2^53 on, doubles are whole numbers.
+    small = F.abs(a) < F.lit(float(2**53))
+    over = finite & small & (F.when(small, a).cast(f"decimal(38,{scale})").cast("double") != a)
     return rows.groupBy("file_name").agg(
         F.count_if(finite).cast("long").alias("n_checked"),
         F.count_if(over).cast("long").alias("n_over_precision"),
