@@ -8,7 +8,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from landing_builder import BASE, row
+from landing_builder import row
 from tidemark import spec
 from tidemark.plans import ingest
 from tidemark.plans.warehouse import Warehouse
@@ -59,18 +59,20 @@ def test_missing_column_is_an_error(spark, scratch):
     except ValueError:
         raised = True
     assert raised and wh.committed_ids() == []
-    assert BASE["id_cliente"]
 
 
 def test_large_files_are_hashed_in_blocks(spark, scratch):
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, "5000")
     folder = os.path.join(scratch, "landing")
     os.makedirs(folder)
     # Made-up descriptions of random hex, so the file stays large after compression.
     write_file(f"{folder}/movimientos_dia_T.parquet", [row(description=os.urandom(400).hex()) for _ in range(20)])
     write_file(f"{folder}/movimientos_dia_T1.parquet", [row()])
     assert os.path.getsize(f"{folder}/movimientos_dia_T.parquet") > 5_000 > os.path.getsize(f"{folder}/movimientos_dia_T1.parquet")
-    # A tiny limit sends the first file down the streamed path.
-    got = {r.file_name: r.sha256 for r in file_fingerprints(spark, folder, whole_file_limit=5_000).collect()}
+    # Spark itself would refuse to read the first file whole.
+    got = {r.file_name: r.sha256 for r in file_fingerprints(spark, folder).collect()}
+    spark.conf.unset(limit)
     for name in ["movimientos_dia_T.parquet", "movimientos_dia_T1.parquet"]:
         with open(f"{folder}/{name}", "rb") as fh:
             assert got[name] == hashlib.sha256(fh.read()).hexdigest()

@@ -10,22 +10,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import spec
+from tidemark.operators.reports import with_all_ids
 
 
 class ReconciliationError(RuntimeError):
     """A load failed one of its reconciliation checks."""
 
 
-def stage_count(raw: DataFrame, staged: DataFrame) -> DataFrame:
-    """Raw and staged row counts per snapshot, and whether they agree."""
-    r = raw.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("raw_rows"))
-    s = staged.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("staged_rows"))
-    j = r.join(s, "snapshot_id", "full")
-    return j.select(
-        F.col("snapshot_id").cast("int"),
-        F.coalesce("raw_rows", F.lit(0)).cast("long").alias("raw_rows"),
-        F.coalesce("staged_rows", F.lit(0)).cast("long").alias("staged_rows"),
-    ).withColumn("ok", F.col("raw_rows") == F.col("staged_rows"))
+def stage_count(raw: DataFrame, staged: DataFrame, ids: list[int]) -> DataFrame:
+    """Raw and staged row counts of every loaded snapshot, empty ones included, and whether they agree."""
+    sides = raw.select("snapshot_id", F.lit(1).alias("r"), F.lit(0).alias("s")).unionByName(
+        staged.select("snapshot_id", F.lit(0).alias("r"), F.lit(1).alias("s"))
+    )
+    counted = sides.groupBy("snapshot_id").agg(F.sum("r").alias("raw_rows"), F.sum("s").alias("staged_rows"))
+    return with_all_ids(counted, ids).withColumn("ok", F.col("raw_rows") == F.col("staged_rows"))
 
 
 def open_version_counts(hist: DataFrame, summary: DataFrame) -> DataFrame:

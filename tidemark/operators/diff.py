@@ -209,16 +209,6 @@ def hot_leftover_keys(paired: DataFrame, n_rows: int, threshold: int = HOT_COPIE
     return hot_values(paired.where(F.col("pair_size") == 1), "key_hash", n_rows, threshold)
 
 
-def outcome_counts(changes: DataFrame) -> DataFrame:
-    """One row with the count of each outcome; zeros, not NULLs, on empty input."""
-    return changes.agg(
-        *[
-            F.count_if(F.col("outcome") == label).cast("long").alias(name)
-            for label, name in zip(spec.OUTCOMES, spec.SUMMARY_COUNTS)
-        ]
-    )
-
-
 def count_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """How many rows of each outcome classifying ``new`` against ``old`` gives, without pairing rows.
 

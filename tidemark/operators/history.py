@@ -7,32 +7,30 @@ its opening left-joined to its closure, so nothing is ever updated in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import spec
 from tidemark.operators.ranking import rank_by_sort
 
-def global_rank(df: DataFrame, order_col: str, n_partitions: int, start: int = 0) -> DataFrame:
+
+def global_rank(df: DataFrame, order_col: str, n_partitions: int, start: int = 0, folder: str | None = None) -> DataFrame:
     """Add ``rank``: start + 1, start + 2, ... in ``order_col`` order, with no gaps.
 
     A global ``row_number`` would pull every row into one task; this numbers
     rows by a distributed sort (see :mod:`tidemark.operators.ranking`).
     ``order_col`` must be unique.
     """
-    return rank_by_sort(df, [], order_col, n_partitions, out_col="rank", start=start)
+    return rank_by_sort(df, [], order_col, n_partitions, out_col="rank", start=start, folder=folder)
 
 
-def versions_to_open(
-    changes: DataFrame, max_entity_id: int, n_partitions: int, n_inserts: int | None = None, small: int = 0
-) -> DataFrame:
+def versions_to_open(changes: DataFrame, max_entity_id: int, n_partitions: int, folder: str | None = None) -> DataFrame:
     """Entity, version, position and reason of every version a snapshot opens.
 
     A correction keeps its entity and takes the prior version + 1. New and
     ambiguously new rows get ids above the highest ever used, in position order,
-    at version 1; plain and ambiguous inserts share one sequence. When the
-    caller knows there are at most ``small`` inserts, they are numbered in one
-    bounded task; otherwise by a distributed sort.
+    at version 1; plain and ambiguous inserts share one sequence, numbered by a
+    distributed sort that keeps its rows in ``folder``.
     """
     corrections = changes.where(F.col("outcome") == spec.CORRECTED).select(
         F.col("entity_id"),
@@ -43,13 +41,7 @@ def versions_to_open(
     inserts = changes.where(F.col("outcome").isin(spec.NEW, spec.NEW_AMBIGUOUS)).select(
         "row_pos", F.col("outcome").alias("open_reason")
     )
-    if n_inserts is not None and n_inserts <= small:
-        # Bounded by the known insert count, so one task is fine and saves a sort stage.
-        ranked = inserts.withColumn(
-            "rank", F.lit(max_entity_id).cast("long") + F.row_number().over(Window.orderBy("row_pos"))
-        )
-    else:
-        ranked = global_rank(inserts, "row_pos", n_partitions, start=max_entity_id)
+    ranked = global_rank(inserts, "row_pos", n_partitions, start=max_entity_id, folder=folder)
     numbered = ranked.select(
         F.col("rank").alias("entity_id"),
         F.lit(1).alias("version"),
@@ -59,14 +51,9 @@ def versions_to_open(
     return corrections.unionByName(numbered)
 
 
-def open_versions(versions: DataFrame, staged: DataFrame, snapshot_id: int, broadcast_versions: bool) -> DataFrame:
-    """Attach payload and digests from the staged rows to the versions to open.
-
-    ``broadcast_versions`` is decided by the caller from the known count of
-    versions; beyond that bound both sides shuffle on ``row_pos``.
-    """
-    v = F.broadcast(versions) if broadcast_versions else versions
-    joined = staged.select("row_pos", *spec.PAYLOAD, *spec.DIGESTS).join(v, "row_pos", "inner")
+def open_versions(versions: DataFrame, staged: DataFrame, snapshot_id: int) -> DataFrame:
+    """Attach payload and digests from the staged rows to the versions to open."""
+    joined = staged.select("row_pos", *spec.PAYLOAD, *spec.DIGESTS).join(versions, "row_pos", "inner")
     return joined.select(
         F.lit(snapshot_id).cast("int").alias("snapshot_id"),
         F.col("entity_id").cast("long"),
@@ -88,17 +75,13 @@ def closures(changes: DataFrame, snapshot_id: int) -> DataFrame:
     )
 
 
-def next_current(
-    previous: DataFrame, closed: DataFrame, opened: DataFrame, snapshot_id: int, broadcast_closed: bool
-) -> DataFrame:
+def next_current(previous: DataFrame, closed: DataFrame, opened: DataFrame, snapshot_id: int) -> DataFrame:
     """Open versions after a snapshot: the previous ones not closed, plus the new ones.
 
     Unchanged versions keep the payload they were opened with, so the
     reconciliation against the incoming snapshot is a real check.
     """
-    ids = closed.select("entity_id")
-    ids = F.broadcast(ids) if broadcast_closed else ids
-    kept = previous.join(ids, "entity_id", "left_anti")
+    kept = previous.join(closed.select("entity_id"), "entity_id", "left_anti")
     fresh = opened.select(
         "entity_id",
         "version",

@@ -28,21 +28,27 @@ def rank_by_sort(
     n_partitions: int,
     out_col: str = "rank",
     start: int = 0,
+    folder: str | None = None,
 ) -> DataFrame:
     """Number rows 1, 2, ... within each group (or globally) in ``order_col`` order.
 
     ``order_col`` must be unique within a group. With no group columns this is
     a gap-free global numbering starting after ``start``. The caller must
     ensure the number of groups is small (for example, only hot groups), since
-    the offsets table is broadcast.
+    the offsets table is broadcast. The sorted rows are written to ``folder``, or
+    checkpointed where none is given.
     """
     keys = [*group_cols, order_col]
     placed = (
         df.repartitionByRange(max(1, n_partitions), *[F.col(c) for c in keys])
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    if folder is None:
+        placed = placed.checkpoint()
+    else:
+        placed.write.parquet(folder)
+        placed = df.sparkSession.read.schema(placed.schema).parquet(folder)
     pid = F.shiftright(F.col("_mid"), _ROW_BITS).alias("_pid")
     local = F.col("_mid").bitwiseAND(F.lit(_ROW_MASK))
     stats = placed.groupBy(pid, *group_cols).agg(

@@ -49,15 +49,19 @@ def changes(summary: DataFrame) -> DataFrame:
 QUALITY_ORDER = spec.QUALITY_COUNTS
 
 
-def quality(staged: DataFrame) -> DataFrame:
-    """Row count and the count of each quality flag, per snapshot."""
-    return (
-        staged.groupBy("snapshot_id")
-        .agg(
-            F.count(F.lit(1)).cast("long").alias("n_rows"),
-            *[F.count_if(F.col(f)).cast("long").alias(f) for f in QUALITY_ORDER],
-        )
-        .orderBy("snapshot_id")
+def quality(staged: DataFrame, ids: list[int]) -> DataFrame:
+    """Row count and the count of each quality flag for every snapshot of ``ids``, empty ones included."""
+    counted = staged.groupBy("snapshot_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.count_if(F.col(f)).alias(f) for f in QUALITY_ORDER]
+    )
+    return with_all_ids(counted, ids).orderBy("snapshot_id")
+
+
+def with_all_ids(counted: DataFrame, ids: list[int]) -> DataFrame:
+    """Counts per snapshot, with a row of zeros for each snapshot that has no rows."""
+    every = counted.sparkSession.createDataFrame([(int(i),) for i in ids], "snapshot_id int")
+    return every.join(counted, "snapshot_id", "left").select(
+        "snapshot_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counted.columns if c != "snapshot_id"]
     )
 
 
@@ -218,7 +222,7 @@ def correction_audit(hist: DataFrame) -> DataFrame:
         "entity_id", "version", "customer_id", F.col("valid_from").alias("snapshot_id"),
         F.col("amount").alias("amount_after"), F.col("description").alias("description_after"),
     )
-    before = hist.select(
+    before = hist.where(F.col("close_reason") == spec.CORRECTED).select(
         "entity_id", (F.col("version") + 1).alias("version"),
         F.col("amount").alias("amount_before"), F.col("description").alias("description_before"),
     )
@@ -307,10 +311,12 @@ def top_corrected_customers(hist: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "customer_id", "n_corrections")
 
 
-def quality_trend(staged: DataFrame) -> DataFrame:
-    q = staged.groupBy("snapshot_id").agg(
+def quality_trend(staged: DataFrame, ids: list[int]) -> DataFrame:
+    """Rate of each quality flag per snapshot and its change from the one before; an empty snapshot has no rate."""
+    counted = staged.groupBy("snapshot_id").agg(
         F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(f)).alias(f) for f in spec.FLAGS]
     )
+    q = with_all_ids(counted, ids)
     long = q.select(
         "snapshot_id",
         "_rows",
@@ -396,22 +402,58 @@ def customer_flows_by_snapshot(hist: DataFrame, ids: list[int]) -> DataFrame:
     )
 
 
-def outcome_by_product(changes: DataFrame, staged: DataFrame, hist: DataFrame) -> DataFrame:
-    """Each snapshot's change counts broken down by product."""
-    incoming = changes.where(F.col("row_pos").isNotNull()).join(
-        staged.select("snapshot_id", "row_pos", "product"), ["snapshot_id", "row_pos"], "inner"
-    ).select("snapshot_id", "product", "outcome")
-    deleted = changes.where(F.col("row_pos").isNull()).join(
-        hist.select("entity_id", F.col("version").alias("prior_version"), "product"),
-        ["entity_id", "prior_version"],
-        "inner",
-    ).select("snapshot_id", "product", "outcome")
-    both = incoming.unionByName(deleted)
-    return both.groupBy("snapshot_id", "product").agg(
-        *[
-            F.count_if(F.col("outcome") == label).cast("long").alias(name)
-            for label, name in zip(spec.OUTCOMES, spec.SUMMARY_COUNTS)
-        ]
+def outcome_by_product(staged: DataFrame, hist: DataFrame) -> DataFrame:
+    """Each snapshot's change counts broken down by product.
+
+    Openings and closings give every outcome but UNCHANGED, which is what remains of the
+    staged rows. So three grouped counts do, and no row is joined.
+    """
+    opened = hist.groupBy(F.col("valid_from").alias("snapshot_id"), "product", F.col("open_reason").alias("outcome")).count()
+    gone = hist.where(F.col("close_reason").isin(spec.DELETED, spec.DELETED_AMBIGUOUS))
+    gone = gone.groupBy(F.col("valid_to").alias("snapshot_id"), "product", F.col("close_reason").alias("outcome")).count()
+    arrived = staged.groupBy("snapshot_id", "product").count().withColumn("outcome", F.lit("ARRIVED"))
+    counts = {o: F.coalesce(F.sum(F.when(F.col("outcome") == o, F.col("count"))), F.lit(0)) for o in [*spec.OUTCOMES[1:], "ARRIVED"]}
+    counts[spec.UNCHANGED] = counts["ARRIVED"] - counts[spec.CORRECTED] - counts[spec.NEW] - counts[spec.NEW_AMBIGUOUS]
+    return opened.unionByName(gone).unionByName(arrived).groupBy("snapshot_id", "product").agg(
+        *[counts[o].cast("long").alias(name) for o, name in zip(spec.OUTCOMES, spec.SUMMARY_COUNTS)]
+    )
+
+
+def product_outcome_trend(staged: DataFrame, hist: DataFrame, ids: list[int]) -> DataFrame:
+    """Per product, the share of open versions that each snapshot corrects or deletes, and how it changes.
+
+    The versions open before a snapshot are those it leaves unchanged, corrects or deletes.
+    """
+    position = F.array_position(F.array(*[F.lit(int(i)) for i in ids]), F.col("snapshot_id")) if ids else F.lit(0)
+    before = F.col("unchanged") + F.col("corrected") + F.col("deleted") + F.col("deleted_ambiguous")
+    rates = outcome_by_product(staged, hist).select(
+        "snapshot_id", "product", before.alias("n_before"), F.col("corrected").alias("n_corrected"),
+        (F.col("deleted") + F.col("deleted_ambiguous")).alias("n_deleted"), position.alias("_nth"),
+    )
+    for kind in ("correction", "deletion"):
+        count = F.col("n_corrected" if kind == "correction" else "n_deleted")
+        rates = rates.withColumn(f"{kind}_rate", F.when(F.col("n_before") > 0, count / F.col("n_before")))
+    # One row per product and snapshot.
+    earlier = Window.partitionBy("product").orderBy("_nth")
+    follows = F.lag("_nth").over(earlier) == F.col("_nth") - 1
+    change = lambda rate: F.when(follows, F.col(rate) - F.lag(rate).over(earlier))
+    return rates.select(
+        "snapshot_id", "product", "n_before", "n_corrected", "n_deleted", "correction_rate", "deletion_rate",
+        change("correction_rate").alias("correction_change"), change("deletion_rate").alias("deletion_change"),
+    )
+
+
+def entity_lifespans(hist: DataFrame, ids: list[int]) -> DataFrame:
+    """Per product and fund, for how many loaded snapshots deleted entities had been open."""
+    nth = lambda c: F.array_position(F.array(*[F.lit(int(i)) for i in ids]), F.col(c)) if ids else F.lit(0).cast("long")
+    entities = hist.groupBy("entity_id", "product", "fund").agg(
+        F.min("valid_from").alias("first"),
+        F.max(F.when(F.col("close_reason").isin(spec.DELETED, spec.DELETED_AMBIGUOUS), F.col("valid_to"))).alias("end"),
+    )
+    spans = entities.select("product", "fund", F.when(F.col("end").isNotNull(), nth("end") - nth("first")).alias("span"))
+    return spans.groupBy("product", "fund").agg(
+        F.count(F.lit(1)).alias("n_entities"), F.count("span").alias("n_deleted"), F.min("span").alias("min_snapshots"),
+        F.avg("span").alias("mean_snapshots"), F.median("span").alias("median_snapshots"), F.max("span").alias("max_snapshots"),
     )
 
 
@@ -426,7 +468,7 @@ def corrections_by_field(hist: DataFrame) -> DataFrame:
         "entity_id", "version", F.col("valid_from").alias("snapshot_id"),
         F.col("amount").alias("_a1"), F.col("description").alias("_d1"),
     )
-    before = hist.select(
+    before = hist.where(F.col("close_reason") == spec.CORRECTED).select(
         "entity_id", (F.col("version") + 1).alias("version"), F.col("amount").alias("_a0"), F.col("description").alias("_d0")
     )
     j = after.join(before, ["entity_id", "version"], "inner")

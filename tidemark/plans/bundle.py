@@ -25,7 +25,7 @@ def _current(wh: Warehouse, ids: list[int]) -> DataFrame:
 REPORT_SECTIONS: list[tuple[str, str, ReportBuilder]] = [
     ("snapshots", "Loaded snapshots", lambda wh, ids: reports.snapshots(wh.read("ledger", ids))),
     ("changes", "Changes per snapshot", lambda wh, ids: reports.changes(wh.read("summary", ids))),
-    ("quality", "Data quality per snapshot", lambda wh, ids: reports.quality(wh.read("staged", ids))),
+    ("quality", "Data quality per snapshot", lambda wh, ids: reports.quality(wh.read("staged", ids), ids)),
     ("sign_by_direction", "Amount sign by direction", lambda wh, ids: reports.sign_by_direction(_current(wh, ids))),
     ("by_product", "Volume by product", lambda wh, ids: reports.by_product(_current(wh, ids))),
     ("by_fund", "Volume by fund", lambda wh, ids: reports.by_fund(_current(wh, ids))),

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 import time
-import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -25,11 +24,6 @@ from tidemark.sources import landing as L
 
 log = logging.getLogger("tidemark.ingest")
 
-# Largest number of narrow rows (ids and positions) broadcast to a join; beyond
-# it both sides shuffle. Rows here are a few longs, so this stays well under
-# the default broadcast limits.
-BROADCAST_ROWS = 2_000_000
-
 # Points after which a load can be stopped on purpose (for restart drills).
 STOP_POINTS = ["raw", "staged", "changes", "opened", "closed", "current", "summary", "checks"]
 
@@ -49,11 +43,6 @@ class SnapshotFile:
     checksum: str
 
 
-# Inserts numbered in one task when a snapshot has at most this many; beyond,
-# numbering runs as a distributed sort.
-SMALL_INSERTS = 200_000
-
-
 def _count() -> dict:
     return {"n": F.count(F.lit(1))}
 
@@ -100,7 +89,9 @@ def apply_staged(
         if stop_after == step:
             raise StopRequested(f"stopped after {step} of snapshot {sid}")
 
-    n_rows = wh.write(stage_snapshot(raw), "staged", sid, metrics=_count())["n"]
+    flags = {f: F.count_if(F.col(f)) for f in spec.QUALITY_COUNTS}
+    staged_counts = wh.write(stage_snapshot(raw), "staged", sid, metrics=_count() | flags)
+    n_rows = staged_counts["n"]
     if n_raw != n_rows:
         raise checks.ReconciliationError(f"snapshot {sid}: raw has {n_raw} rows but staged has {n_rows}")
     staged = wh.read_snapshot("staged", sid)
@@ -138,12 +129,12 @@ def apply_staged(
     stop("changes")
 
     n_new = counts["new"] + counts["new_ambiguous"]
-    n_open = counts["corrected"] + n_new
-    n_closed = counts["corrected"] + counts["deleted"] + counts["deleted_ambiguous"]
-
-    versions = history.versions_to_open(changes, max_id, wh.partitions, n_inserts=n_new, small=SMALL_INSERTS)
-    opened = history.open_versions(versions, staged, sid, broadcast_versions=n_open <= BROADCAST_ROWS)
-    wh.write(opened, "opened", sid)
+    scratch = wh.run_folder()
+    try:
+        versions = history.versions_to_open(changes, max_id, wh.partitions, folder=scratch)
+        wh.write(history.open_versions(versions, staged, sid), "opened", sid)
+    finally:
+        wh.remove_own(scratch)
     opened = wh.read_snapshot("opened", sid)
     stop("opened")
 
@@ -152,7 +143,7 @@ def apply_staged(
     closed = wh.read_snapshot("closed", sid)
     stop("closed")
 
-    current = history.next_current(previous, closed, opened, sid, broadcast_closed=n_closed <= BROADCAST_ROWS)
+    current = history.next_current(previous, closed, opened, sid)
     n_open_now = wh.write(current, "current", sid, metrics=_count())["n"]
     current = wh.read_snapshot("current", sid)
     stop("current")
@@ -160,6 +151,8 @@ def apply_staged(
     summary_row = {"snapshot_id": sid, "n_rows": n_rows, **counts, "max_entity_id": max_id + n_new}
     summary = spark.createDataFrame([summary_row], spec.SUMMARY_SCHEMA)
     wh.write(summary, "summary", sid, files=1)
+    quality_row = {"snapshot_id": sid, "n_rows": n_rows, **{f: staged_counts[f] for f in spec.QUALITY_COUNTS}}
+    wh.write(spark.createDataFrame([quality_row], spec.QUALITY_SCHEMA), "quality", sid, files=1)
     stop("summary")
 
     if n_open_now != n_rows:
@@ -235,8 +228,8 @@ def incremental_ingest(
     loaded = set(wh.committed_ids())
     pending = [e["file_name"] for e in plan if e["decision"] == "LOAD"]
     scratch = None
-    if isinstance(landing, L.TableLanding) and len(pending) > 1:
-        scratch = f"{wh.root}/_runs/{uuid.uuid4().hex}"
+    if isinstance(landing, L.TableLanding) and pending:
+        scratch = wh.run_folder()
         landing = L.SplitLanding(landing, pending, scratch)
     try:
         _apply_plan(spark, wh, landing, plan, loaded, stop_at, hot_threshold)

@@ -27,8 +27,7 @@ from tidemark.sources import landing as L
 # Example customer for the per-customer audit: the one holding the most rows.
 EXAMPLE_CUSTOMER = "CLI900000001"
 
-_READY: dict[tuple[str, str], Warehouse] = {}
-_READY_LOCK = threading.Lock()
+_ONE_WRITER = threading.Lock()
 
 
 def landing_tables(spark: SparkSession, landing_dir: str) -> L.TableLanding:
@@ -42,15 +41,15 @@ def raw_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def warehouse(spark: SparkSession, landing_dir: str) -> Warehouse:
-    """The shared warehouse of a landing folder, brought up to date."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(landing_dir))
+    """The shared warehouse of a landing folder, brought up to date.
+
+    The listing is read on every call, so files that landed since the last one are loaded.
+    """
+    place = landing_dir if "://" in landing_dir else os.path.abspath(landing_dir)
+    wh = Warehouse(spark, warehouse_root_for(spark, f"tables:{place}"))
     # One ingest at a time per process: the warehouse assumes a single writer.
-    with _READY_LOCK:
-        wh = _READY.get(key)
-        if wh is None:
-            wh = Warehouse(spark, warehouse_root_for(spark, "tables:" + os.path.abspath(landing_dir)))
-            ingest.incremental_ingest(spark, landing_tables(spark, landing_dir), wh)
-            _READY[key] = wh
+    with _ONE_WRITER:
+        ingest.incremental_ingest(spark, landing_tables(spark, landing_dir), wh)
     return wh
 
 
@@ -84,28 +83,11 @@ def snapshot_manifest(spark, landing_dir):
 
 
 def file_fingerprint(spark, landing_dir):
-    """Per landed file: the reported SHA-256 and an order-independent digest of its rows.
+    """The SHA-256 of each landed file's bytes, as the landing store reports it.
 
-    Files with equal checksums must hold equal rows at equal positions; the row
-    digest (a sum of 64-bit row hashes, so it combines map-side) lets that be
-    verified without reading files twice. For a real folder of files,
-    :func:`tidemark.sources.landing.file_fingerprints` hashes the bytes.
+    For a real folder, :func:`tidemark.sources.landing.file_fingerprints` reads the files.
     """
-    t = landing_tables(spark, landing_dir)
-    rows = t.all_rows()
-    h = F.xxhash64("row_pos", *spec.RAW_COLUMNS)
-    per = rows.groupBy("file_name").agg(
-        F.count(F.lit(1)).cast("long").alias("n_rows"),
-        F.sum(h.cast("decimal(38,0)")).alias("_s"),
-    )
-    listing = t.listing()
-    j = listing.join(per, "file_name", "left")
-    return j.select(
-        "file_name",
-        "checksum",
-        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-        F.sha2(F.coalesce(F.col("_s").cast("string"), F.lit("")), 256).alias("rows_digest"),
-    )
+    return landing_tables(spark, landing_dir).listing().select("file_name", "checksum")
 
 
 def replay_check(spark, landing_dir):
@@ -225,7 +207,7 @@ def change_summary(spark, landing_dir):
 
 def state_changes_between(spark, landing_dir):
     wh = warehouse(spark, landing_dir)
-    ids = _ids(wh)
+    ids = _ids(wh) or [0]
     return reports.state_changes_between(_hist(wh), ids[0], ids[-1])
 
 
@@ -277,7 +259,19 @@ def top_corrected_customers(spark, landing_dir):
 
 def outcome_by_product(spark, landing_dir):
     wh = warehouse(spark, landing_dir)
-    return reports.outcome_by_product(wh.read("changes"), wh.read("staged"), _hist(wh))
+    return reports.outcome_by_product(wh.read("staged"), _hist(wh))
+
+
+def product_outcome_trend(spark, landing_dir):
+    """Per product, rates of corrections and deletions at each snapshot and their change."""
+    wh = warehouse(spark, landing_dir)
+    return reports.product_outcome_trend(wh.read("staged"), _hist(wh), _ids(wh))
+
+
+def entity_lifespans(spark, landing_dir):
+    """Per product and fund, how many snapshots entities stay open before they are deleted."""
+    wh = warehouse(spark, landing_dir)
+    return reports.entity_lifespans(_hist(wh), _ids(wh))
 
 
 def customer_flows_by_snapshot(spark, landing_dir):
@@ -296,7 +290,7 @@ def product_report_as_of(spark, landing_dir):
 
 def check_stage_count(spark, landing_dir):
     wh = warehouse(spark, landing_dir)
-    return checks.stage_count(wh.read("raw"), wh.read("staged"))
+    return checks.stage_count(wh.read("raw"), wh.read("staged"), _ids(wh))
 
 
 def check_current_count(spark, landing_dir):
@@ -341,7 +335,8 @@ def report_changes(spark, landing_dir):
 
 
 def report_quality(spark, landing_dir):
-    return reports.quality(warehouse(spark, landing_dir).read("staged"))
+    wh = warehouse(spark, landing_dir)
+    return reports.quality(wh.read("staged"), _ids(wh))
 
 
 def report_sign_by_direction(spark, landing_dir):
@@ -369,7 +364,8 @@ def report_by_month(spark, landing_dir):
 
 
 def quality_trend(spark, landing_dir):
-    return reports.quality_trend(warehouse(spark, landing_dir).read("staged"))
+    wh = warehouse(spark, landing_dir)
+    return reports.quality_trend(wh.read("staged"), _ids(wh))
 
 
 def profile_coherence(spark, landing_dir):

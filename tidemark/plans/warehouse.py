@@ -15,8 +15,8 @@ plan.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,6 +100,10 @@ class Warehouse:
         out.write.mode("overwrite").parquet(self.path(layer, snapshot_id))
         return dict(obs.get) if obs is not None else {}
 
+    def run_folder(self) -> str:
+        """A new scratch folder for one run, to be removed with :meth:`remove_own`."""
+        return f"{self.root}/_runs/{uuid.uuid4().hex}"
+
     # -- reading -------------------------------------------------------------
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -118,10 +122,7 @@ class Warehouse:
         schema = LAYER_SCHEMAS[layer]
         if not self._exists(self.path(layer)):
             return self.spark.createDataFrame([], schema)
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(layer)).select(*schema.fieldNames())
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(layer)).select(*schema.fieldNames())
 
     def ledger(self) -> DataFrame:
         """Committed snapshots: the ledger is its own commit marker."""
@@ -162,11 +163,3 @@ class Warehouse:
 
     def empty(self, layer: str) -> DataFrame:
         return self.spark.createDataFrame([], LAYER_SCHEMAS[layer])
-
-    def max_entity_id(self, ids: list[int]) -> int:
-        """Highest entity id ever used by committed snapshots, from their summary rows."""
-        if not ids:
-            return 0
-        v = self.read("summary", ids).agg(F.max("max_entity_id")).first()[0]
-        return int(v or 0)
-

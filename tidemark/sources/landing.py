@@ -154,8 +154,7 @@ class FolderLanding(Landing):
         )
 
 
-# binaryFile hands a whole file to one row and refuses files above 2 GiB.
-BINARY_FILE_LIMIT = 2_147_483_647
+# Bytes read at a time while hashing a file.
 HASH_BLOCK = 1 << 20
 
 
@@ -181,25 +180,15 @@ def _sha256_streamed(batches):
         yield pd.DataFrame({"path": pdf["path"], "sha256": digests})
 
 
-def file_fingerprints(spark: SparkSession, path: str, whole_file_limit: int = BINARY_FILE_LIMIT) -> DataFrame:
+def file_fingerprints(spark: SparkSession, path: str) -> DataFrame:
     """SHA-256 of every file's bytes in a folder, computed on the executors.
 
-    Files up to ``whole_file_limit`` bytes are hashed by ``sha2`` over
-    ``binaryFile`` content; larger ones are streamed in blocks by a small
-    per-file helper, spread over tasks, so no file is ever held whole.
+    Spark lists the files; each is then streamed in blocks by a small per-file
+    helper, spread over tasks, so a file of any size needs one block of memory.
     """
     listing = spark.read.format("binaryFile").load(path).select("path", F.col("length").alias("n_bytes"))
-    small = listing.where(F.col("n_bytes") <= whole_file_limit)
-    large = listing.where(F.col("n_bytes") > whole_file_limit)
-    small_hashed = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .join(small.select("path"), "path", "left_semi")
-        .select("path", F.sha2(F.col("content"), 256).alias("sha256"))
-    )
-    spread = large.select("path").repartition(max(1, spark.sparkContext.defaultParallelism))
-    large_hashed = spread.mapInPandas(_sha256_streamed, "path string, sha256 string")
-    hashed = small_hashed.unionByName(large_hashed)
+    spread = listing.select("path").repartition(max(1, spark.sparkContext.defaultParallelism))
+    hashed = spread.mapInPandas(_sha256_streamed, "path string, sha256 string")
     return listing.join(hashed, "path", "inner").select(
         F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"), "n_bytes", "sha256"
     )

@@ -10,9 +10,9 @@ applied with the same all-or-nothing load as the batch ingest. Any error
 stops the stream.
 
 Restarts are safe twice over: the stream's checkpoint records which notices
-were handled, and the ledger makes a replayed notice a skip. After each
-commit the per-snapshot quality counts are written to the ``quality`` layer,
-overwriting that snapshot's directory, so a replay never doubles them.
+were handled, and the ledger makes a replayed notice a skip. Each load writes
+its quality counts to the ``quality`` layer before its ledger row, so the
+counts of a loaded file are always complete.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import spec
-from tidemark.operators import reports
 from tidemark.plans import ingest
 from tidemark.plans.warehouse import Warehouse
 from tidemark.sources import landing as L
@@ -42,10 +41,10 @@ def _snapshot_id(name: str, prefix: str) -> int | None:
     return int(m.group(1)) if m.group(1) else 0
 
 
-def write_quality(wh: Warehouse, snapshot_id: int) -> None:
-    """Quality counts of one committed snapshot, replacing any earlier ones."""
-    q = reports.quality(wh.read_snapshot("staged", snapshot_id))
-    wh.write(q, "quality", snapshot_id, files=1)
+def landing_order(notice: dict, prefix: str = L.DEFAULT_PREFIX) -> tuple:
+    """Sort key of notices: when the file landed, then its snapshot id and name."""
+    sid = _snapshot_id(notice["file_name"], prefix)
+    return notice["landed_at"], -1 if sid is None else sid, notice["file_name"] or ""
 
 
 def handle_notices(
@@ -53,11 +52,7 @@ def handle_notices(
 ) -> None:
     """Apply the snapshot files named by a batch of notices, in landing order."""
 
-    def order_key(n):
-        sid = _snapshot_id(n["file_name"], prefix)
-        return (n["landed_at"], sid if sid is not None else -1, n["file_name"] or "")
-
-    for notice in sorted(notices, key=order_key):
+    for notice in sorted(notices, key=lambda n: landing_order(n, prefix)):
         name = notice["file_name"]
         sid = _snapshot_id(name, prefix)
         if sid is None:
@@ -72,7 +67,6 @@ def handle_notices(
         if known and sid < max(known):
             raise ingest.IngestError(f"{name}: snapshot {sid} arrived after snapshot {max(known)}; history must be built in id order")
         ingest.apply_snapshot(spark, wh, landing, ingest.SnapshotFile(sid, name, notice["checksum"]))
-        write_quality(wh, sid)
 
 
 def start_snapshot_stream(
