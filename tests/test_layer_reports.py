@@ -63,6 +63,34 @@ def test_entity_lifespans(loaded):
     assert tuple(r) == (row()["product"], row()["fund"], 6, 4, 1, 1.0, 1.0, 1)
 
 
+def test_date_revisions(loaded):
+    (r,) = reports.date_revisions(loaded.hist).collect()
+    assert [r.first_snapshot, r.last_change, r.n_first, r.in_first, r.n_now, r.in_now] == [1, 5, 3, None, 2, None]
+    assert (float(r.out_first), float(r.out_now)) == (8.0, 10.0)
+
+
+def test_a_movement_under_another_customer_is_suspected(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="tidemark-reports-"))
+    ingest.incremental_ingest(spark, landing(spark, {file_name(0): day("ana:1 bea:2 cid:3 cid:3"), file_name(1): day("eva:1 bea:4 dan:3")}), wh)
+    got = [tuple(r) for r in reports.suspected_key_edits(ingest.history_of(wh)).collect()]
+    assert got == [(1, "customer_id", 1, 5, "ana", "eva")]
+
+
+def test_layers_are_views(spark, loaded):
+    assert len(ingest.register_views(loaded.wh)) == 6
+    assert spark.sql("SELECT count(*) FROM current_state JOIN history USING (entity_id) WHERE is_current").first()[0] == 2
+    assert spark.sql("SELECT sum(n_rows) FROM ledger").first() == spark.sql("SELECT count(*) FROM staged").first()
+
+
+def test_a_repeated_row_position_fails_its_snapshot(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="tidemark-reports-"))
+    files = landing(spark, {file_name(3): day("ana:1 bea:2")})
+    files._rows = files._rows.withColumn("row_pos", F.lit(9).cast("long"))
+    with pytest.raises(checks.ReconciliationError, match="position 9"):
+        ingest.incremental_ingest(spark, files, wh)
+    assert wh.committed_ids() == []
+
+
 def test_amounts_that_need_more_decimals(spark):
     amounts = [0.1 + 0.2, 1.1 + 2.2, 1.0000000000000002, 0.3, 12.25, -7.0, 1e-20, 1e22, float("nan"), None]
     rows = spark.createDataFrame([("f", a) for a in amounts], "file_name string, amount double")

@@ -480,3 +480,52 @@ def corrections_by_field(hist: DataFrame) -> DataFrame:
         F.count_if(description_changed & ~amount_changed).cast("long").alias("description_only"),
         F.count_if(amount_changed & description_changed).cast("long").alias("both"),
     )
+
+
+def date_revisions(hist: DataFrame) -> DataFrame:
+    """Per business date, its movements and totals when first reported and now.
+
+    Versions are first summed per date and snapshot, so each date has few rows to compare.
+    """
+    money = "decimal(28,2)"
+    total = lambda direction, kept=F.lit(True): F.sum(F.when((F.col("direction") == direction) & kept, F.col("amount"))).cast(money)
+    current = F.col("is_current")
+    steps = hist.groupBy("txn_date", "valid_from").agg(
+        F.max("valid_to").alias("closed"), F.count(F.lit(1)).alias("n"), total(ENTRADA).alias("t_in"), total(SALIDA).alias("t_out"),
+        F.count_if(current).alias("n_now"), total(ENTRADA, current).alias("in_now"), total(SALIDA, current).alias("out_now"),
+    )
+    first = F.min(F.struct("valid_from", "n", "t_in", "t_out"))
+    return steps.groupBy("txn_date").agg(
+        first.alias("first"), F.greatest(F.max("valid_from"), F.max("closed")).alias("last_change"),
+        *[F.sum(c).alias(c) for c in ("n_now", "in_now", "out_now")],
+    ).select(
+        "txn_date", F.col("first.valid_from").alias("first_snapshot"), "last_change", F.col("first.n").alias("n_first"),
+        F.col("first.t_in").alias("in_first"), F.col("first.t_out").alias("out_first"),
+        "n_now", F.col("in_now").cast(money), F.col("out_now").cast(money),
+    )
+
+
+def suspected_key_edits(hist: DataFrame) -> DataFrame:
+    """Deletions and new movements of one snapshot that differ in a single key field and have no other match."""
+    gone = hist.where(F.col("close_reason").isin(spec.DELETED, spec.DELETED_AMBIGUOUS)).withColumn("snapshot_id", F.col("valid_to"))
+    come = hist.where(F.col("open_reason").isin(spec.NEW, spec.NEW_AMBIGUOUS)).withColumn("snapshot_id", F.col("valid_from"))
+    sides = gone.withColumn("gone", F.lit(True)).unionByName(come.withColumn("gone", F.lit(False)))
+    # Each movement once per key field, with that field taken out of those to agree on.
+    edits = [
+        F.struct(
+            F.lit(field).alias("field"), F.col(field).cast("string").alias("value"),
+            F.struct(*[F.when(F.lit(c != field), F.col(c)).alias(c) for c in spec.PAYLOAD]).alias("others"),
+        )
+        for field in spec.KEY_FIELDS
+    ]
+    rows = sides.select("snapshot_id", "entity_id", "gone", F.explode(F.array(*edits)).alias("edit")).select("snapshot_id", "entity_id", "gone", "edit.*")
+    side = lambda column, gone: F.max(F.when(F.col("gone") == gone, F.col(column)))
+    return (
+        rows.groupBy("snapshot_id", "field", "others")
+        .agg(
+            F.count_if("gone").alias("n_gone"), F.count(F.lit(1)).alias("n"), side("entity_id", True).alias("old_entity"),
+            side("entity_id", False).alias("new_entity"), side("value", True).alias("value_before"), side("value", False).alias("value_after"),
+        )
+        .where("n_gone = 1 and n = 2")
+        .select("snapshot_id", "field", "old_entity", "new_entity", "value_before", "value_after")
+    )

@@ -95,6 +95,9 @@ def apply_staged(
     if n_raw != n_rows:
         raise checks.ReconciliationError(f"snapshot {sid}: raw has {n_raw} rows but staged has {n_rows}")
     staged = wh.read_snapshot("staged", sid)
+    repeated = staged.groupBy("row_pos").count().where("count > 1 or row_pos is null").first()
+    if repeated is not None:
+        raise checks.ReconciliationError(f"snapshot {sid}: row position {repeated.row_pos} is missing or given {repeated['count']} times")
     stop("staged")
 
     max_id, n_prev = prior if prior is not None else _prior_state(wh, earlier)
@@ -293,3 +296,24 @@ def history_of(wh: Warehouse) -> DataFrame:
     """Full history of the committed snapshots."""
     ids = wh.committed_ids()
     return history.history(wh.read("opened", ids), wh.read("closed", ids))
+
+
+def register_views(wh: Warehouse) -> list[str]:
+    """Make the committed layers available in SQL by name, and return the names.
+
+    The views are ``raw``, ``staged``, ``history``, ``current_state``, ``summary`` and
+    ``ledger``. They show the snapshots committed when this is called; nothing that a
+    stopped load left behind is visible.
+    """
+    ids = wh.committed_ids()
+    views = {
+        "raw": wh.read("raw", ids),
+        "staged": wh.read("staged", ids),
+        "history": history_of(wh).select(*spec.HISTORY_COLUMNS),
+        "current_state": wh.current_state(ids),
+        "summary": summary_layer(wh),
+        "ledger": wh.ledger().select("snapshot_id", "file_name", "file_hash", "n_rows", "processed_at"),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

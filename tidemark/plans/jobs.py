@@ -447,3 +447,19 @@ def raw_profile_report(spark, landing_dir):
     from tidemark.plans.bundle import publish_profile
 
     return publish_profile(spark, raw_rows(spark, landing_dir), fresh_warehouse(spark, "profile").root)
+
+
+def date_revisions(spark, landing_dir):
+    """Per business date, how its movements and totals changed since first reported."""
+    return reports.date_revisions(_hist(warehouse(spark, landing_dir)))
+
+
+def suspected_key_edits(spark, landing_dir):
+    """Deletions and new movements that are probably one movement with an edited key field."""
+    return reports.suspected_key_edits(_hist(warehouse(spark, landing_dir)))
+
+
+def layer_views(spark, landing_dir):
+    """Register the committed layers as SQL views and count the rows of each."""
+    names = ingest.register_views(warehouse(spark, landing_dir))
+    return spark.sql(" UNION ALL ".join(f"SELECT '{name}' AS view, count(*) AS n_rows FROM {name}" for name in names))
