@@ -28,33 +28,13 @@ def schema(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.createDataFrame(data, "position int, column_name string, data_type string")
 
 
-def _first_k_in_partition(group: str, order: str, k: int):
-    """Per task, keep the ``k`` lowest ``order`` values of every group seen so far."""
-
-    def run(batches):
-        import pandas as pd
-
-        kept = None
-        for pdf in batches:
-            both = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
-            kept = both.sort_values([group, order], kind="stable").groupby(group, sort=False, dropna=False).head(k)
-        if kept is not None and len(kept):
-            yield kept
-
-    return run
-
-
 def first_k_per_group(df: DataFrame, group: str, order: str, k: int) -> DataFrame:
     """``(group, order)`` of the ``k`` lowest ``order`` values per group, exactly.
 
-    Each task first keeps at most ``k`` candidates per group (a bounded combiner
-    over Arrow batches, no shuffle of rows); the final pick ranks at most
-    ``k`` times the task count per group.
+    Spark keeps only the first ``k`` rows of each group in every task before it shuffles them.
     """
-    narrow = df.select(group, order)
-    cands = narrow.mapInPandas(_first_k_in_partition(group, order, k), narrow.schema)
     w = Window.partitionBy(group).orderBy(order)
-    return cands.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
+    return df.select(group, order).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
 
 
 def sample(rows: DataFrame, n: int = 5) -> DataFrame:

@@ -379,26 +379,32 @@ def returned_movements(hist: DataFrame, ids: list[int]) -> DataFrame:
 def customer_flows_by_snapshot(hist: DataFrame, ids: list[int]) -> DataFrame:
     """Per loaded snapshot and customer: movements standing then and exact totals.
 
-    Each version is expanded only to the loaded ids inside its validity range
-    (a literal array, one entry per snapshot), then aggregated.
+    A version adds to its customer's totals where it opens and takes off where it closes.
+    Those changes are summed per customer and snapshot first, so running totals have one
+    row for each, however many versions there are.
     """
-    id_array = F.array(*[F.lit(int(i)) for i in ids]) if ids else F.array().cast("array<int>")
-    expanded = hist.select(
-        F.explode(
-            F.filter(
-                id_array,
-                lambda k: (F.col("valid_from") <= k) & (F.col("valid_to").isNull() | (k < F.col("valid_to"))),
-            )
-        ).alias("snapshot_id"),
-        "customer_id",
-        "direction",
-        "amount",
-    )
-    return expanded.groupBy("snapshot_id", "customer_id").agg(
-        F.count(F.lit(1)).cast("long").alias("n_movements"),
-        _directional_total(ENTRADA, False).alias("total_in"),
-        _directional_total(SALIDA, False).alias("total_out"),
-        F.count_if(F.col("amount").isNull()).cast("long").alias("n_null_amount"),
+    amount, inward, outward = F.col("amount"), F.col("direction") == ENTRADA, F.col("direction") == SALIDA
+    parts = {
+        "n_movements": F.lit(1), "n_null_amount": amount.isNull().cast("int"),
+        "_n_in": (inward & amount.isNotNull()).cast("int"), "_n_out": (outward & amount.isNotNull()).cast("int"),
+        "total_in": F.when(inward, amount), "total_out": F.when(outward, amount),
+    }
+    opens = hist.select(F.col("valid_from").alias("snapshot_id"), "customer_id", *[v.alias(k) for k, v in parts.items()])
+    closes = hist.where(F.col("valid_to").isNotNull()).select(
+        F.col("valid_to").alias("snapshot_id"), "customer_id", *[(-v).alias(k) for k, v in parts.items()]
+    )
+    changes = opens.unionByName(closes).groupBy("customer_id", "snapshot_id").agg(*[F.sum(c).alias(c) for c in parts])
+    every = F.explode(F.array(*[F.lit(int(i)) for i in ids]) if ids else F.array().cast("array<int>"))
+    standing = changes.select("customer_id").distinct().select("customer_id", every.alias("snapshot_id"))
+    blank = standing.select("*", *[F.lit(0).cast(changes.schema[c].dataType).alias(c) for c in parts])
+    rows = changes.unionByName(blank).groupBy("customer_id", "snapshot_id").agg(*[F.sum(c).alias(c) for c in parts])
+    so_far = Window.partitionBy("customer_id").orderBy("snapshot_id")
+    rows = rows.select("snapshot_id", "customer_id", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in parts])
+    return rows.where("n_movements > 0").select(
+        F.col("snapshot_id").cast("int"), "customer_id", F.col("n_movements").cast("long"),
+        F.when(F.col("_n_in") > 0, F.col("total_in")).cast("decimal(28,2)").alias("total_in"),
+        F.when(F.col("_n_out") > 0, F.col("total_out")).cast("decimal(28,2)").alias("total_out"),
+        F.col("n_null_amount").cast("long"),
     )
 
 

@@ -48,7 +48,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 # Bumped whenever a layer's layout changes, so layers of another layout are never mixed.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def warehouse_root_for(spark: SparkSession, landing_id: str) -> str:
