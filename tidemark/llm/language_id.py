@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import product
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_letters
 
 import numpy as np
 import pandas as pd
@@ -27,9 +27,7 @@ PIECE = 1 << 19
 UNDETERMINED = "und"
 
 # ASCII letters in lower case and all other letters' bytes stay; the rest of ASCII becomes a space.
-LETTERS = bytes(
-    ord(chr(i).lower()) if chr(i) in ascii_lowercase + ascii_uppercase else i if i >= 128 else 32 for i in range(256)
-)
+LETTERS = bytes(ord(chr(i).lower()) if chr(i) in ascii_letters else i if i >= 128 else 32 for i in range(256))
 
 
 def _pieces(texts: Iterable[str]) -> Iterator[tuple[list[int], list[bytes]]]:
