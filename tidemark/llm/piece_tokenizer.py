@@ -117,7 +117,7 @@ class PieceTokenizer:
     of frequent ones are kept, which gives the same ids at a fraction of the work.
     """
 
-    def __init__(self, data: bytes, kept_words: int = 300_000):
+    def __init__(self, data: bytes, kept_words: int = 100_000):
         self.model, self.kept_words = PieceModel.parse(data), kept_words
         self.backend = self.model.tokenizer()
         self.ids_of: dict[str, bytes] = {"": b""}
@@ -141,11 +141,15 @@ class PieceTokenizer:
         text = (SPACE if text and self.model.leading_space else "") + text.replace(" ", SPACE)
         return text.rstrip(SPACE) if self.model.single_spaces else text
 
+    def forget_words(self) -> None:
+        """Release the memory of words encoded so far."""
+        self.ids_of = {"": b""}
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text. New words go to the backend as one batch, which it encodes on several threads."""
         split = [self.words.findall(self.normalise(t)) for t in texts]
         if len(self.ids_of) > self.kept_words:
-            self.ids_of = {"": b""}
+            self.forget_words()
         new = list({w for words in split for w in words} - self.ids_of.keys())
         for word, found in zip(new, self.backend.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.ids_of[word] = np.array(found.ids, np.int32).tobytes()
@@ -205,14 +209,16 @@ def encode_documents(documents: DataFrame, model_path: str | None = None) -> Dat
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
         tokenizer = load_tokenizer(data)
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
+            for start in range(0, batch.num_rows, 128):
+                part = batch.slice(start, 128)
                 texts = [t or "" for t in part["text"].to_pylist()]
                 ids = tokenizer.encode(texts)
                 sizes = np.array([len(i) for i in ids], np.int32)
                 tokens = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), np.concatenate(ids))
                 same = [tokenizer.decode(i.tolist()) == t for i, t in zip(ids, texts, strict=True)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], tokens, pa.array(sizes), pa.array(same)], ["doc_id", "token_ids", "n_tokens", "round_trip"])
+        # Spark keeps the process for later tasks of any kind.
+        tokenizer.forget_words()
 
     columns = documents.select(F.col("doc_id").cast("long"), "text")
     return columns.mapInArrow(encode, "doc_id long, token_ids array<int>, n_tokens int, round_trip boolean")
