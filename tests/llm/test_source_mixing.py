@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.source_mixing import TARGETS, mixing_probabilities, rake, sample_mixture
+from tidemark.llm.source_mixing import TARGETS, mixing_probabilities, mixture_shares, rake, sample_mixture
 
 
 def test_rake_reaches_all_targets(spark):
@@ -34,6 +34,19 @@ def test_sample_has_the_target_shares(spark):
     assert abs(big - 0.1 / (0.1 + 2 / 3)) < 0.03
 
 
+def test_conflicting_targets_keep_most_documents(spark):
+    n = F.col("id")
+    big = n < 4000
+    docs = spark.range(12_000).select(
+        n.alias("doc_id"), F.lit("one two three four").alias("text"), F.when(big, "big").otherwise(F.concat(F.lit("s"), n % 10)).alias("source"),
+        F.when(big | (n < 4004), "fr").otherwise("en").alias("lang"),
+    )
+    assert sample_mixture(docs).count() > 6000
+    shares = {(r.dimension, r.value): r for r in mixture_shares(docs).collect()}
+    assert abs(shares["source", "big"].present - 1 / 3) < 1e-6 and shares["source", "s5"].kept > 0.4
+    assert abs(sum(r.reached for (d, _), r in shares.items() if d == "source") - 1) < 1e-6
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None), (2, "", "en", "s"), (3, "a b " * 200_000, "en", "s"), (3, "a b " * 200_000, "en", "s"), (None, "x", None, "s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
