@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.source_mixing import TARGETS, mixing_probabilities, mixture_shares, rake, sample_mixture
+from tidemark.llm.source_mixing import TARGETS, _target_shares, mixing_probabilities, mixture_shares, rake, sample_mixture
 
 
 def test_rake_reaches_all_targets(spark):
@@ -31,7 +31,18 @@ def test_sample_has_the_target_shares(spark):
     total = sum(r["count"] for r in rows)
     assert total > 2000 and all(abs(r["count"] / total - 0.5) < 0.04 for r in rows)
     big = kept.where("source = 'big'").count() / total
-    assert abs(big - 0.1 / (0.1 + 2 / 3)) < 0.03
+    assert abs(big - 0.1) < 0.03
+
+
+def test_no_share_above_its_limit(spark):
+    def wanted(limit, *tokens):
+        cells = spark.createDataFrame([(f"v{i}", n) for i, n in enumerate(tokens)], "lang string, tokens long")
+        return [r.wanted for r in _target_shares(cells, "lang", limit).orderBy("lang").collect()]
+
+    assert wanted(0.5, 90, 6, 4) == pytest.approx([0.5, 0.3, 0.2])
+    assert wanted(0.4, 50, 39, 11, 0) == pytest.approx([0.4, 0.4, 0.2, 0])
+    assert wanted(0.2, 70, 30) == pytest.approx([0.5, 0.5])
+    assert wanted(0.8, 70, 30) == pytest.approx([0.7, 0.3])
 
 
 def test_conflicting_targets_keep_most_documents(spark):

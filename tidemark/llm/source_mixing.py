@@ -52,17 +52,34 @@ def _cells(documents: DataFrame, topic: Column) -> DataFrame:
 
 
 def _target_shares(cells: DataFrame, dimension: str, target: float | dict[str, float]) -> DataFrame:
-    """The share ``wanted`` for each value, its given weight or its present share up to a limit, and the factor it would ``need`` alone."""
+    """The share ``wanted`` for each value, its given weight or its present share up to a limit, and the factor it would ``need`` alone.
+
+    What values above the limit give up goes to the others in proportion, none of which rises
+    above the limit either. Only where too few values have tokens do all of them exceed it.
+    """
     total = cells.agg(F.sum("tokens")).first()[0] or 1
-    share = F.sum("tokens") / total
+    share = (F.sum("tokens") / total).alias("share")
     if isinstance(target, dict):
         given = F.coalesce(*(F.when(F.col(dimension) == v, F.lit(float(w))) for v, w in target.items()), F.lit(0.0))
-        weights = cells.groupBy(dimension).agg(F.max(given).alias("wanted"), share.alias("share"))
+        weights = cells.groupBy(dimension).agg(F.max(given).alias("wanted"), share)
     else:
-        weights = cells.groupBy(dimension).agg(F.least(share, F.lit(float(target))).alias("wanted"), share.alias("share"))
+        shares = stored(cells.groupBy(dimension).agg(share), "shares")
+        limit, scale, capped = float(target), 1.0, 0
+        while True:
+            above = (F.col("share") > 0) & (F.col("share") * scale >= limit)
+            now, rest = shares.agg(F.count_if(above), F.sum(F.when(~above, F.col("share")))).first()
+            if now == capped:
+                break
+            if not rest or now * limit >= 1:
+                scale = float("inf")
+                break
+            capped, scale = now, (1 - now * limit) / rest
+        wanted = F.least(F.col("share") * scale, F.lit(limit)) if scale < float("inf") else F.lit(limit)
+        weights = shares.withColumn("wanted", F.when(F.col("share") > 0, wanted).otherwise(0.0))
     whole = weights.agg(F.sum("wanted")).first()[0] or 1.0
+    weights = weights.withColumn("wanted", F.col("wanted") / whole)
     need = F.when(F.col("share") > 0, F.greatest(F.lit(1.0), F.col("wanted") / F.col("share"))).otherwise(1.0)
-    return stored(weights.withColumn("wanted", F.col("wanted") / whole).select(dimension, "wanted", need.alias("need")), "targets")
+    return stored(weights.select(dimension, "wanted", need.alias("need")), "targets")
 
 
 def _with_factors(cells: DataFrame, factors: dict[str, DataFrame]) -> DataFrame:
