@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm.language_id import PIECE, LanguageModel, codewords, fit_language_model, held_out, identify_languages, trigram_shares
@@ -42,6 +43,17 @@ def test_odd_texts(spark):
     assert identify_languages(docs.limit(0), model).count() == 0
 
 
+@pytest.mark.parametrize("languages", [["xx", "yy"], ["xx", "yy", "zz"]])
+def test_texts_between_two_languages_are_ambiguous(spark, languages):
+    r = random.Random(4)
+    model = fit_language_model(spark.createDataFrame([(text(lang, r, 30), lang) for _ in range(60) for lang in languages], "text string, lang string"))
+    clear = [(i, text(languages[i % len(languages)], r, 4)) for i in range(100)]
+    halves = [(i, " ".join(text(lang, r, 60) for lang in r.sample(languages, 2))) for i in range(100, 200)]
+    got = identify_languages(spark.createDataFrame(clear + halves, "doc_id long, text string"), model).collect()
+    assert np.mean([x.ambiguous for x in got if x.doc_id >= 100]) > 0.9
+    assert np.mean([x.ambiguous for x in got if x.doc_id < 100]) < 0.05
+
+
 def test_long_texts_are_read_whole():
     r = random.Random(3)
     shares = trigram_shares(text(lang, r, 50) for lang in SYLLABLES)

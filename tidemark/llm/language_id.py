@@ -25,6 +25,8 @@ BUCKETS = 1 << 13
 #: Bytes looked at together; longer texts are read in pieces.
 PIECE = 1 << 19
 UNDETERMINED = "und"
+#: A text whose nearest codeword leads by less is ambiguous.
+LEAST_LEAD = 0.25
 
 # ASCII letters in lower case and all other letters' bytes stay; the rest of ASCII becomes a space.
 LETTERS = bytes(ord(chr(i).lower()) if chr(i) in ascii_letters else i if i >= 128 else 32 for i in range(256))
@@ -111,12 +113,22 @@ class LanguageModel:
             np.add.at(sums, numbers, np.add.reduceat(counted[buckets], starts, axis=0))
         return sums[:, :-1] / np.maximum(sums[:, -1:], 1) + self.bias
 
-    def decode(self, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The number of the nearest codeword for each row, and the probability given to it."""
+    def decode(self, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of the nearest codeword for each row, the probability given to it, and its lead.
+
+        The lead over the second nearest codeword is the mean output, towards the nearest, of the
+        classifiers that tell the two apart: about 1 for a clear text and 0 halfway between two
+        languages, however many languages there are.
+        """
         loss = np.maximum(0, 1 - bits[:, None, :] * self.code[None]) ** 2
         cost = (loss * self.reliability).sum(2) / self.reliability.sum()
         chance = np.exp(-4 * (cost - cost.min(1, keepdims=True)))
-        return cost.argmin(1), chance.max(1) / chance.sum(1)
+        best, score = cost.argmin(1), chance.max(1) / chance.sum(1)
+        if len(self.code) == 1:
+            return best, score, np.ones(len(bits))
+        second = np.argsort(cost, axis=1, kind="stable")[:, 1]
+        apart = (self.code[best] - self.code[second]) / 2 * self.reliability
+        return best, score, (np.clip(bits, -1, 1) * apart).sum(1) / np.abs(apart).sum(1)
 
 
 def fit_language_model(labelled: DataFrame, rows_per_language: int = 500) -> LanguageModel | None:
@@ -140,12 +152,12 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 500) -> Lan
     return LanguageModel.fit(np.stack([np.frombuffer(s, np.float32) for _, s in rows]), [lang for lang, _ in rows])
 
 
-def language_of(text: Column, model: LanguageModel | None, least_score: float = 0.4) -> Column:
+def language_of(text: Column, model: LanguageModel | None, least_lead: float = LEAST_LEAD) -> Column:
     """``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` of whole texts, as one struct column.
 
     A text that is null or has no letter, and every text if there is no model, is ``und``
-    with score 0. A text is ambiguous if its score is below ``least_score``, which means
-    that another codeword was nearly as close.
+    with score 0. A text is ambiguous if the nearest codeword leads the next by less than
+    ``least_lead``, as in a text that is half in one language and half in another.
     """
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("ambiguous"))
     if model is None:
@@ -154,19 +166,19 @@ def language_of(text: Column, model: LanguageModel | None, least_score: float =
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = np.array(model.languages, object)
         for texts in batches:
-            best, score = model.decode(model.bits([t or "" for t in texts]))
+            best, score, lead = model.decode(model.bits([t or "" for t in texts]))
             known = texts.notna().to_numpy()
-            yield pd.DataFrame({"lang_pred": np.where(known, names[best], UNDETERMINED), "score": np.where(known, score, 0.0), "ambiguous": known & (score < least_score)})
+            yield pd.DataFrame({"lang_pred": np.where(known, names[best], UNDETERMINED), "score": np.where(known, score, 0.0), "ambiguous": known & (lead < least_lead)})
 
     return F.pandas_udf(identify, "lang_pred string, score double, ambiguous boolean")(F.when(text.rlike(r"\p{L}"), text))
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel | None, least_score: float = 0.4) -> DataFrame:
+def identify_languages(documents: DataFrame, model: LanguageModel | None, least_lead: float = LEAST_LEAD) -> DataFrame:
     """``doc_id`` and the columns of ``language_of`` for every ``text``.
 
     Repeated rows are judged alike, other columns are ignored, and no documents give no rows.
     """
-    return documents.select("doc_id", language_of(F.col("text"), model, least_score).alias("found")).select("doc_id", "found.*")
+    return documents.select("doc_id", language_of(F.col("text"), model, least_lead).alias("found")).select("doc_id", "found.*")
 
 
 def held_out(doc_id: Column) -> Column:
