@@ -54,6 +54,15 @@ def test_texts_between_two_languages_are_ambiguous(spark, languages):
     assert np.mean([x.ambiguous for x in got if x.doc_id < 100]) < 0.05
 
 
+def test_copies_count_once_in_training(spark, monkeypatch):
+    r = random.Random(5)
+    rows = [(text("xx", r, 20), "xx") for _ in range(300)] + [(text("zz", r, 20), "zz")] * 2000
+    seen = []
+    monkeypatch.setattr(LanguageModel, "fit", lambda shares, languages: seen.extend(languages))
+    fit_language_model(spark.createDataFrame(rows, "text string, lang string"), 50)
+    assert sorted(seen) == ["xx"] * 50 + ["zz"]
+
+
 def test_long_texts_are_read_whole():
     r = random.Random(3)
     shares = trigram_shares(text(lang, r, 50) for lang in SYLLABLES)

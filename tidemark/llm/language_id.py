@@ -16,7 +16,7 @@ from string import ascii_letters
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.rows import map_rows
@@ -132,16 +132,16 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, rows_per_language: int = 500) -> LanguageModel | None:
-    """Learn from ``text`` and ``lang`` of about ``rows_per_language`` rows of each language, picked by a hash of the text.
+    """Learn from ``text`` and ``lang`` of up to ``rows_per_language`` distinct texts of each language, those with the lowest hashes.
 
     Rows without a language or a letter are passed over; without any others there is no model.
     """
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not counts:
-        return None
-    share = F.coalesce(*(F.when(F.col("lang") == k, min(1.0, rows_per_language / n)) for k, n in counts.items()))
-    picked = labelled.where(F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53 < share)
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang", F.xxhash64("text").alias("hash"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    lowest = labelled.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= rows_per_language)
+    limits = lowest.groupBy("lang").agg(F.max("hash").alias("limit"))
+    # Copies of a text fall together before anything of it is sent on.
+    picked = labelled.join(F.broadcast(limits), "lang").where("hash <= limit").groupBy("lang", "hash").agg(F.min("text").alias("text")).select("text", "lang")
 
     def features(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((lang, trigram_shares([text])[0].tobytes()) for text, lang in rows)
