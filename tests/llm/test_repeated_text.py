@@ -77,3 +77,9 @@ def test_equal_strings_are_filed_together():
         starts, counts, filed, _ = stretches(text)
         homes.append((np.repeat(filed, counts)[70 : 70 + 31] >> 32).tolist())
     assert homes[0] == homes[1]
+
+
+def test_different_stretches_have_different_content():
+    text = np.random.default_rng(1).integers(97, 123, 6_000_000, dtype=np.uint8).tobytes()
+    content = stretches(text)[3]
+    assert len(content) > 200_000 and len(np.unique(content)) == len(content)

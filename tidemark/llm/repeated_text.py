@@ -71,7 +71,7 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     content = counts.astype(np.uint64)
     for offset in range(0, STRETCH + LENGTH, PART):
         content = mixed(content * U(BASE) + parts[np.minimum(starts + offset, last)])
-    return starts, counts, (least[starts] & HASH | left << U(16) | right).astype(np.int64), (content >> U(32)).astype(np.int64)
+    return starts, counts, (least[starts] & HASH | left << U(16) | right).astype(np.int64), content.astype(np.int64)
 
 
 def identity(filed: np.ndarray, content: np.ndarray) -> np.ndarray:
