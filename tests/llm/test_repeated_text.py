@@ -39,9 +39,10 @@ def corpus(n: int, seed: int) -> list:
     return rows + [(i * 2 + 1, r.choice(rows)[1]) for i in range(n // 4)]
 
 
-@pytest.mark.parametrize("index_bytes", [1 << 21, 2000])
-def test_equals_direct_search(spark, monkeypatch, index_bytes):
+@pytest.mark.parametrize(("index_bytes", "index_stretches"), [(1 << 21, 20_000), (2000, 20_000), (2000, 5)])
+def test_equals_direct_search(spark, monkeypatch, index_bytes, index_stretches):
     monkeypatch.setattr(repeated_text, "INDEX_BYTES", index_bytes)
+    monkeypatch.setattr(repeated_text, "INDEX_STRETCHES", index_stretches)
     rows = corpus(150, 5)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     spans, kept = expected(rows)
@@ -83,3 +84,17 @@ def test_different_stretches_have_different_content():
     text = np.random.default_rng(1).integers(97, 123, 6_000_000, dtype=np.uint8).tobytes()
     content = stretches(text)[3]
     assert len(content) > 200_000 and len(np.unique(content)) == len(content)
+
+
+def test_no_index_holds_a_passage_of_many_documents(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "INDEX_STRETCHES", 50)
+    r = random.Random(6)
+    own = lambda: "".join(r.choices("abcdefgh ", k=90))
+    passage = own() + own()
+    rows = [(i, own() + passage + own()) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sizes = []
+    grouped = repeated_text._grouped
+    monkeypatch.setattr(repeated_text, "_grouped", lambda cut_out: sizes.append(cut_out.count()) or grouped(cut_out))
+    assert sorted(map(tuple, repeated_spans(docs).collect())) == expected(rows)[0]
+    assert sizes and sizes[0] >= 300

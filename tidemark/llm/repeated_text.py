@@ -7,7 +7,9 @@ occur in several documents unchanged are settled by the smallest document. Other
 agree on one side of the substring go into an index: the Burrows-Wheeler transform of all
 stretches under some hashes, kept as runs. Reading every stretch from its end through the index
 streams the row of each of its suffixes, and rows that agree on ``LENGTH`` bytes stand
-together, with their smallest document sampled at the first. Results are exact.
+together, with their smallest document sampled at the first. Where a passage of very many
+documents leaves too many stretches under one hash for an index, Spark groups their strings
+instead. Results are exact.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ PART = 16
 STRETCH = LENGTH - PART + 1
 #: Bytes that one index holds, unless the stretches under one hash alone have more.
 INDEX_BYTES = 1 << 20
+#: Stretches under one hash that go into an index at most.
+INDEX_STRETCHES = 20_000
 ALL = np.int64(-1)
 HASH = U(0xFFFFFFFF00000000)
 
@@ -166,7 +170,7 @@ def _in_several(keys: np.ndarray, documents: np.ndarray) -> np.ndarray:
 
 
 def _settled(filed: DataFrame) -> DataFrame:
-    """``doc_id``, ``stretch`` and ``marks`` of stretches that may repeat an earlier document.
+    """``doc_id``, ``stretch``, ``marks`` and ``hash`` of stretches that may repeat an earlier document.
 
     ``marks`` is ``ALL`` where an earlier document has the whole stretch. It is 0 for the first
     document of a stretch if others that agree on one side need to be compared with it.
@@ -180,15 +184,15 @@ def _settled(filed: DataFrame) -> DataFrame:
             open_now = new.copy()
             open_now[starts] = _in_several(files[starts] >> 16, doc_id[starts]) | _in_several(files[starts] & ~0xFFFF0000, doc_id[starts])
             kept = later | open_now
-            columns = [doc_id[kept], identity(files[kept], content[kept]), np.where(later, ALL, 0)[kept]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "stretch", "marks"])
+            columns = [doc_id[kept], identity(files[kept], content[kept]), np.where(later, ALL, 0)[kept], files[kept] >> 32]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "stretch", "marks", "hash"])
 
     dealt = filed.repartition(F.shiftright("filed", 32)).sortWithinPartitions("filed", "content", "doc_id")
-    return stored(dealt.mapInArrow(settle, "doc_id long, stretch long, marks long"), "stretches")
+    return stored(dealt.mapInArrow(settle, "doc_id long, stretch long, marks long, hash long"), "stretches")
 
 
-def _compared(documents: DataFrame, open_stretches: DataFrame) -> DataFrame:
-    """``doc_id``, ``stretch`` and ``marks`` of stretches that share strings with an earlier document."""
+def _cut_out(documents: DataFrame, open_stretches: DataFrame) -> DataFrame:
+    """``hash``, ``doc_id``, ``stretch`` and ``bytes`` of the given stretches."""
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, wanted in rows:
@@ -198,6 +202,24 @@ def _compared(documents: DataFrame, open_stretches: DataFrame) -> DataFrame:
             for i in at[np.isin(found, wanted)]:
                 yield int(filed[i]) >> 32, doc_id, int(identity(filed[i : i + 1], content[i : i + 1])[0]), data[starts[i] : starts[i] + counts[i] + LENGTH - 1]
 
+    wanted = open_stretches.groupBy("doc_id").agg(F.collect_list("stretch").alias("wanted"))
+    texts = documents.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+    return map_rows(texts, cut, "hash long, doc_id long, stretch long, bytes binary")
+
+
+def _grouped(cut_out: DataFrame) -> DataFrame:
+    """What ``_compared`` returns, from every string of the stretches as a row of its own."""
+    places = F.sequence(F.lit(0), F.length("bytes") - LENGTH)
+    strings = cut_out.select("doc_id", "stretch", "bytes", F.explode(places).alias("place"))
+    strings = stored(strings.select("doc_id", "stretch", "place", F.substring("bytes", F.col("place") + 1, F.lit(LENGTH)).alias("string")), "strings")
+    first = strings.groupBy("string").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    again = strings.join(first, "string").where("first_id < doc_id")
+    return again.groupBy("doc_id", "stretch").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("marks"))
+
+
+def _compared(documents: DataFrame, open_stretches: DataFrame) -> DataFrame:
+    """``doc_id``, ``stretch`` and ``marks`` of stretches that share strings with an earlier document."""
+
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         held, size, last = [], 0, None
         for row in chain(rows, [None]):
@@ -212,10 +234,12 @@ def _compared(documents: DataFrame, open_stretches: DataFrame) -> DataFrame:
                 size += len(row[3])
                 last = row[0]
 
-    wanted = open_stretches.groupBy("doc_id").agg(F.collect_list("stretch").alias("wanted"))
-    texts = documents.join(wanted, "doc_id").select("doc_id", "text", "wanted")
-    dealt = map_rows(texts, cut, "hash long, doc_id long, stretch long, bytes binary").repartition("hash").sortWithinPartitions("hash")
-    return map_rows(dealt, compare, "doc_id long, stretch long, marks long")
+    crowded = stored(open_stretches.groupBy("hash").count().where(F.col("count") > INDEX_STRETCHES).select("hash"), "crowded")
+    several = not crowded.isEmpty()
+    few = open_stretches.join(F.broadcast(crowded), "hash", "left_anti") if several else open_stretches
+    dealt = _cut_out(documents, few).repartition("hash").sortWithinPartitions("hash")
+    compared = map_rows(dealt, compare, "doc_id long, stretch long, marks long")
+    return compared.union(_grouped(_cut_out(documents, open_stretches.join(F.broadcast(crowded), "hash")))) if several else compared
 
 
 def removed_bytes(text: bytes, marked: np.ndarray, marks: np.ndarray) -> np.ndarray:
@@ -241,7 +265,7 @@ def _marked(documents: DataFrame) -> DataFrame:
     """Documents with the ``stretches`` they repeat and their ``marks``, null if there are none."""
     texts = documents.where("text is not null").select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), "text")
     settled = _settled(_filed(texts))
-    compared = _compared(texts, settled.where("marks = 0").select("doc_id", "stretch"))
+    compared = _compared(texts, settled.where("marks = 0").select("hash", "doc_id", "stretch"))
     marks = settled.where("marks <> 0").select("doc_id", "stretch", "marks").union(compared)
     marks = marks.groupBy(F.col("doc_id").alias("marked_id")).agg(F.collect_list(F.struct("stretch", "marks")).alias("marked"))
     rows = documents.select(F.struct("*").alias("document"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("marked_id"), "text")
