@@ -1,32 +1,33 @@
 """Measure how much the sources of each language differ in the terms they use.
 
-Spark's CountVectorizer turns each document into an exact sparse vector over the terms of
-its language; the vectors of a source are summed. Sources are then compared pair by pair,
-and with their language as a whole. Most terms are missing from most sources, so a pair is
-worked out from the terms that both have and from totals of each one alone.
+Each document is an exact sparse vector of term counts, and the vectors of a source are
+summed. The vectors are kept as rows, one for each term that isn't zero, so that no
+vocabulary has to pass through the driver. Sources are then compared pair by pair, and with
+their language as a whole. Most terms are missing from most sources, so a pair is worked
+out from the terms that both have and from totals of each one alone.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.rows import whole_runs
-from tidemark.llm.shared import new_folder, stored
+from tidemark.llm.shared import stored
 
-#: Terms are runs of ASCII letters and all characters beyond ASCII; these stand between them.
-BREAKS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# Terms are runs of ASCII letters, in lower case, and all characters beyond ASCII; the rest becomes spaces.
+LETTERS = bytes(ord(chr(i).lower()) if chr(i) in ascii_letters else i if i >= 128 else 32 for i in range(256))
+#: Terms of sources that a task holds before it passes their counts on.
+HELD = 300_000
 #: Shares are counted in parts of this.
 WHOLE = 1_000_000_000
 MOST_TERMS = 200
-# Between a language and a term; terms hold no line feeds.
-SPLIT = "\n"
 
 
 def share(count: Column, total: Column, n_terms: Column) -> Column:
@@ -41,29 +42,46 @@ def divergence(p: Column | np.ndarray, q: Column | np.ndarray) -> Column | np.nd
     return squared // q if isinstance(squared, np.ndarray) else F.call_function("div", squared, q)
 
 
-def count_terms(documents: DataFrame, least_documents: int = 3) -> tuple[DataFrame, DataFrame]:
-    """``term_id``, ``lang`` and ``term`` of the terms in at least ``least_documents`` documents of a language, and their counts by source.
-
-    All languages are counted together, each term with its language before it. The vocabulary passes through
-    the driver once, as CountVectorizer keeps it.
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each term and documents with it, by language and source."""
+    sources: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+
+    def counts() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (n, documents) in sources.items():
+            terms = pa.array(list(n), pa.binary()).cast(pa.string())
+            names = [pa.repeat(name, len(n)) for name in (lang, source)]
+            numbers = [pa.array(c, pa.int64()) for c in (list(n.values()), [documents[t] for t in n])]
+            yield pa.RecordBatch.from_arrays([*names, terms, *numbers], ["lang", "source", "term", "n", "n_documents"])
+        sources.clear()
+
+    held = 0
+    for batch in batches:
+        langs, names, texts = (batch.column(i) for i in range(3))
+        for i in range(batch.num_rows):
+            n, documents = sources.setdefault((langs[i].as_py(), names[i].as_py()), (Counter(), Counter()))
+            words = texts[i].as_py().encode().translate(LETTERS).split()
+            held -= len(n)
+            n.update(words)
+            documents.update(set(words))
+            held += len(n)
+            if held > HELD:
+                yield from counts()
+                held = 0
+    yield from counts()
+
+
+def count_terms(documents: DataFrame, least_documents: int = 3) -> DataFrame:
+    """How often each source has each term that at least ``least_documents`` documents of its language have.
+
+    Returns ``lang``, ``source``, ``term``, its ``term_id``, the count ``n``, and the count in the whole language, ``lang_n``.
     """
-    spark = documents.sparkSession
-    words = F.split(F.translate("text", ascii_uppercase, ascii_lowercase), BREAKS)
-    terms = F.transform(F.filter(words, lambda w: w != ""), lambda w: F.concat("lang", F.lit(SPLIT), w))
-    rows = documents.select("lang", "source", terms.alias("terms"))
-    # A vocabulary may not be empty, so one entry without a term is always in it.
-    entry = spark.createDataFrame([("", "", [SPLIT])] * least_documents, "lang string, source string, terms array<string>")
-    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_documents, vocabSize=2**31 - 1).fit(rows.union(entry))
-    folder = new_folder(spark, "vocabulary")
-    model.write().save(folder)
-    entries = spark.read.parquet(f"{folder}/data").select(F.posexplode("vocabulary").alias("term_id", "entry")).where(F.col("entry") != SPLIT)
-    term = F.substring_index("entry", SPLIT, -1)
-    lang = F.col("entry").substr(F.lit(1), F.length("entry") - F.length(term) - 1)
-    vocabulary = entries.select("term_id", lang.alias("lang"), term.alias("term"))
-    vector = F.unwrap_udt("vector")
-    found = model.transform(rows).select("lang", "source", F.explode(F.arrays_zip(vector["indices"].alias("term_id"), vector["values"].alias("n"))).alias("found"))
-    counts = found.groupBy("lang", "source", "found.term_id").agg(F.sum(F.col("found.n").cast("long")).alias("n"))
-    return stored(vocabulary, "vocabulary"), stored(counts, "term-counts")
+    rows = documents.select("lang", "source", "text").mapInArrow(_counted, "lang string, source string, term string, n long, n_documents long")
+    # Counted in tasks already, the rows of a term are few, so they move once, to where its language is counted too.
+    rows = rows.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("n_documents").alias("n_documents"))
+    term = Window.partitionBy("lang", "term")
+    rows = rows.withColumn("row_id", F.monotonically_increasing_id())
+    rows = rows.withColumns({"all_documents": F.sum("n_documents").over(term), "lang_n": F.sum("n").over(term), "term_id": F.min("row_id").over(term)})
+    return stored(rows.where(F.col("all_documents") >= least_documents).select("lang", "source", "term", "term_id", "row_id", "n", "lang_n"), "term-counts")
 
 
 def _shared_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +123,8 @@ def source_divergence(documents: DataFrame, least_documents: int = 3, most_terms
     each. A source without terms is compared too, and no rows give no rows. Other columns are ignored.
     """
     documents = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    vocabulary, counts = count_terms(documents, least_documents)
-    sizes = vocabulary.groupBy("lang").agg(F.count("*").alias("n_terms"))
+    counts = count_terms(documents, least_documents)
+    sizes = counts.groupBy("lang").agg(F.count_if(F.col("row_id") == F.col("term_id")).alias("n_terms"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("n_own"))
     sources = documents.select("lang", "source").distinct().join(sizes, "lang", "left").join(totals, ["lang", "source"], "left").fillna(0)
     none = share(F.lit(0), F.col("total"), F.col("n_terms"))
@@ -115,10 +133,8 @@ def source_divergence(documents: DataFrame, least_documents: int = 3, most_terms
     pairs = _pairs(sources, shares)
 
     whole = sources.groupBy("lang").agg(F.sum("total").alias("lang_total"))
-    in_lang = F.sum("n").over(Window.partitionBy("term_id"))
-    terms = shares.withColumn("lang_n", in_lang).join(whole, "lang").withColumn("q", share(F.col("lang_n"), F.col("lang_total"), F.col("n_terms")))
-    terms = terms.where("p > q").join(vocabulary.select("term_id", F.col("term").alias("item")), "term_id")
-    terms = terms.select("lang", "source", "item", divergence(F.col("p"), F.col("q")).alias("value"))
+    terms = shares.join(whole, "lang").withColumn("q", share(F.col("lang_n"), F.col("lang_total"), F.col("n_terms"))).where("p > q")
+    terms = terms.select("lang", "source", F.col("term").alias("item"), divergence(F.col("p"), F.col("q")).alias("value"))
     terms = terms.withColumn("rank", _ranked(terms)).where(F.col("rank") <= most_terms)
 
     columns = ["lang", "source", "part", "item", "value", "rank"]
@@ -131,8 +147,7 @@ def _pairs(sources: DataFrame, shares: DataFrame) -> DataFrame:
     own = shares.groupBy("lang", "id", "p").agg(F.count("*").alias("n")).join(sources.select("lang", F.col("none").alias("other_none")).distinct(), "lang")
     p, none, n = F.col("p"), F.col("other_none"), F.col("n")
     own = stored(own.groupBy("id", "other_none").agg(F.sum(divergence(p, none) * n).alias("from_none"), F.sum(divergence(none, p) * n).alias("to_none")), "own-terms")
-    sorted_shares = shares.select("term_id", "id", "p", "none").select(*[F.col(c).cast("long") for c in ("term_id", "id", "p", "none")])
-    sorted_shares = sorted_shares.repartition("term_id").sortWithinPartitions("term_id")
+    sorted_shares = shares.select("term_id", "id", "p", "none").repartition("term_id").sortWithinPartitions("term_id")
     shared = sorted_shares.mapInArrow(_shared_terms, "a long, b long, shared long").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
     a = sources.select("lang", "source", "n_terms", F.col("id").alias("a"), F.col("none").alias("a_none"), F.col("n_own").alias("a_own"))
