@@ -6,7 +6,7 @@ commits; after a load the same checks can be run over all committed layers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import spec
@@ -51,6 +51,15 @@ def open_version_counts(hist: DataFrame, summary: DataFrame) -> DataFrame:
     ).withColumn("ok", F.col("n_rows") == F.col("open_versions"))
 
 
+def multiset_checksums(fields: list[str]) -> list[Column]:
+    """Two sums over rows that are equal for equal multisets of the fields, and hardly ever (once in 2^128) for others.
+
+    Each row adds two 64-bit hashes of its values, so the order of rows doesn't matter and no row has to move.
+    """
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in fields]
+    return [F.coalesce(F.sum(h.cast("decimal(38,0)")), F.lit(0)).cast("string") for h in (F.xxhash64(*values), F.xxhash64(F.lit(1), *values))]
+
+
 def multiset_difference(left: DataFrame, right: DataFrame, group: list[str], fields: list[str]) -> DataFrame:
     """Per group: rows of ``left`` with no match in ``right`` and the other way.
 

@@ -10,34 +10,33 @@ Rows carry no identifier, so identity is inferred in two passes:
    Incoming leftovers with no current leftover are NEW, current leftovers with
    no incoming one are DELETED, and any other mix is ambiguous on both sides.
 
-Plan shape: both sides are projected to narrow columns (ids and digests only),
-unioned and hash-partitioned once by ``content_hash``; numbering copies and
-finding partners are windows over that one exchange. Content values with very
-many copies (found from a sample) are numbered by a distributed sort instead,
-so a group of copies holding a large share of the rows never lands in one
-task. Per-key counts are a hash aggregate with map-side partial counts, so a
-hot key (for example every identifying field NULL) is never gathered whole.
-Only leftovers are joined back to their key's counts; keys with very many
-leftovers (found from a sample) join through a broadcast of their few count
-rows instead of a shuffle that would send them all to one task.
+Plan shape: one aggregate per content value, with map-side partial counts, settles
+every value that stands once on a side at most. The few values with copies fetch
+their rows. Copies are numbered, and leftovers meet the counts of their key, in
+blocks of neighbouring positions. A block has a bounded number of rows, so a value or
+key that holds a large share of all rows is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import spec
-from tidemark.operators.ranking import hot_values, rank_by_sort
 
 _IN, _CUR = 0, 1
+#: Positions whose numbers agree but for this many last bits form a block.
+BLOCK_BITS = 20
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def _sides(incoming: DataFrame, current: DataFrame) -> DataFrame:
     inc = incoming.select(
         F.lit(_IN).alias("side"),
         F.col("row_pos").cast("long").alias("ord"),
-        F.lit(None).cast("long").alias("entity_id"),
         F.lit(None).cast("int").alias("version"),
         "content_hash",
         "key_hash",
@@ -45,7 +44,6 @@ def _sides(incoming: DataFrame, current: DataFrame) -> DataFrame:
     cur = current.select(
         F.lit(_CUR).alias("side"),
         F.col("entity_id").cast("long").alias("ord"),
-        F.col("entity_id").cast("long").alias("entity_id"),
         F.col("version").cast("int").alias("version"),
         "content_hash",
         "key_hash",
@@ -53,71 +51,34 @@ def _sides(incoming: DataFrame, current: DataFrame) -> DataFrame:
     return inc.unionByName(cur)
 
 
-_PAIRED = ["side", "ord", "entity_id", "version", "content_hash", "key_hash", "occurrence", "pair_size",
-           "partner_entity", "partner_version"]
-
-
-def _window_pairing(both: DataFrame) -> DataFrame:
-    """Copy numbers and partners with windows over one exchange on content_hash."""
-    both = both.repartition("content_hash")
-    occ = Window.partitionBy("content_hash", "side").orderBy("ord")
-    pair = Window.partitionBy("content_hash", "occurrence")
-    return (
-        both.withColumn("occurrence", F.row_number().over(occ))
-        .withColumn("pair_size", F.count(F.lit(1)).over(pair))
-        .withColumn("partner_entity", F.max("entity_id").over(pair))
-        .withColumn("partner_version", F.max("version").over(pair))
-        .select(*_PAIRED)
-    )
-
-
-def _sorted_pairing(heavy: DataFrame, n_partitions: int) -> DataFrame:
-    """Copy numbers and partners for hot content values, without a per-value task.
-
-    Copies are numbered by a distributed sort; the n-th incoming copy pairs
-    with the n-th current copy by a join on (content, copy number), which is
-    unique on both sides and so never skewed.
-    """
-    ranked = rank_by_sort(heavy, ["content_hash", "side"], "ord", n_partitions, out_col="occurrence")
-    sizes = heavy.groupBy("content_hash").agg(
-        F.count_if(F.col("side") == _IN).alias("_a"), F.count_if(F.col("side") == _CUR).alias("_b")
-    )
-    # One row per hot content value.
-    r = ranked.join(F.broadcast(sizes), "content_hash", "inner").withColumn(
-        "pair_size", F.when(F.col("occurrence") <= F.least("_a", "_b"), F.lit(2)).otherwise(F.lit(1))
-    )
-    partners = r.where((F.col("side") == _CUR) & (F.col("pair_size") == 2)).select(
-        "content_hash", "occurrence", F.col("entity_id").alias("partner_entity"), F.col("version").alias("partner_version")
-    )
-    return r.join(partners, ["content_hash", "occurrence"], "left").select(*_PAIRED)
-
+def _both_sides() -> list[Column]:
+    """What rows of one group hold on each side; positions and versions are those of the last row."""
+    is_in, is_cur = F.col("side") == _IN, F.col("side") == _CUR
+    return [
+        F.count_if(is_in).alias("n_in"),
+        F.count_if(is_cur).alias("n_cur"),
+        F.max(F.when(is_in, F.col("ord"))).alias("row_pos"),
+        F.max(F.when(is_cur, F.col("ord"))).alias("entity_id"),
+        F.max("version").alias("prior_version"),
+    ]
 
-def _pairing(incoming: DataFrame, current: DataFrame, hot: list[str], n_partitions: int) -> DataFrame:
-    """Union of both sides with copy numbers and exact-match partners.
 
-    Content values listed in ``hot`` (a bounded list) take the sort-based
-    path; all others are numbered by windows over one hash exchange.
-    """
-    both = _sides(incoming, current)
-    if not hot:
-        return _window_pairing(both)
-    hot_df = both.sparkSession.createDataFrame([(h,) for h in hot], "content_hash string")
-    normal = both.join(F.broadcast(hot_df), "content_hash", "left_anti")
-    heavy = both.join(F.broadcast(hot_df), "content_hash", "left_semi")
-    return _window_pairing(normal).unionByName(_sorted_pairing(heavy, n_partitions))
+_CHANGE = ["entity_id", "prior_version", "row_pos", "outcome"]
 
 
-def pairing(incoming: DataFrame, current: DataFrame, hot: list[str] | None = None, n_partitions: int = 8) -> DataFrame:
-    """Both sides, narrow, with copy numbers and exact-match partners (the first pass)."""
-    return _pairing(incoming, current, hot or [], n_partitions)
+def _numbered_copies(both: DataFrame, contents: DataFrame, block_bits: int, keep: Keep) -> DataFrame:
+    """Rows whose content stands more than once on a side, with their number among its copies there."""
+    many = contents.where("n_in > 1 or n_cur > 1").select("content_hash", "n_in", "n_cur")
+    rows = keep(both.join(many, "content_hash").withColumn("block", F.shiftright("ord", block_bits)))
+    block = ["content_hash", "side", "block"]
+    earlier = Window.partitionBy("content_hash", "side").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*block).agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    place = F.row_number().over(Window.partitionBy(*block).orderBy("ord"))
+    return rows.withColumn("place", place).join(before.drop("n"), block).withColumn("copy", F.col("before") + F.col("place"))
 
 
 def classify(
-    incoming: DataFrame,
-    current: DataFrame,
-    hot: list[str] | None = None,
-    n_partitions: int = 8,
-    hot_keys: list[str] | None = None,
+    incoming: DataFrame, current: DataFrame, block_bits: int = BLOCK_BITS, keep: Keep = lambda df: df
 ) -> DataFrame:
     """Six-way change set: one row per pair or leftover.
 
@@ -125,88 +86,46 @@ def classify(
     ``entity_id, version, content_hash, key_hash``. Returns ``entity_id``,
     ``prior_version``, ``row_pos`` and ``outcome``; inserts have no entity and
     deletions no position. Every incoming row and current entity appears once.
-    ``hot`` lists content digests with very many copies (see
-    :func:`hot_contents`); the result does not depend on it.
-    """
-    return classify_pairs(pairing(incoming, current, hot, n_partitions), hot_keys)
-
-
-def classify_pairs(paired: DataFrame, hot_keys: list[str] | None = None) -> DataFrame:
-    """The change set from a pairing (the second pass).
-
-    The pairing feeds three outputs (pairs, per-key counts, leftovers) whose
-    plans prune columns differently, so Spark cannot share its exchange; a
-    caller that runs the result once should persist ``paired`` first.
-    Leftovers of the keys in ``hot_keys`` (a bounded list, see
-    :func:`hot_leftover_keys`) join their counts through a broadcast of just
-    those keys' rows, so a key with very many leftovers is spread over all
-    tasks instead of one.
+    ``keep`` may store results that several branches read; the change set depends
+    neither on it nor on the size of blocks.
     """
+    both = _sides(incoming, current)
+    contents = keep(both.groupBy("content_hash").agg(*_both_sides(), F.max("key_hash").alias("key_hash")))
+    copies = _numbered_copies(both, contents, block_bits, keep)
+    paired = F.col("copy") <= F.least("n_in", "n_cur")
+    unchanged = contents.where("n_in = 1 and n_cur = 1").unionByName(
+        copies.where(paired).groupBy("content_hash", "copy").agg(*_both_sides()), allowMissingColumns=True
+    ).withColumn("outcome", F.lit(spec.UNCHANGED))
 
-    unchanged = paired.where((F.col("pair_size") == 2) & (F.col("side") == _IN)).select(
-        F.col("partner_entity").alias("entity_id"),
-        F.col("partner_version").alias("prior_version"),
-        F.col("ord").alias("row_pos"),
-        F.lit(spec.UNCHANGED).alias("outcome"),
+    alone = contents.where("n_in + n_cur = 1").select(
+        F.col("n_cur").cast("int").alias("side"), F.coalesce("row_pos", "entity_id").alias("ord"), F.col("prior_version").alias("version"), "key_hash"
     )
+    leftovers = alone.unionByName(copies.where(~paired).select(*alone.columns))
+    return unchanged.select(*_CHANGE).unionByName(_settled(leftovers, block_bits))
 
-    leftovers = paired.where(F.col("pair_size") == 1).select("side", "ord", "entity_id", "version", "key_hash")
-    is_in = F.col("side") == _IN
-    is_cur = F.col("side") == _CUR
-    per_key = leftovers.groupBy("key_hash").agg(
-        F.count_if(is_in).alias("n_in"),
-        F.count_if(is_cur).alias("n_cur"),
-        F.max(F.when(is_in, F.col("ord"))).alias("in_pos"),
-        F.max(F.when(is_cur, F.col("entity_id"))).alias("cur_entity"),
-        F.max(F.when(is_cur, F.col("version"))).alias("cur_version"),
-    )
-    one_to_one = (F.col("n_in") == 1) & (F.col("n_cur") == 1)
 
-    corrected = per_key.where(one_to_one).select(
-        F.col("cur_entity").alias("entity_id"),
-        F.col("cur_version").alias("prior_version"),
-        F.col("in_pos").alias("row_pos"),
-        F.lit(spec.CORRECTED).alias("outcome"),
+def _settled(leftovers: DataFrame, block_bits: int) -> DataFrame:
+    """The outcome of every leftover, from what is left of its candidate key on both sides."""
+    leftovers = leftovers.withColumn("block", F.shiftright("ord", block_bits))
+    key = Window.partitionBy("key_hash")
+    per_key = leftovers.groupBy("key_hash", "block").agg(*_both_sides())
+    per_key = per_key.select(
+        "key_hash", "block", *[F.sum(c).over(key).alias(c) for c in ("n_in", "n_cur")], *[F.max(c).over(key).alias(c) for c in ("entity_id", "prior_version")]
     )
-
-    ambiguous_or_single = per_key.where(~one_to_one).select("key_hash", "n_in", "n_cur")
-    if hot_keys:
-        hot_df = paired.sparkSession.createDataFrame([(k,) for k in hot_keys], "key_hash string")
-        hot_counts = ambiguous_or_single.join(F.broadcast(hot_df), "key_hash", "left_semi")
-        # At most one row per hot key.
-        rest = leftovers.join(F.broadcast(hot_df), "key_hash", "left_anti").join(
-            ambiguous_or_single.join(F.broadcast(hot_df), "key_hash", "left_anti"), "key_hash", "inner"
-        ).unionByName(
-            leftovers.join(F.broadcast(hot_df), "key_hash", "left_semi").join(F.broadcast(hot_counts), "key_hash", "inner")
-        )
-    else:
-        rest = leftovers.join(ambiguous_or_single, "key_hash", "inner")
-    unmatched = rest.select(
-        F.when(is_cur, F.col("entity_id")).alias("entity_id"),
-        F.when(is_cur, F.col("version")).alias("prior_version"),
+    is_in = F.col("side") == _IN
+    corrected = (F.col("n_in") == 1) & (F.col("n_cur") == 1)
+    rows = leftovers.join(per_key, ["key_hash", "block"]).where(is_in | ~corrected)
+    return rows.select(
+        F.when(corrected, F.col("entity_id")).when(~is_in, F.col("ord")).alias("entity_id"),
+        F.when(corrected, F.col("prior_version")).when(~is_in, F.col("version")).alias("prior_version"),
         F.when(is_in, F.col("ord")).alias("row_pos"),
-        F.when(is_in & (F.col("n_cur") == 0), F.lit(spec.NEW))
+        F.when(corrected, F.lit(spec.CORRECTED))
+        .when(is_in & (F.col("n_cur") == 0), F.lit(spec.NEW))
         .when(is_in, F.lit(spec.NEW_AMBIGUOUS))
         .when(F.col("n_in") == 0, F.lit(spec.DELETED))
         .otherwise(F.lit(spec.DELETED_AMBIGUOUS))
         .alias("outcome"),
     )
-    return unchanged.unionByName(corrected).unionByName(unmatched)
-
-
-# Copies of one content value beyond which numbering them in one task is avoided.
-HOT_COPIES = 1_000_000
-
-
-def hot_contents(incoming: DataFrame, current: DataFrame, n_rows: int, threshold: int = HOT_COPIES) -> list[str]:
-    """Content digests that probably have more than ``threshold`` copies, from a sample."""
-    both = incoming.select("content_hash").unionByName(current.select("content_hash"))
-    return hot_values(both, "content_hash", n_rows, threshold)
-
-
-def hot_leftover_keys(paired: DataFrame, n_rows: int, threshold: int = HOT_COPIES) -> list[str]:
-    """Candidate keys that probably hold more than ``threshold`` leftovers, from a sample."""
-    return hot_values(paired.where(F.col("pair_size") == 1), "key_hash", n_rows, threshold)
 
 
 def count_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -75,28 +75,9 @@ def closures(changes: DataFrame, snapshot_id: int) -> DataFrame:
     )
 
 
-def next_current(previous: DataFrame, closed: DataFrame, opened: DataFrame, snapshot_id: int) -> DataFrame:
-    """Open versions after a snapshot: the previous ones not closed, plus the new ones.
-
-    Unchanged versions keep the payload they were opened with, so the
-    reconciliation against the incoming snapshot is a real check.
-    """
-    kept = previous.join(closed.select("entity_id"), "entity_id", "left_anti")
-    fresh = opened.select(
-        "entity_id",
-        "version",
-        *spec.PAYLOAD,
-        *spec.DIGESTS,
-        F.col("snapshot_id").alias("valid_from"),
-        "source_pos",
-        "open_reason",
-    )
-    cols = ["entity_id", "version", *spec.PAYLOAD, *spec.DIGESTS, "valid_from", "source_pos", "open_reason"]
-    return (
-        kept.select(*cols)
-        .unionByName(fresh.select(*cols))
-        .select(F.lit(snapshot_id).cast("int").alias("snapshot_id"), *cols)
-    )
+def without_closed(versions: DataFrame, closed: DataFrame) -> DataFrame:
+    """The versions that none of the closures ends."""
+    return versions.join(closed.select("entity_id", "version"), ["entity_id", "version"], "left_anti")
 
 
 def history(opened: DataFrame, closed: DataFrame) -> DataFrame:

@@ -72,29 +72,3 @@ def rank_by_sort(
     return joined.withColumn(
         out_col, (F.lit(start) + F.col("_before") + (local - F.col("_first")) + 1).cast("long")
     ).drop("_mid", "_pid", "_first", "_before")
-
-
-def hot_values(df: DataFrame, col: str, n_rows: int, threshold: int, expected_hits: int = 64) -> list:
-    """Values of ``col`` that probably hold more than ``threshold`` rows, from a sample.
-
-    Used only to route work: a value missed here is still handled correctly,
-    just in one task. The sample is sized so that a value at the threshold is
-    expected ``expected_hits`` times; the result is bounded by
-    ``n_rows / threshold`` values.
-    """
-    if n_rows <= threshold:
-        return []
-    fraction = min(1.0, expected_hits / threshold)
-    # Half the hits a value exactly at the threshold is expected to get.
-    cut = max(1, int(fraction * threshold / 2))
-    sampled = df.select(col).sample(withReplacement=False, fraction=fraction, seed=17)
-    limit = max(1, int(2 * n_rows / threshold))
-    rows = (
-        sampled.groupBy(col)
-        .agg(F.count(F.lit(1)).alias("_hits"))
-        .where(F.col("_hits") >= cut)
-        .orderBy(F.col("_hits").desc())
-        .limit(limit)
-        .collect()
-    )
-    return [r[col] for r in rows]

@@ -19,7 +19,7 @@ ReportBuilder = Callable[[Warehouse, list[int]], DataFrame]
 
 
 def _current(wh: Warehouse, ids: list[int]) -> DataFrame:
-    return wh.current_state(ids)
+    return wh.current_state()
 
 
 REPORT_SECTIONS: list[tuple[str, str, ReportBuilder]] = [
@@ -57,6 +57,7 @@ def publish_reports(
     spark: SparkSession, wh: Warehouse, sections: list[tuple[str, str, ReportBuilder]] | None = None
 ) -> DataFrame:
     """Write every report section for the current committed state; return the index."""
+    wh = wh.pinned()
     ids = wh.committed_ids()
     as_of = ids[-1] if ids else -1
     out = []

@@ -9,27 +9,32 @@ per-snapshot counts and snapshot ids ever reach the driver.
 from __future__ import annotations
 
 import logging
-import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
+from zoneinfo import ZoneInfo
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import spec
 from tidemark.operators import checks, diff, history
 from tidemark.operators.stage import stage_snapshot
-from tidemark.plans.warehouse import Warehouse
+from tidemark.plans.warehouse import Load, Snapshot, Warehouse
 from tidemark.sources import landing as L
 
 log = logging.getLogger("tidemark.ingest")
 
 # Points after which a load can be stopped on purpose (for restart drills).
-STOP_POINTS = ["raw", "staged", "changes", "opened", "closed", "current", "summary", "checks"]
+STOP_POINTS = ["raw", "staged", "changes", "opened", "closed", "current", "checks"]
+
+# Open versions are written in full once the versions closed since the last time reach this share of them,
+# or after this many snapshots, so that reading them stays cheap.
+REWRITE_SHARE = 0.5
+MOST_DELTAS = 64
 
 
 class IngestError(RuntimeError):
-    """A snapshot file cannot be applied: a rewrite, an out-of-order id or a failed check."""
+    """A snapshot file cannot be applied: a rewrite, an out-of-order id or bytes that failed before."""
 
 
 class StopRequested(RuntimeError):
@@ -43,229 +48,244 @@ class SnapshotFile:
     checksum: str
 
 
-def _count() -> dict:
-    return {"n": F.count(F.lit(1))}
-
-
-def _prior_state(wh: Warehouse, earlier: list[int]) -> tuple[int, int]:
-    """Highest entity id ever used and the row count of the latest earlier snapshot."""
-    if not earlier:
-        return 0, 0
-    r = wh.read("summary", earlier).agg(
-        F.max("max_entity_id").alias("max_id"), F.max_by("n_rows", "snapshot_id").alias("n_prev")
-    ).first()
-    return int(r.max_id or 0), int(r.n_prev or 0)
-
-
-def apply_staged(
-    spark: SparkSession,
-    wh: Warehouse,
-    snap: SnapshotFile,
-    raw: DataFrame,
-    n_raw: int,
-    stop_after: str | None = None,
-    hot_threshold: int = diff.HOT_COPIES,
-    committed: list[int] | None = None,
-    prior: tuple[int, int] | None = None,
-) -> dict:
-    """Classify, version, summarise, reconcile and commit one snapshot whose raw rows are written.
-
-    Row counts are observed while each layer is written, so reconciling them
-    costs no extra pass over the data. ``prior`` is the highest entity id and
-    the previous snapshot's row count when the caller already knows them.
+@dataclass(frozen=True)
+class Outcome:
+    """What became of a file in one run."""
+
+    file: SnapshotFile
+    outcome: str
+    n_rows: int | None = None
+    error: Exception | None = None
+
+
+SKIPPED, LOADED, CONFLICT, OUT_OF_ORDER, INVALID, NOT_TRIED = "SKIPPED", "LOADED", "CONFLICT", "OUT_OF_ORDER", "INVALID", "NOT_TRIED"
+
+
+def guard(file: SnapshotFile, loaded: dict[int, Snapshot], invalid: dict[str, str] | None = None) -> Outcome | None:
+    """Why a file may not be loaded after the given snapshots; nothing if it may."""
+    known = loaded.get(file.snapshot_id)
+    if known and known.file_hash == file.checksum:
+        log.info("skipping %s: snapshot %s already loaded with the same bytes", file.file_name, file.snapshot_id)
+        return Outcome(file, SKIPPED)
+    if known:
+        return Outcome(file, CONFLICT, error=IngestError(f"{file.file_name}: snapshot {file.snapshot_id} was already delivered with other bytes; not overwritten"))
+    if loaded and file.snapshot_id < max(loaded):
+        return Outcome(file, OUT_OF_ORDER, error=IngestError(f"{file.file_name}: snapshot {file.snapshot_id} arrived after snapshot {max(loaded)}; history must be built in id order"))
+    if reason := (invalid or {}).get(file.checksum):
+        return Outcome(file, INVALID, error=IngestError(f"{file.file_name}: the same bytes failed before: {reason}"))
+    return None
+
+
+def _stop(stop_after: str | None, step: str, snapshot_id: int) -> None:
+    if stop_after == step:
+        raise StopRequested(f"stopped after {step} of snapshot {snapshot_id}")
+
+
+def write_raw(load: Load, landing: L.Landing, files: list[SnapshotFile]) -> dict[int, int]:
+    """Write the raw rows of several files of a table landing in one pass; returns the row count of each snapshot."""
+    names = load.spark.createDataFrame([(f.file_name, f.snapshot_id) for f in files], "file_name string, snapshot_id int")
+    # One row for each file.
+    rows = landing.all_rows().join(F.broadcast(names), "file_name").select("snapshot_id", "row_pos", *spec.RAW_COLUMNS)
+    rows.write.partitionBy("snapshot_id").parquet(f"{load.root}/raw/load={load.run}")
+    found = load.spark.read.schema(spec.RAW_SCHEMA).parquet(f"{load.root}/raw/load={load.run}").groupBy("snapshot_id").count()
+    counts = {f.snapshot_id: 0 for f in files} | {r.snapshot_id: r["count"] for r in found.collect()}
+    for snapshot_id, n in counts.items():
+        if not n:
+            load.write(load.empty("raw"), "raw", snapshot_id)
+    return counts
+
+
+def stage(load: Load, landing: L.Landing, file: SnapshotFile, raw_counts: dict[int, int], stop_after: str | None = None) -> Snapshot:
+    """Write a file's raw and staged rows, and check them; the layers of its history come with :func:`version`."""
+    sid = file.snapshot_id
+    if sid in raw_counts:
+        n_raw = raw_counts[sid]
+    else:
+        n_raw = load.write(landing.file_rows(file.file_name), "raw", sid, {"n": F.count("*")})["n"]
+    _stop(stop_after, "raw", sid)
+    sums = dict(zip(("sum_a", "sum_b"), checks.multiset_checksums(spec.PAYLOAD), strict=True))
+    counted = {"n": F.count("*")} | {f: F.count_if(F.col(f)) for f in spec.QUALITY_COUNTS}
+    staged = load.write(stage_snapshot(load.written("raw", sid)), "staged", sid, counted | sums)
+    if n_raw != staged["n"]:
+        raise checks.ReconciliationError(f"{file.file_name}: raw has {n_raw} rows but staged has {staged['n']}")
+    if not landing.unique_positions:
+        repeated = load.written("staged", sid).groupBy("row_pos").count().where("count > 1 or row_pos is null").first()
+        if repeated is not None:
+            raise checks.ReconciliationError(f"{file.file_name}: row position {repeated.row_pos} is missing or given {repeated['count']} times")
+    _stop(stop_after, "staged", sid)
+    now = datetime.now(ZoneInfo(load.spark.conf.get("spark.sql.session.timeZone"))).replace(tzinfo=None)
+    quality = {c: staged[c] for c in spec.QUALITY_COUNTS}
+    return Snapshot(file.file_name, file.checksum, now.isoformat(), load.run, load.run, staged["n"], 0, {}, quality, [staged["sum_a"], staged["sum_b"]], -1, 0)
+
+
+def version(load: Load, sid: int, staged: Snapshot, stop_after: str | None = None) -> None:
+    """Classify a staged snapshot against the versions open before it, version it, and check what is open then.
+
+    The snapshot is added to the load, which shows it to others when it commits.
     """
-    sid = snap.snapshot_id
-    committed = wh.committed_ids() if committed is None else committed
-    earlier = [i for i in committed if i < sid]
-    prev = max(earlier) if earlier else None
-
-    timings: dict[str, float] = {}
-    clock = [time.perf_counter()]
-
-    def stop(step: str):
-        now = time.perf_counter()
-        timings[step] = round(now - clock[0], 3)
-        clock[0] = now
-        if stop_after == step:
-            raise StopRequested(f"stopped after {step} of snapshot {sid}")
-
-    flags = {f: F.count_if(F.col(f)) for f in spec.QUALITY_COUNTS}
-    staged_counts = wh.write(stage_snapshot(raw), "staged", sid, metrics=_count() | flags)
-    n_rows = staged_counts["n"]
-    if n_raw != n_rows:
-        raise checks.ReconciliationError(f"snapshot {sid}: raw has {n_raw} rows but staged has {n_rows}")
-    staged = wh.read_snapshot("staged", sid)
-    repeated = staged.groupBy("row_pos").count().where("count > 1 or row_pos is null").first()
-    if repeated is not None:
-        raise checks.ReconciliationError(f"snapshot {sid}: row position {repeated.row_pos} is missing or given {repeated['count']} times")
-    stop("staged")
-
-    max_id, n_prev = prior if prior is not None else _prior_state(wh, earlier)
-    previous = wh.read_snapshot("current", prev) if prev is not None else wh.empty("current")
-    incoming = staged.select("row_pos", "content_hash", "key_hash")
-    open_before = previous.select("entity_id", "version", "content_hash", "key_hash")
-    outcome = F.col("outcome")
-    outcome_metrics = {
-        name: F.count_if(outcome == label).cast("long") for label, name in zip(spec.OUTCOMES, spec.SUMMARY_COUNTS)
-    }
-    if n_prev == 0:
-        # Nothing is open, so every incoming row is new: no pairing needed.
+    earlier = load.snapshots
+    before = earlier[max(earlier)] if earlier else None
+    max_id = before.max_entity_id if before else 0
+    rows = load._read("staged", {sid: staged})
+    incoming = rows.select("row_pos", "content_hash", "key_hash")
+    if before and before.n_rows:
+        current = load.open_versions().select("entity_id", "version", "content_hash", "key_hash")
+        changes = diff.classify(incoming, current, keep=load.kept)
+    else:
+        # Nothing is open, so every incoming row is new.
         changes = incoming.select(
-            F.lit(None).cast("long").alias("entity_id"),
-            F.lit(None).cast("int").alias("prior_version"),
-            "row_pos",
-            F.lit(spec.NEW).alias("outcome"),
-            F.lit(sid).alias("snapshot_id"),
+            F.lit(None).cast("long").alias("entity_id"), F.lit(None).cast("int").alias("prior_version"), "row_pos", F.lit(spec.NEW).alias("outcome")
         )
-        counts = wh.write(changes, "changes", sid, metrics=outcome_metrics)
-    else:
-        hot = diff.hot_contents(incoming, open_before, n_rows + n_prev, hot_threshold)
-        # The narrow pairing feeds three branches of one write; keep it so it is computed once.
-        paired = diff.pairing(incoming, open_before, hot, wh.partitions).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            hot_keys = diff.hot_leftover_keys(paired, n_rows + n_prev, hot_threshold)
-            changes = diff.classify_pairs(paired, hot_keys).withColumn("snapshot_id", F.lit(sid))
-            counts = wh.write(changes, "changes", sid, metrics=outcome_metrics)
-        finally:
-            paired.unpersist()
-    changes = wh.read_snapshot("changes", sid)
-    stop("changes")
-
-    n_new = counts["new"] + counts["new_ambiguous"]
-    scratch = wh.run_folder()
+    outcomes = load.write(changes, "changes", sid, {name: F.count_if(F.col("outcome") == o) for o, name in zip(spec.OUTCOMES, spec.SUMMARY_COUNTS, strict=True)})
+    changes = load.written("changes", sid)
+    _stop(stop_after, "changes", sid)
+
+    load.write(history.open_versions(history.versions_to_open(changes, max_id, load.partitions, load.scratch_folder()), rows, sid), "opened", sid)
+    _stop(stop_after, "opened", sid)
+    load.write(history.closures(changes, sid), "closed", sid)
+    _stop(stop_after, "closed", sid)
+
+    n_closed = outcomes["corrected"] + outcomes["deleted"] + outcomes["deleted_ambiguous"]
+    snapshot = replace(
+        staged, load=load.run, outcomes=outcomes, max_entity_id=max_id + outcomes["new"] + outcomes["new_ambiguous"],
+        base=before.base if before else -1, closed_since=n_closed + (before.closed_since if before else 0),
+    )
+    load.add(sid, snapshot)
+    deltas = sum(i > snapshot.base for i in load.snapshots)
+    if snapshot.closed_since > REWRITE_SHARE * snapshot.n_rows or deltas > MOST_DELTAS:
+        load.write(load.open_versions(), "current", sid)
+        load.add(sid, replace(snapshot, base=sid, closed_since=0))
+    _stop(stop_after, "current", sid)
+    _check_open_versions(load, sid, staged)
+    _stop(stop_after, "checks", sid)
+    log.info("snapshot %s prepared from %s: %s rows, %s", sid, staged.file_name, staged.n_rows, outcomes)
+
+
+def _check_open_versions(load: Load, sid: int, staged: Snapshot) -> None:
+    """The open versions must be as many as the snapshot's rows, with the same eight fields."""
+    sums = dict(zip(("sum_a", "sum_b"), checks.multiset_checksums(spec.PAYLOAD), strict=True))
+    found = load.open_versions().agg(F.count("*").alias("n"), *[c.alias(name) for name, c in sums.items()]).first()
+    if found.n != staged.n_rows:
+        raise checks.ReconciliationError(f"snapshot {sid}: {staged.n_rows} rows arrived but {found.n} versions are open")
+    if [found.sum_a, found.sum_b] != staged.checksums:
+        sides = load._read("staged", {sid: staged}), load.open_versions()
+        off = checks.multiset_difference(*[s.select("snapshot_id", *spec.PAYLOAD) for s in sides], ["snapshot_id"], spec.PAYLOAD).first()
+        raise checks.ReconciliationError(f"snapshot {sid}: open versions differ from the snapshot ({off.missing} missing, {off.extra} extra)")
+
+
+def manifest_files(landing: L.Landing, prefix: str = L.DEFAULT_PREFIX) -> list[SnapshotFile]:
+    """The snapshot files of a landing folder in load order (metadata, one row per file)."""
+    rows = L.snapshot_manifest(landing.listing(), prefix).orderBy("load_order").collect()
+    return [SnapshotFile(r.snapshot_id, r.file_name, r.checksum) for r in rows]
+
+
+def _loadable(files: list[SnapshotFile], loaded: dict[int, Snapshot], invalid: dict[str, str]) -> list[SnapshotFile]:
+    """The files that a run will try if all goes well: the first of each later id, up to one that stops it."""
+    found: dict[int, SnapshotFile] = {}
+    for file in files:
+        if file.snapshot_id in found:
+            if found[file.snapshot_id].checksum != file.checksum:
+                break
+            continue
+        why_not = guard(file, loaded, invalid)
+        if why_not is None:
+            found[file.snapshot_id] = file
+        elif why_not.error:
+            break
+    return list(found.values())
+
+
+def try_files(wh: Warehouse, landing: L.Landing, files: list[SnapshotFile], stop_at: tuple[int, str] | None = None) -> list[Outcome]:
+    """Apply files in the given order, and tell what became of each.
+
+    Each file is guarded by the replay check, then the order check. A file that conflicts, is out
+    of order or fails its load ends the run, leaving nothing of it visible; the files after it are not tried.
+    Other runs may load the same folder at the same time: whoever commits a snapshot first
+    has loaded it, and the others skip it. The outcomes are kept in the journal, and bytes that failed
+    a check are not tried again by later runs.
+    """
+    load = Load(wh)
+    outcomes: list[Outcome] = []
+    invalid = load.invalid_files()
+    pending = _loadable(files, load.snapshots, invalid)
     try:
-        versions = history.versions_to_open(changes, max_id, wh.partitions, folder=scratch)
-        wh.write(history.open_versions(versions, staged, sid), "opened", sid)
+        raw_counts = write_raw(load, landing, pending) if pending and isinstance(landing, L.TableLanding) else {}
+        for file in files:
+            if outcomes and outcomes[-1].outcome not in (SKIPPED, LOADED):
+                outcomes.append(Outcome(file, NOT_TRIED))
+                continue
+            outcomes.append(_try_file(load, landing, file, raw_counts, invalid, stop_at[1] if stop_at and stop_at[0] == file.snapshot_id else None))
     finally:
-        wh.remove_own(scratch)
-    opened = wh.read_snapshot("opened", sid)
-    stop("opened")
-
-    closed = history.closures(changes, sid)
-    wh.write(closed, "closed", sid)
-    closed = wh.read_snapshot("closed", sid)
-    stop("closed")
-
-    current = history.next_current(previous, closed, opened, sid)
-    n_open_now = wh.write(current, "current", sid, metrics=_count())["n"]
-    current = wh.read_snapshot("current", sid)
-    stop("current")
-
-    summary_row = {"snapshot_id": sid, "n_rows": n_rows, **counts, "max_entity_id": max_id + n_new}
-    summary = spark.createDataFrame([summary_row], spec.SUMMARY_SCHEMA)
-    wh.write(summary, "summary", sid, files=1)
-    quality_row = {"snapshot_id": sid, "n_rows": n_rows, **{f: staged_counts[f] for f in spec.QUALITY_COUNTS}}
-    wh.write(spark.createDataFrame([quality_row], spec.QUALITY_SCHEMA), "quality", sid, files=1)
-    stop("summary")
-
-    if n_open_now != n_rows:
-        raise checks.ReconciliationError(f"snapshot {sid}: {n_rows} rows arrived but {n_open_now} versions are open")
-    mism = checks.multiset_difference(
-        staged.select("snapshot_id", *spec.PAYLOAD), current.select("snapshot_id", *spec.PAYLOAD), ["snapshot_id"], spec.PAYLOAD
-    ).first()
-    if mism is not None and (mism.missing or mism.extra):
-        raise checks.ReconciliationError(
-            f"snapshot {sid}: open versions differ from the snapshot ({mism.missing} missing, {mism.extra} extra)"
-        )
-    stop("checks")
-
-    ledger = spark.createDataFrame(
-        [(sid, snap.file_name, snap.checksum, n_rows)], "snapshot_id int, file_name string, file_hash string, n_rows long"
-    ).withColumn("processed_at", F.localtimestamp())
-    wh.write(ledger, "ledger", sid, files=1)
-    stop("ledger")
-    log.info("snapshot %s committed from %s: %s rows, %s; step seconds %s", sid, snap.file_name, n_rows, counts, timings)
-    return {**summary_row, "step_seconds": timings}
-
-
-def apply_snapshot(
-    spark: SparkSession,
-    wh: Warehouse,
-    landing: L.Landing,
-    snap: SnapshotFile,
-    stop_after: str | None = None,
-    hot_threshold: int = diff.HOT_COPIES,
-    committed: list[int] | None = None,
-    prior: tuple[int, int] | None = None,
-) -> dict:
-    """Apply one LOAD file: raw rows, staging, diff, versions, summary, checks, then the ledger row."""
-    raw = landing.file_rows(snap.file_name).select(
-        F.lit(snap.snapshot_id).cast("int").alias("snapshot_id"), "row_pos", *spec.RAW_COLUMNS
-    )
-    n_raw = wh.write(raw, "raw", snap.snapshot_id, metrics=_count())["n"]
-    if stop_after == "raw":
-        raise StopRequested(f"stopped after raw of snapshot {snap.snapshot_id}")
-    raw = wh.read_snapshot("raw", snap.snapshot_id)
-    return apply_staged(
-        spark, wh, snap, raw, n_raw, stop_after=stop_after, hot_threshold=hot_threshold, committed=committed, prior=prior
-    )
+        load.clean_up()
+    if any(o.outcome != SKIPPED for o in outcomes):
+        load.record([
+            (o.file.file_name, o.file.snapshot_id, o.file.checksum, o.outcome, o.n_rows, str(o.error) if o.error else None, isinstance(o.error, BAD_DATA)) for o in outcomes
+        ])
+    return outcomes
 
 
-def plan_run(landing: L.Landing, wh: Warehouse, prefix: str = L.DEFAULT_PREFIX) -> list[dict]:
-    """Manifest rows with their replay decision, in load order (metadata, one row per file)."""
-    manifest = L.snapshot_manifest(landing.listing(), prefix)
-    decisions = L.replay_check(manifest, wh.ledger())
-    return [r.asDict() for r in decisions.orderBy("load_order").collect()]
+#: Errors that the bytes of a file cause, whenever they are loaded.
+BAD_DATA = (checks.ReconciliationError, L.MissingColumnsError)
+
+
+def _try_file(load, landing, file, raw_counts, invalid, stop_after) -> Outcome:
+    while True:
+        load.refresh()
+        if why_not := guard(file, load.snapshots, invalid):
+            return why_not
+        try:
+            staged = stage(load, landing, file, raw_counts, stop_after)
+            version(load, file.snapshot_id, staged, stop_after)
+        except StopRequested:
+            raise
+        except Exception as error:
+            error.add_note(f"while loading {file.file_name}")
+            log.error("%s is not loaded: %s", file.file_name, error)
+            return Outcome(file, INVALID, error=error)
+        if load.commit():
+            return Outcome(file, LOADED, staged.n_rows)
+        log.info("another run committed while snapshot %s was prepared; looking again", file.snapshot_id)
 
 
 def incremental_ingest(
-    spark: SparkSession,
-    landing: L.Landing,
-    wh: Warehouse,
-    prefix: str = L.DEFAULT_PREFIX,
-    stop_at: tuple[int, str] | None = None,
-    hot_threshold: int = diff.HOT_COPIES,
+    spark: SparkSession, landing: L.Landing, wh: Warehouse, prefix: str = L.DEFAULT_PREFIX, stop_at: tuple[int, str] | None = None
 ) -> DataFrame:
     """Apply every pending snapshot file of a landing folder, in order.
 
-    Each file is guarded by the replay check, then the order check; a rewrite
-    or an out-of-order id raises and stops the run, keeping what committed
-    before it. Re-running over the same folder writes nothing. Returns the
-    summary layer. ``stop_at=(id, step)`` stops the run part-way on purpose;
-    ``hot_threshold`` is the copy count above which a content value is
-    numbered by a distributed sort rather than in one task.
+    A file that can't be loaded raises its error, keeping what committed before it (see :func:`try_files`).
+    Re-running over the same folder writes nothing. Returns the summary layer.
+    ``stop_at=(id, step)`` stops the run part-way on purpose.
     """
-    plan = plan_run(landing, wh, prefix)
-    if not plan:
+    files = manifest_files(landing, prefix)
+    if not files:
         log.warning("no snapshot files to process in the landing folder")
-    loaded = set(wh.committed_ids())
-    pending = [e["file_name"] for e in plan if e["decision"] == "LOAD"]
-    scratch = None
-    if isinstance(landing, L.TableLanding) and pending:
-        scratch = wh.run_folder()
-        landing = L.SplitLanding(landing, pending, scratch)
-    try:
-        _apply_plan(spark, wh, landing, plan, loaded, stop_at, hot_threshold)
-    finally:
-        if scratch is not None:
-            wh.remove_own(scratch)
+    for outcome in try_files(wh, landing, files, stop_at):
+        if outcome.error:
+            raise outcome.error
     return summary_layer(wh)
 
 
-def _apply_plan(spark, wh, landing, plan, loaded, stop_at, hot_threshold) -> None:
-    prior = None
-    for entry in plan:
-        snap = SnapshotFile(entry["snapshot_id"], entry["file_name"], entry["checksum"])
-        decision = entry["decision"]
-        if decision == "CONFLICT":
-            raise IngestError(
-                f"{snap.file_name}: snapshot {snap.snapshot_id} was already delivered with other bytes; not overwritten"
-            )
-        if decision == "SKIP":
-            log.info("skipping %s: snapshot %s already loaded with the same bytes", snap.file_name, snap.snapshot_id)
-            continue
-        highest = max(loaded) if loaded else None
-        if highest is not None and snap.snapshot_id < highest:
-            raise IngestError(
-                f"{snap.file_name}: snapshot {snap.snapshot_id} arrived after snapshot {highest}; history must be built in id order"
-            )
-        stop_after = stop_at[1] if stop_at and stop_at[0] == snap.snapshot_id else None
-        done = apply_snapshot(
-            spark, wh, landing, snap, stop_after=stop_after, hot_threshold=hot_threshold, committed=sorted(loaded),
-            prior=prior,
-        )
-        loaded.add(snap.snapshot_id)
-        prior = (done["max_entity_id"], done["n_rows"])
+def accept_rewrites(wh: Warehouse, landing: L.Landing, prefix: str = L.DEFAULT_PREFIX) -> list[Outcome]:
+    """Replace loaded snapshots whose files the landing folder now holds with other bytes, then load what is pending.
+
+    History is redone from the first rewritten snapshot on, as if the new file had come first. Later snapshots
+    keep their raw and staged rows. All of them are replaced in one commit, so a stop or a failed
+    check changes nothing.
+    """
+    files = manifest_files(landing, prefix)
+    load = Load(wh)
+    first = {f.snapshot_id: f for f in reversed(files)}
+    rewritten = {i: first[i] for i, s in load.snapshots.items() if i in first and first[i].checksum != s.file_hash}
+    if rewritten:
+        try:
+            raw_counts = write_raw(load, landing, list(rewritten.values())) if isinstance(landing, L.TableLanding) else {}
+            for sid, loaded in sorted(load.restart_from(min(rewritten)).items()):
+                version(load, sid, stage(load, landing, rewritten[sid], raw_counts) if sid in rewritten else loaded)
+        finally:
+            load.clean_up()
+        if not load.commit():
+            raise IngestError("another run has committed meanwhile; nothing was replaced")
+    return try_files(wh, landing, files)
 
 
 def summary_layer(wh: Warehouse) -> DataFrame:
@@ -280,22 +300,26 @@ def rebuild_from_raw(spark: SparkSession, source: Warehouse, target: Warehouse)
     ledger rows are carried over so file identity is kept. Returns the
     rebuilt history.
     """
-    ledger_rows = source.ledger().orderBy("snapshot_id").collect()
-    for row in ledger_rows:
-        sid = row.snapshot_id
-        if sid in set(target.committed_ids()):
-            continue
-        raw = source.read("raw", [sid])
-        n_raw = target.write(raw, "raw", sid, metrics=_count())["n"]
-        raw = target.read_snapshot("raw", sid)
-        apply_staged(spark, target, SnapshotFile(sid, row.file_name, row.file_hash), raw, n_raw)
+    raw = source.read("raw").withColumn("file_name", F.col("snapshot_id").cast("string"))
+    load = Load(target)
+    loaded = {i: s for i, s in sorted(source.snapshots.items()) if i not in load.snapshots}
+    try:
+        names = [SnapshotFile(i, str(i), s.file_hash) for i, s in loaded.items()]
+        rows = L.TableLanding(spark, raw, raw)
+        raw_counts = write_raw(load, rows, names) if names else {}
+        for sid, s in loaded.items():
+            version(load, sid, stage(load, rows, SnapshotFile(sid, s.file_name, s.file_hash), raw_counts))
+            if not load.commit():
+                raise IngestError("another run is writing to the warehouse that is being rebuilt")
+    finally:
+        load.clean_up()
     return history_of(target)
 
 
 def history_of(wh: Warehouse) -> DataFrame:
     """Full history of the committed snapshots."""
-    ids = wh.committed_ids()
-    return history.history(wh.read("opened", ids), wh.read("closed", ids))
+    wh = wh.pinned()
+    return history.history(wh.read("opened"), wh.read("closed"))
 
 
 def register_views(wh: Warehouse) -> list[str]:
@@ -305,12 +329,12 @@ def register_views(wh: Warehouse) -> list[str]:
     ``ledger``. They show the snapshots committed when this is called; nothing that a
     stopped load left behind is visible.
     """
-    ids = wh.committed_ids()
+    wh = wh.pinned()
     views = {
-        "raw": wh.read("raw", ids),
-        "staged": wh.read("staged", ids),
+        "raw": wh.read("raw"),
+        "staged": wh.read("staged"),
         "history": history_of(wh).select(*spec.HISTORY_COLUMNS),
-        "current_state": wh.current_state(ids),
+        "current_state": wh.current_state(),
         "summary": summary_layer(wh),
         "ledger": wh.ledger().select("snapshot_id", "file_name", "file_hash", "n_rows", "processed_at"),
     }

@@ -27,7 +27,7 @@ from tidemark.sources import landing as L
 # Example customer for the per-customer audit: the one holding the most rows.
 EXAMPLE_CUSTOMER = "CLI900000001"
 
-_ONE_WRITER = threading.Lock()
+_ONE_AT_A_TIME = threading.Lock()
 
 
 def landing_tables(spark: SparkSession, landing_dir: str) -> L.TableLanding:
@@ -47,10 +47,10 @@ def warehouse(spark: SparkSession, landing_dir: str) -> Warehouse:
     """
     place = landing_dir if "://" in landing_dir else os.path.abspath(landing_dir)
     wh = Warehouse(spark, warehouse_root_for(spark, f"tables:{place}"))
-    # One ingest at a time per process: the warehouse assumes a single writer.
-    with _ONE_WRITER:
+    # Runs may overlap, but jobs started together would each prepare the same snapshots.
+    with _ONE_AT_A_TIME:
         ingest.incremental_ingest(spark, landing_tables(spark, landing_dir), wh)
-    return wh
+    return wh.pinned()
 
 
 def fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
@@ -115,8 +115,7 @@ def snapshot_ledger(spark, landing_dir):
 
 def incremental_ingest(spark, landing_dir):
     """Main entry point: apply pending snapshot files and return the summary layer."""
-    wh = warehouse(spark, landing_dir)
-    return ingest.incremental_ingest(spark, landing_tables(spark, landing_dir), wh)
+    return ingest.summary_layer(warehouse(spark, landing_dir))
 
 
 def apply_snapshot(spark, landing_dir):
@@ -137,8 +136,7 @@ def restart_after_stop(spark, landing_dir):
     """
     landing = landing_tables(spark, landing_dir)
     wh = fresh_warehouse(spark, "restart")
-    plan = ingest.plan_run(landing, wh)
-    ids = sorted({p["snapshot_id"] for p in plan if p["decision"] == "LOAD"})
+    ids = sorted({f.snapshot_id for f in ingest.manifest_files(landing)})
     try:
         ingest.incremental_ingest(spark, landing, wh, stop_at=(_middle(ids), "current"))
     except ingest.StopRequested:

@@ -1,27 +1,35 @@
-"""Layer storage on plain Parquet, one directory per layer and snapshot.
-
-Layers are ``raw``, ``staged``, ``changes``, ``opened``, ``closed``,
-``current``, ``summary`` and ``ledger``; each snapshot writes
-``<root>/<layer>/snapshot_id=<n>/``. There are no in-place updates and no
-transactions: a snapshot exists only once its ledger row is written, which
-happens last. Readers keep only snapshot ids that are in the ledger, so output
-left by a failed or stopped load is never seen, and a retry overwrites it.
-
-Reading a snapshot's layer back after writing it also cuts the lineage, so
-every snapshot's plan starts from files, never from the previous snapshot's
-plan.
+"""Layer storage on plain Parquet, and the commits that make snapshots visible.
+
+Every run writes to folders of its own, ``<root>/<layer>/load=<run>/snapshot_id=<n>/``,
+and nothing is ever changed in place. A commit is a small file that lists every loaded
+snapshot with the folders that hold it. Commits are numbered, and a run commits by moving
+its file to the number after the one it started from. Only one run can take a number, so
+of two runs that load the same snapshot one commits and the other finds out, looks
+again and goes on. Readers follow the last commit, so they see whole snapshots only, and
+what a stopped or beaten run wrote is never seen.
+
+The shared folder must be on a file system that moves a folder in one step, such as HDFS
+or a mounted disk.
+
+The open versions after a snapshot are not copied for each snapshot. Now and then a load
+writes them in full; later ones are put together from that base and from the versions
+opened and closed since.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
+from dataclasses import asdict, dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import spec
+from tidemark.operators import history
 
 LAYER_SCHEMAS: dict[str, T.StructType] = {
     "raw": spec.RAW_SCHEMA,
@@ -30,10 +38,16 @@ LAYER_SCHEMAS: dict[str, T.StructType] = {
     "opened": spec.OPENED_SCHEMA,
     "closed": spec.CLOSED_SCHEMA,
     "current": spec.CURRENT_SCHEMA,
+    # A few numbers for each snapshot, kept in the commits.
     "summary": spec.SUMMARY_SCHEMA,
-    "ledger": spec.LEDGER_SCHEMA,
     "quality": spec.QUALITY_SCHEMA,
+    "ledger": spec.LEDGER_SCHEMA,
 }
+#: Layers that depend on a snapshot's file alone, not on the snapshots before it.
+FILE_LAYERS = {"raw", "staged"}
+COMMITTED_LAYERS = {"summary", "quality", "ledger"}
+
+JOURNAL = "file_name string, snapshot_id int, file_hash string, outcome string, n_rows long, reason string, bad_data boolean"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,7 +62,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 # Bumped whenever a layer's layout changes, so layers of another layout are never mixed.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
 
 
 def warehouse_root_for(spark: SparkSession, landing_id: str) -> str:
@@ -57,109 +71,246 @@ def warehouse_root_for(spark: SparkSession, landing_id: str) -> str:
     return f"{shared_dir(spark)}/tidemark-warehouse/v{LAYOUT_VERSION}-{digest}"
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """A loaded snapshot: its file, its counts, and where its layers are."""
+
+    file_name: str
+    file_hash: str
+    processed_at: str
+    #: The runs that wrote the layers of the file, and all others.
+    file_load: str
+    load: str
+    n_rows: int
+    max_entity_id: int
+    outcomes: dict[str, int]
+    quality: dict[str, int]
+    #: Sums over its rows that tell whether other rows are the same ones.
+    checksums: list[str]
+    #: The last snapshot, up to this one, whose open versions are written in full (-1: none), and the versions closed since.
+    base: int
+    closed_since: int
+
+
+State = dict[int, Snapshot]
+
+
 class Warehouse:
-    """The layers of one history, rooted at ``root``."""
+    """The layers of one history, rooted at ``root``, as the last commit shows them.
+
+    A ``branch`` has commits of its own over the same layers. :meth:`pinned` keeps to one commit,
+    so that several reads fit together whatever is committed meanwhile.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, branch: str = "main"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.branch = branch
+        self._pinned: State | None = None
+
+    # -- commits -------------------------------------------------------------
+    @property
+    def _commits(self) -> str:
+        return f"{self.root}/commits/{self.branch}"
+
+    def _path(self, path: str):
+        """A path and its file system."""
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    # -- paths ---------------------------------------------------------------
-    def path(self, layer: str, snapshot_id: int | None = None) -> str:
-        base = f"{self.root}/{layer}"
-        return base if snapshot_id is None else f"{base}/snapshot_id={int(snapshot_id)}"
+    def last_commit(self) -> tuple[int, State]:
+        """The number of the last commit (0: none yet) and the snapshots it lists."""
+        folder, fs = self._path(self._commits)
+        numbers = [int(f.getPath().getName()) for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        return (max(numbers), self._listed(max(numbers))["snapshots"]) if numbers else (0, {})
 
+    def _listed(self, number: int) -> dict:
+        path, fs = self._path(f"{self._commits}/{number:08d}/commit.json")
+        stream = fs.open(path)
+        try:
+            read = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        return read | {"snapshots": {int(i): Snapshot(**s) for i, s in read["snapshots"].items()}}
+
+    def publish(self, number: int, state: State) -> bool:
+        """Make ``state`` commit ``number``; false if another run has taken the number."""
+        token = uuid.uuid4().hex
+        ours, fs = self._path(f"{self.root}/_runs/{token}")
+        out = fs.create(self._path(f"{self.root}/_runs/{token}/commit.json")[0])
+        try:
+            out.write(bytearray(json.dumps({"token": token, "snapshots": {i: asdict(s) for i, s in sorted(state.items())}}).encode()))
+        finally:
+            out.close()
+        fs.mkdirs(self._path(self._commits)[0])
+        # A folder moved onto one that exists lands inside it or stays, so the token tells who was first.
+        fs.rename(ours, self._path(f"{self._commits}/{number:08d}")[0])
+        return self._listed(number)["token"] == token
+
+    def fork(self, branch: str) -> Warehouse:
+        """A new branch that starts from the snapshots seen here; neither sees what the other commits later."""
+        forked = Warehouse(self.spark, self.root, branch)
+        if not forked.publish(1, self.snapshots):
+            raise ValueError(f"branch {branch} exists already")
+        return forked
+
+    def pinned(self) -> Warehouse:
+        """This warehouse as it is now."""
+        view = Warehouse(self.spark, self.root, self.branch)
+        view._pinned = self.snapshots
+        return view
+
+    @property
+    def snapshots(self) -> State:
+        return self.last_commit()[1] if self._pinned is None else self._pinned
+
+    def committed_ids(self) -> list[int]:
+        """Ids of loaded snapshots, ascending."""
+        return sorted(self.snapshots)
+
+    # -- journal -------------------------------------------------------------
+    @property
+    def _journal(self) -> str:
+        return f"{self.root}/journal/{self.branch}"
+
+    def record(self, outcomes: list[tuple]) -> None:
+        """Add what became of each file of a run to the journal."""
+        self.spark.createDataFrame(outcomes, JOURNAL).withColumn("recorded_at", F.localtimestamp()).coalesce(1).write.mode("append").parquet(self._journal)
+
+    def journal(self) -> DataFrame:
+        """What became of each file in each run that had something to load."""
+        folder, fs = self._path(self._journal)
+        schema = JOURNAL + ", recorded_at timestamp_ntz"
+        return self.spark.read.schema(schema).parquet(self._journal) if fs.exists(folder) else self.spark.createDataFrame([], schema)
+
+    def invalid_files(self) -> dict[str, str]:
+        """Checksums of files whose bytes failed a check, and why."""
+        folder, fs = self._path(self._journal)
+        if not fs.exists(folder):
+            return {}
+        return {r.file_hash: r.reason for r in self.journal().where("bad_data").select("file_hash", "reason").distinct().collect()}
+
+    # -- reading -------------------------------------------------------------
     @property
     def partitions(self) -> int:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
-    # -- writing -------------------------------------------------------------
-    def write(
-        self,
-        df: DataFrame,
-        layer: str,
-        snapshot_id: int,
-        files: int | None = None,
-        metrics: dict[str, Column] | None = None,
-    ) -> dict:
-        """Replace one snapshot's directory of a layer; return ``metrics`` observed while writing.
-
-        The directory is overwritten directly rather than through dynamic
-        partition overwrite, which would keep stale files when the new output
-        is empty. Metrics (aggregate expressions, such as row counts) are
-        computed by the write itself, so they cost no extra job.
-        """
-        cols = [f.name for f in LAYER_SCHEMAS[layer].fields if f.name != "snapshot_id"]
-        out = df.select(*cols)
-        obs = None
-        if metrics:
-            obs = Observation()
-            out = out.observe(obs, *[c.alias(name) for name, c in metrics.items()])
-        if files is not None:
-            out = out.coalesce(files)
-        out.write.mode("overwrite").parquet(self.path(layer, snapshot_id))
-        return dict(obs.get) if obs is not None else {}
+    def path(self, layer: str, load: str, snapshot_id: int) -> str:
+        return f"{self.root}/{layer}/load={load}/snapshot_id={int(snapshot_id)}"
 
-    def run_folder(self) -> str:
-        """A new scratch folder for one run, to be removed with :meth:`remove_own`."""
-        return f"{self.root}/_runs/{uuid.uuid4().hex}"
+    def empty(self, layer: str) -> DataFrame:
+        return self.spark.createDataFrame([], LAYER_SCHEMAS[layer])
 
-    # -- reading -------------------------------------------------------------
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-    def remove_own(self, path: str) -> None:
-        """Delete a scratch folder this warehouse created inside its own root during the current run."""
-        if not path.startswith(self.root + "/_runs/"):
-            raise ValueError(f"refusing to remove {path}: not a run folder of this warehouse")
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-    def _scan(self, layer: str) -> DataFrame:
+    def read(self, layer: str, ids: list[int] | None = None) -> DataFrame:
+        """A layer of all loaded snapshots, or of those in ``ids``; only their folders are read."""
+        snapshots = self.snapshots
+        chosen = {i: snapshots[i] for i in (snapshots if ids is None else ids) if i in snapshots}
+        return self._read(layer, chosen)
+
+    def _read(self, layer: str, chosen: State) -> DataFrame:
         schema = LAYER_SCHEMAS[layer]
-        if not self._exists(self.path(layer)):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(layer)).select(*schema.fieldNames())
+        if layer in COMMITTED_LAYERS:
+            return self.spark.createDataFrame([_committed_row(layer, i, s) for i, s in sorted(chosen.items())], schema)
+        paths = [self.path(layer, s.file_load if layer in FILE_LAYERS else s.load, i) for i, s in sorted(chosen.items()) if layer != "current" or s.base == i]
+        if not paths:
+            return self.empty(layer)
+        found = self.spark.read.schema(schema).option("basePath", f"{self.root}/{layer}").parquet(*paths)
+        return found.select(*schema.fieldNames())
 
     def ledger(self) -> DataFrame:
-        """Committed snapshots: the ledger is its own commit marker."""
-        return self._scan("ledger")
+        """One row for each loaded snapshot: its file, row count and when it was loaded."""
+        return self.read("ledger")
 
-    def committed_ids(self) -> list[int]:
-        """Ids of committed snapshots, ascending; one small row per snapshot."""
-        return sorted(r.snapshot_id for r in self.ledger().select("snapshot_id").distinct().collect())
+    def open_versions(self, snapshot_id: int | None = None) -> DataFrame:
+        """The versions open after a loaded snapshot (the last one, if none is given).
+
+        The last base written up to then, with the versions opened since and without those closed since.
+        """
+        snapshots = self.snapshots
+        if not snapshots:
+            return self.empty("current")
+        last = max(snapshots) if snapshot_id is None else snapshot_id
+        base = snapshots[last].base
+        since = {i: s for i, s in snapshots.items() if base < i <= last}
+        fresh = self._read("opened", since).withColumnRenamed("snapshot_id", "valid_from")
+        versions = self._read("current", {base: snapshots[base]}).drop("snapshot_id").unionByName(fresh) if base >= 0 else fresh
+        if since:
+            versions = history.without_closed(versions, self._read("closed", since))
+        return versions.select(F.lit(int(last)).alias("snapshot_id"), *spec.CURRENT_SCHEMA.fieldNames()[1:])
+
+    def current_state(self) -> DataFrame:
+        """Open versions after the last loaded snapshot: entity id and the eight cleaned fields."""
+        return self.open_versions().select("entity_id", *spec.PAYLOAD)
+
+
+def _committed_row(layer: str, snapshot_id: int, s: Snapshot) -> tuple:
+    if layer == "ledger":
+        return snapshot_id, s.file_name, s.file_hash, s.n_rows, datetime.fromisoformat(s.processed_at)
+    if layer == "quality":
+        return snapshot_id, s.n_rows, *(s.quality[c] for c in spec.QUALITY_COUNTS)
+    return snapshot_id, s.n_rows, *(s.outcomes[c] for c in spec.SUMMARY_COUNTS), s.max_entity_id
 
-    def read(self, layer: str, ids: list[int] | None = None) -> DataFrame:
-        """A layer restricted to committed snapshots (or to ``ids``), with partition pruning."""
-        if ids is None:
-            ids = self.committed_ids()
-        return self._scan(layer).where(F.col("snapshot_id").isin([int(i) for i in ids]))
 
-    def read_snapshot(self, layer: str, snapshot_id: int) -> DataFrame:
-        """One snapshot's directory of a layer, committed or not (used while loading it)."""
+class Load(Warehouse):
+    """One run's own view of a warehouse: the last commit, and snapshots that it has prepared but not committed."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root, warehouse.branch)
+        self.run = uuid.uuid4().hex
+        self._scratch: list[str] = []
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Go back to the last commit, leaving out what this run has prepared since."""
+        self._number, self._pinned = self.last_commit()
+
+    def restart_from(self, snapshot_id: int) -> State:
+        """Leave out ``snapshot_id`` and all later snapshots, to prepare them anew; returns them."""
+        later = {i: s for i, s in self._pinned.items() if i >= snapshot_id}
+        self._pinned = {i: s for i, s in self._pinned.items() if i < snapshot_id}
+        return later
+
+    def add(self, snapshot_id: int, snapshot: Snapshot) -> None:
+        """Show a prepared snapshot to later reads of this run."""
+        self._pinned = self._pinned | {snapshot_id: snapshot}
+
+    def commit(self) -> bool:
+        """Make all prepared snapshots visible together; false if another run has committed since the last refresh."""
+        if not self.publish(self._number + 1, self._pinned):
+            return False
+        self._number += 1
+        return True
+
+    def write(self, df: DataFrame, layer: str, snapshot_id: int, metrics: dict[str, Column] | None = None) -> dict:
+        """Write one snapshot's rows of a layer; return ``metrics`` observed while writing, at the cost of no extra job."""
+        out = df.select(*[f.name for f in LAYER_SCHEMAS[layer].fields if f.name != "snapshot_id"])
+        observed = Observation()
+        if metrics:
+            out = out.observe(observed, *[c.alias(name) for name, c in metrics.items()])
+        # A run that was beaten to a commit prepares the same snapshot again.
+        out.write.mode("overwrite").parquet(self.path(layer, self.run, snapshot_id))
+        return dict(observed.get) if metrics else {}
+
+    def written(self, layer: str, snapshot_id: int) -> DataFrame:
+        """What this run wrote for a snapshot, read back, which also cuts its lineage."""
         schema = LAYER_SCHEMAS[layer]
-        body = T.StructType([f for f in schema.fields if f.name != "snapshot_id"])
-        path = self.path(layer, snapshot_id)
-        if self._exists(path):
-            df = self.spark.read.schema(body).parquet(path)
-        else:
-            df = self.spark.createDataFrame([], body)
-        return df.select(F.lit(int(snapshot_id)).cast("int").alias("snapshot_id"), *body.fieldNames())
-
-    def current_state(self, ids: list[int] | None = None) -> DataFrame:
-        """Open versions after the last committed snapshot: its ``current`` directory.
-
-        Each load writes the open versions it leaves and reconciles them with
-        the snapshot before committing, so this is one pruned scan instead of
-        joining every opening to every closure.
-        """
-        ids = self.committed_ids() if ids is None else ids
-        if not ids:
-            return self.empty("current").select("entity_id", *spec.PAYLOAD)
-        return self.read_snapshot("current", max(ids)).select("entity_id", *spec.PAYLOAD)
+        found = self.spark.read.schema(schema).option("basePath", f"{self.root}/{layer}").parquet(self.path(layer, self.run, snapshot_id))
+        return found.select(*schema.fieldNames())
+
+    def scratch_folder(self) -> str:
+        """A new folder for this run alone, until :meth:`clean_up`."""
+        self._scratch.append(f"{self.root}/_runs/{uuid.uuid4().hex}")
+        return self._scratch[-1]
+
+    def kept(self, df: DataFrame) -> DataFrame:
+        """A result written to a scratch folder and read back, for use by several jobs of this run."""
+        folder = self.scratch_folder()
+        df.write.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
+    def clean_up(self) -> None:
+        """Delete the scratch folders that this run made."""
+        while self._scratch:
+            path, fs = self._path(self._scratch.pop())
+            fs.delete(path, True)
 
-    def empty(self, layer: str) -> DataFrame:
-        return self.spark.createDataFrame([], LAYER_SCHEMAS[layer])

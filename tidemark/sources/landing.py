@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import spec
@@ -39,6 +39,8 @@ class Landing:
     """Base class: a listing of files and the rows of each file."""
 
     spark: SparkSession
+    #: Whether no two rows of a file can have the same position.
+    unique_positions = False
 
     def listing(self) -> DataFrame:
         """``file_name``, ``landed_at``, ``checksum`` for every landed file."""
@@ -84,56 +86,22 @@ class TableLanding(Landing):
         return self._rows.select("file_name", "row_pos", *spec.RAW_COLUMNS)
 
 
-class SplitLanding(Landing):
-    """The rows of chosen files of a table landing, split once into one folder per file.
-
-    A listing-and-rows table may hold every landed file in one table; reading
-    one file's rows would then scan the whole table once per snapshot. This
-    scans it once, keeps the rows of the named files (a broadcast of the file
-    list, bounded by the number of files) and writes them partitioned by file,
-    so each later read prunes to its own folder.
-    """
-
-    def __init__(self, base: TableLanding, files: list[str], root: str):
-        self.spark = base.spark
-        self._base = base
-        self.root = root.rstrip("/")
-        names = self.spark.createDataFrame([(f,) for f in files], "file_name string")
-        rows = base.all_rows().join(F.broadcast(names), "file_name", "left_semi")
-        rows.write.mode("overwrite").partitionBy("file_name").parquet(self.root)
-        self._files = set(files)
-
-    def listing(self) -> DataFrame:
-        return self._base.listing()
-
-    def file_rows(self, file_name: str) -> DataFrame:
-        if file_name not in self._files:
-            return self._base.file_rows(file_name)
-        schema = "row_pos long, " + ", ".join(f"{n} {t.simpleString()}" for n, t in spec.RAW_FIELDS) + ", file_name string"
-        df = self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
-        return df.where(F.col("file_name") == F.lit(file_name)).select("row_pos", *spec.RAW_COLUMNS)
-
-    def all_rows(self) -> DataFrame:
-        return self._base.all_rows()
-
-
 class FolderLanding(Landing):
     """A directory of snapshot files, listed and hashed by Spark."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    unique_positions = True
+
+    def __init__(self, spark: SparkSession, path: str, prefix: str = DEFAULT_PREFIX):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def _binary(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(self.path)
+        self.prefix = prefix
 
     def listing(self) -> DataFrame:
-        times = self._binary().select(
-            F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-            F.col("modificationTime").alias("landed_at"),
-        )
-        digests = file_fingerprints(self.spark, self.path).select("file_name", F.col("sha256").alias("checksum"))
-        return times.join(digests, "file_name", "inner")
+        """Every file, with a checksum if its name is a snapshot's; other files aren't read."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(self.path)
+        times = files.select(_file_name("path"), F.col("modificationTime").alias("landed_at"))
+        digests = file_fingerprints(self.spark, self.path, snapshot_name_pattern(self.prefix))
+        return times.join(digests.select("file_name", F.col("sha256").alias("checksum")), "file_name", "left")
 
     def file_rows(self, file_name: str) -> DataFrame:
         df = self.spark.read.parquet(f"{self.path}/{file_name}")
@@ -161,14 +129,17 @@ HASH_BLOCK = 1 << 20
 def _sha256_streamed(batches):
     """SHA-256 of each listed file, read in 1 MiB blocks (never whole) on the executor."""
     import hashlib
+    from urllib.parse import quote
 
     import pandas as pd
     from pyarrow import fs as pafs
 
     for pdf in batches:
         digests = []
-        for uri in pdf["path"]:
-            filesystem, inner = pafs.FileSystem.from_uri(uri)
+        for path in pdf["path"]:
+            # Spark lists plain paths and knows S3 as s3a.
+            scheme, colon, rest = path.partition(":")
+            filesystem, inner = pafs.FileSystem.from_uri(scheme.replace("s3a", "s3") + colon + quote(rest))
             h = hashlib.sha256()
             with filesystem.open_input_stream(inner) as stream:
                 while True:
@@ -180,35 +151,39 @@ def _sha256_streamed(batches):
         yield pd.DataFrame({"path": pdf["path"], "sha256": digests})
 
 
-def file_fingerprints(spark: SparkSession, path: str) -> DataFrame:
-    """SHA-256 of every file's bytes in a folder, computed on the executors.
+def _file_name(path: str) -> Column:
+    return F.element_at(F.split(F.col(path), "/"), -1).alias("file_name")
+
+
+def file_fingerprints(spark: SparkSession, path: str, pattern: str = "") -> DataFrame:
+    """SHA-256 of the bytes of every file in a folder whose name fits ``pattern``, computed on the executors.
 
     Spark lists the files; each is then streamed in blocks by a small per-file
     helper, spread over tasks, so a file of any size needs one block of memory.
     """
-    listing = spark.read.format("binaryFile").load(path).select("path", F.col("length").alias("n_bytes"))
+    listing = spark.read.format("binaryFile").load(path).select("path", F.col("length").alias("n_bytes"), _file_name("path"))
+    listing = listing.where(F.col("file_name").rlike(pattern))
     spread = listing.select("path").repartition(max(1, spark.sparkContext.defaultParallelism))
     hashed = spread.mapInPandas(_sha256_streamed, "path string, sha256 string")
-    return listing.join(hashed, "path", "inner").select(
-        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"), "n_bytes", "sha256"
-    )
+    return listing.join(hashed, "path", "inner").select("file_name", "n_bytes", "sha256")
 
 
 def snapshot_manifest(listing: DataFrame, prefix: str = DEFAULT_PREFIX, warn: bool = True) -> DataFrame:
     """Snapshot files with their ids, in load order; other names are skipped.
 
-    ``snapshot_id`` is the integer after the prefix (none means 0), and
-    ``load_order`` numbers files by id, then by name in code-point order. The
+    ``snapshot_id`` is the integer after the prefix (none means 0; a number too
+    large for an id is no snapshot name), and ``load_order`` numbers files by id, then by name in code-point order. The
     window is over the listing of file names, which is metadata and small.
     """
     pattern = snapshot_name_pattern(prefix)
-    matches = F.col("file_name").rlike(pattern)
+    digits = F.regexp_extract(F.col("file_name"), pattern, 1)
+    snapshot_id = F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("int"))
+    matches = F.col("file_name").rlike(pattern) & snapshot_id.isNotNull()
     if warn:
-        for row in listing.where(~matches | F.col("file_name").isNull()).select("file_name").collect():
+        for row in listing.where(~F.coalesce(matches, F.lit(False))).select("file_name").collect():
             log.warning("skipping landed file whose name is not a snapshot name: %s", row.file_name)
-    digits = F.regexp_extract(F.col("file_name"), pattern, 1)
     snaps = listing.where(matches).select(
-        F.when(digits == "", F.lit(0)).otherwise(digits.cast("int")).alias("snapshot_id"),
+        snapshot_id.alias("snapshot_id"),
         "file_name",
         "checksum",
     )

@@ -58,15 +58,9 @@ def handle_notices(
         if sid is None:
             log.warning("skipping landed file whose name is not a snapshot name: %s", name)
             continue
-        known = {r.snapshot_id: r.file_hash for r in wh.ledger().select("snapshot_id", "file_hash").collect()}
-        if sid in known:
-            if known[sid] == notice["checksum"]:
-                log.info("skipping %s: snapshot %s already loaded with the same bytes", name, sid)
-                continue
-            raise ingest.IngestError(f"{name}: snapshot {sid} was already delivered with other bytes; not overwritten")
-        if known and sid < max(known):
-            raise ingest.IngestError(f"{name}: snapshot {sid} arrived after snapshot {max(known)}; history must be built in id order")
-        ingest.apply_snapshot(spark, wh, landing, ingest.SnapshotFile(sid, name, notice["checksum"]))
+        for outcome in ingest.try_files(wh, landing, [ingest.SnapshotFile(sid, name, notice["checksum"])]):
+            if outcome.error:
+                raise outcome.error
 
 
 def start_snapshot_stream(
