@@ -17,20 +17,12 @@ def test_diff_plan_has_no_single_partition_exchange_or_python(spark):
     cur = spark.range(900).selectExpr(
         "id + 1 as entity_id", "1 as version", "cast(id % 89 as string) as content_hash", "cast(id % 13 as string) as key_hash"
     )
-    paired = diff.pairing(inc, cur).persist()
-    pairing = _plan(diff.pairing(inc, cur))
-    plan = _plan(diff.classify_pairs(paired))
-    for p in [pairing, plan]:
-        assert "SinglePartition" not in p
-        for python_node in ["PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"]:
-            assert python_node not in p
-    # Copy numbering and partners share one exchange on the content digest...
-    assert pairing.count("hashpartitioning(content_hash") == 1
-    # ...which the classification reads from the kept pairing: every such exchange
-    # in its plan is the cached relation's own, shown once per scan of it.
-    assert plan.count("InMemoryTableScan") >= 1
-    assert plan.count("Exchange hashpartitioning(content_hash") == plan.count("InMemoryRelation")
-    paired.unpersist()
+    plan = _plan(diff.classify(inc, cur))
+    assert "SinglePartition" not in plan
+    for python_node in ["PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"]:
+        assert python_node not in plan
+    # Copies and leftovers are spread by block; only counts of blocks gather by content or key.
+    assert "hashpartitioning(content_hash" in plan and "_block" in plan and "hashpartitioning(key_hash" in plan
 
 
 def test_history_does_not_depend_on_partition_count(spark, scratch):

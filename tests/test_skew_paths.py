@@ -1,66 +1,61 @@
-"""The skew-safe paths give the same answers as the plain ones."""
+"""Numbering and matching in blocks give the same answers whatever the size of a block."""
 
 from __future__ import annotations
 
 import random
+from collections import defaultdict
+
+import pytest
 
-from landing_builder import row, snapshots
 from tidemark.operators import diff
-from tidemark.operators.ranking import hot_values, rank_by_sort
-from tidemark.plans import ingest
-from tidemark.plans.warehouse import Warehouse
+from tidemark.operators.ranking import number_rows
 
 
-def test_rank_by_sort_matches_python(spark):
+@pytest.mark.parametrize("block_bits", [2, 8, 20])
+def test_number_rows_matches_python(spark, block_bits):
     rnd = random.Random(5)
-    rows = [(rnd.choice(["a", "b", None]), o) for o in rnd.sample(range(100_000), 3_000)]
+    rows = [(rnd.choice("ab"), o) for o in rnd.sample(range(-50_000, 100_000), 1_000)]
     df = spark.createDataFrame(rows, "g string, o long")
-    got = {(r.g, r.o): r.rank for r in rank_by_sort(df, ["g"], "o", 7).collect()}
-    for g in ["a", "b", None]:
-        ordered = sorted(o for gg, o in rows if gg == g)
-        assert [got[(g, o)] for o in ordered] == list(range(1, len(ordered) + 1))
-    glob = rank_by_sort(df, [], "o", 5, start=10).orderBy("o").collect()
-    assert [r.rank for r in glob] == list(range(11, 11 + len(rows)))
-
-
-def test_hot_content_path_gives_the_same_change_set(spark):
+    for group in (["g"], []):
+        got = {r.o: r.n for r in number_rows(df, group, "o", "n", block_bits).collect()}
+        for g in "ab" if group else [None]:
+            ordered = sorted(o for gg, o in rows if g in (gg, None))
+            assert [got[o] for o in ordered] == list(range(1, len(ordered) + 1))
+
+
+def plain_changes(incoming: list[tuple], current: list[tuple]) -> list[tuple]:
+    """The change set from lists of (position, content, key) and (entity, version, content, key)."""
+    changes, left = [], defaultdict(lambda: ([], []))
+    for content in {r[1] for r in incoming} | {r[2] for r in current}:
+        new = sorted(r for r in incoming if r[1] == content)
+        old = sorted(r for r in current if r[2] == content)
+        changes += [(o[0], o[1], n[0], "UNCHANGED") for n, o in zip(new, old)]
+        for side, rows in enumerate((new[len(old):], old[len(new):])):
+            for r in rows:
+                left[r[-1]][side].append(r)
+    for new, old in left.values():
+        if len(new) == len(old) == 1:
+            changes.append((old[0][0], old[0][1], new[0][0], "CORRECTED"))
+            continue
+        changes += [(None, None, n[0], "NEW_AMBIGUOUS" if old else "NEW") for n in new]
+        changes += [(o[0], o[1], None, "DELETED_AMBIGUOUS" if new else "DELETED") for o in old]
+    return sorted(changes, key=repr)
+
+
+@pytest.mark.parametrize("block_bits", [3, 20])
+def test_change_set_with_many_copies(spark, block_bits):
     rnd = random.Random(11)
-
-    def side(n, id_col):
-        return [(i, rnd.choice(["h1", "h1", "h1", "h2", "c3", "c4"]), rnd.choice(["k1", "k2"])) for i in range(n)]
-
-    inc = spark.createDataFrame(side(400, "row_pos"), "row_pos long, content_hash string, key_hash string")
-    cur = spark.createDataFrame(
-        [(i + 1, 1, c, k) for i, c, k in side(380, "entity_id")], "entity_id long, version int, content_hash string, key_hash string"
+    # One content value holds a third of all rows, and one key half of the rest. Each content has one key.
+    contents = ["hot"] * 60 + [f"c{i}" for i in range(120)]
+    key = lambda c: "k" if c == "hot" or int(c[1:]) % 2 else f"k{int(c[1:]) // 4}"
+    incoming = [(i * 3, c, key(c)) for i, c in enumerate(rnd.choices(contents, k=300))]
+    current = [(i + 1, i % 4 + 1, c, key(c)) for i, c in enumerate(rnd.choices(contents, k=280))]
+    got = diff.classify(
+        spark.createDataFrame(incoming, "row_pos long, content_hash string, key_hash string"),
+        spark.createDataFrame(current, "entity_id long, version int, content_hash string, key_hash string"),
+        block_bits,
     )
-    plain = sorted((tuple(r) for r in diff.classify(inc, cur).collect()), key=repr)
-    hot = diff.hot_contents(inc, cur, 780, threshold=50)
-    assert "h1" in hot
-    routed = sorted((tuple(r) for r in diff.classify(inc, cur, hot=hot, n_partitions=5).collect()), key=repr)
-    assert routed == plain
-    paired = diff.pairing(inc, cur)
-    keys = diff.hot_leftover_keys(paired, 780, threshold=20)
-    assert keys
-    split = sorted((tuple(r) for r in diff.classify_pairs(paired, keys).collect()), key=repr)
-    assert split == plain
-
-
-def test_hot_values_are_bounded_and_empty_below_threshold(spark):
-    df = spark.createDataFrame([("x",)] * 500 + [("y",)] * 5, "v string")
-    assert hot_values(df, "v", 505, 1_000) == []
-    assert hot_values(df, "v", 505, 100) == ["x"]
-
-
-def test_ingest_with_hot_copies_matches_plain_ingest(spark, scratch):
-    snaps = [[row()] * 30 + [row(amount=2.0)] * 3, [row()] * 25 + [row(amount=3.0)] * 2]
-    land = snapshots(spark, *snaps)
-    a, b = Warehouse(spark, scratch + "/a"), Warehouse(spark, scratch + "/b")
-    ingest.incremental_ingest(spark, land, a)
-    ingest.incremental_ingest(spark, land, b, hot_threshold=10)
-    cols = ["entity_id", "version", "valid_from", "valid_to", "source_pos", "open_reason", "close_reason"]
-    ha = sorted((tuple(r) for r in ingest.history_of(a).select(*cols).collect()), key=repr)
-    hb = sorted((tuple(r) for r in ingest.history_of(b).select(*cols).collect()), key=repr)
-    assert ha == hb
+    assert sorted(map(tuple, got.collect()), key=repr) == plain_changes(incoming, current)
 
 
 def test_counting_changes_equals_counting_the_change_set(spark):

@@ -25,10 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import spec
+from tidemark.operators.ranking import BLOCK_BITS, number_rows
 
 _IN, _CUR = 0, 1
-#: Positions whose numbers agree but for this many last bits form a block.
-BLOCK_BITS = 20
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -66,17 +65,6 @@ def _both_sides() -> list[Column]:
 _CHANGE = ["entity_id", "prior_version", "row_pos", "outcome"]
 
 
-def _numbered_copies(both: DataFrame, contents: DataFrame, block_bits: int, keep: Keep) -> DataFrame:
-    """Rows whose content stands more than once on a side, with their number among its copies there."""
-    many = contents.where("n_in > 1 or n_cur > 1").select("content_hash", "n_in", "n_cur")
-    rows = keep(both.join(many, "content_hash").withColumn("block", F.shiftright("ord", block_bits)))
-    block = ["content_hash", "side", "block"]
-    earlier = Window.partitionBy("content_hash", "side").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before = rows.groupBy(*block).agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    place = F.row_number().over(Window.partitionBy(*block).orderBy("ord"))
-    return rows.withColumn("place", place).join(before.drop("n"), block).withColumn("copy", F.col("before") + F.col("place"))
-
-
 def classify(
     incoming: DataFrame, current: DataFrame, block_bits: int = BLOCK_BITS, keep: Keep = lambda df: df
 ) -> DataFrame:
@@ -91,7 +79,8 @@ def classify(
     """
     both = _sides(incoming, current)
     contents = keep(both.groupBy("content_hash").agg(*_both_sides(), F.max("key_hash").alias("key_hash")))
-    copies = _numbered_copies(both, contents, block_bits, keep)
+    many = contents.where("n_in > 1 or n_cur > 1").select("content_hash", "n_in", "n_cur")
+    copies = number_rows(keep(both.join(many, "content_hash")), ["content_hash", "side"], "ord", "copy", block_bits)
     paired = F.col("copy") <= F.least("n_in", "n_cur")
     unchanged = contents.where("n_in = 1 and n_cur = 1").unionByName(
         copies.where(paired).groupBy("content_hash", "copy").agg(*_both_sides()), allowMissingColumns=True

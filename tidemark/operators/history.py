@@ -11,26 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import spec
-from tidemark.operators.ranking import rank_by_sort
+from tidemark.operators.ranking import number_rows
 
 
-def global_rank(df: DataFrame, order_col: str, n_partitions: int, start: int = 0, folder: str | None = None) -> DataFrame:
-    """Add ``rank``: start + 1, start + 2, ... in ``order_col`` order, with no gaps.
-
-    A global ``row_number`` would pull every row into one task; this numbers
-    rows by a distributed sort (see :mod:`tidemark.operators.ranking`).
-    ``order_col`` must be unique.
-    """
-    return rank_by_sort(df, [], order_col, n_partitions, out_col="rank", start=start, folder=folder)
-
-
-def versions_to_open(changes: DataFrame, max_entity_id: int, n_partitions: int, folder: str | None = None) -> DataFrame:
+def versions_to_open(changes: DataFrame, max_entity_id: int) -> DataFrame:
     """Entity, version, position and reason of every version a snapshot opens.
 
     A correction keeps its entity and takes the prior version + 1. New and
     ambiguously new rows get ids above the highest ever used, in position order,
-    at version 1; plain and ambiguous inserts share one sequence, numbered by a
-    distributed sort that keeps its rows in ``folder``.
+    at version 1; plain and ambiguous inserts share one sequence.
     """
     corrections = changes.where(F.col("outcome") == spec.CORRECTED).select(
         F.col("entity_id"),
@@ -41,9 +30,8 @@ def versions_to_open(changes: DataFrame, max_entity_id: int, n_partitions: int,
     inserts = changes.where(F.col("outcome").isin(spec.NEW, spec.NEW_AMBIGUOUS)).select(
         "row_pos", F.col("outcome").alias("open_reason")
     )
-    ranked = global_rank(inserts, "row_pos", n_partitions, start=max_entity_id, folder=folder)
-    numbered = ranked.select(
-        F.col("rank").alias("entity_id"),
+    numbered = number_rows(inserts, [], "row_pos", "number").select(
+        (F.col("number") + F.lit(max_entity_id)).alias("entity_id"),
         F.lit(1).alias("version"),
         "row_pos",
         "open_reason",

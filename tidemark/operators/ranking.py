@@ -1,13 +1,9 @@
-"""Distributed numbering that never gathers a group into one task.
+"""Numbering rows in order without gathering a group into one task.
 
-``row_number()`` over a window needs every row of a partition group in one
-task, and over an unpartitioned window, every row of the data. These helpers
-number rows by a sort order instead: rows are range-partitioned (a hot group
-is split across many partitions), sorted and materialised once with a
-reliable checkpoint, then each partition's count per group is prefix-summed
-into offsets. The offsets table has at most one row per partition and group
-touching it, so it is small whenever the number of groups is, and it is only
-broadcast then.
+``row_number()`` needs every row of a group in one task, and over an unpartitioned
+window, every row of the data. Here rows are numbered within blocks of neighbouring
+positions, which hold a bounded number of rows, and each block adds the rows of the blocks before
+it. Only the counts of blocks are gathered, one for up to a million rows.
 """
 
 from __future__ import annotations
@@ -15,60 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# monotonically_increasing_id keeps the partition index above bit 33 and the
-# record number within the partition below it.
-_ROW_BITS = 33
-_ROW_MASK = (1 << _ROW_BITS) - 1
+#: Positions whose numbers agree but for this many last bits form a block.
+BLOCK_BITS = 20
 
 
-def rank_by_sort(
-    df: DataFrame,
-    group_cols: list[str],
-    order_col: str,
-    n_partitions: int,
-    out_col: str = "rank",
-    start: int = 0,
-    folder: str | None = None,
-) -> DataFrame:
-    """Number rows 1, 2, ... within each group (or globally) in ``order_col`` order.
+def number_rows(rows: DataFrame, group: list[str], order: str, out: str, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Number the rows of each group (of all rows, without group columns) 1, 2, ... by ``order``.
 
-    ``order_col`` must be unique within a group. With no group columns this is
-    a gap-free global numbering starting after ``start``. The caller must
-    ensure the number of groups is small (for example, only hot groups), since
-    the offsets table is broadcast. The sorted rows are written to ``folder``, or
-    checkpointed where none is given.
+    ``order`` is a whole number, unique within a group; it may have gaps. Group columns must not be null.
     """
-    keys = [*group_cols, order_col]
-    placed = (
-        df.repartitionByRange(max(1, n_partitions), *[F.col(c) for c in keys])
-        .sortWithinPartitions(*keys)
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    if folder is None:
-        placed = placed.checkpoint()
-    else:
-        placed.write.parquet(folder)
-        placed = df.sparkSession.read.schema(placed.schema).parquet(folder)
-    pid = F.shiftright(F.col("_mid"), _ROW_BITS).alias("_pid")
-    local = F.col("_mid").bitwiseAND(F.lit(_ROW_MASK))
-    stats = placed.groupBy(pid, *group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(local).alias("_first")
-    )
-    before = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = stats.select(
-        F.col("_pid").alias("_opid"),
-        *[F.col(c).alias(f"_o_{c}") for c in group_cols],
-        "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
-    )
-    rows = placed.withColumn("_pid", F.shiftright(F.col("_mid"), _ROW_BITS))
-    # Null-safe on the group columns: a NULL group is a group like any other.
-    cond = F.col("_pid") == F.col("_opid")
-    for c in group_cols:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-    joined = rows.join(F.broadcast(offsets), cond, "inner").drop("_opid", *[f"_o_{c}" for c in group_cols])
-    return joined.withColumn(
-        out_col, (F.lit(start) + F.col("_before") + (local - F.col("_first")) + 1).cast("long")
-    ).drop("_mid", "_pid", "_first", "_before")
+    rows = rows.withColumn("_block", F.shiftright(order, block_bits))
+    block = [*group, "_block"]
+    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(*block).agg(F.count("*").alias("_n"))
+    before = counts.select(*block, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*block).orderBy(order))
+    return rows.withColumn("_place", place).join(before, block).withColumn(out, F.col("_before") + F.col("_place")).drop("_block", "_before", "_place")

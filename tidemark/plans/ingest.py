@@ -25,7 +25,7 @@ from tidemark.sources import landing as L
 log = logging.getLogger("tidemark.ingest")
 
 # Points after which a load can be stopped on purpose (for restart drills).
-STOP_POINTS = ["raw", "staged", "changes", "opened", "closed", "current", "checks"]
+STOP_POINTS = ["staged", "changes", "opened", "closed", "current", "checks"]
 
 # Open versions are written in full once the versions closed since the last time reach this share of them,
 # or after this many snapshots, so that reading them stays cheap.
@@ -81,41 +81,34 @@ def _stop(stop_after: str | None, step: str, snapshot_id: int) -> None:
         raise StopRequested(f"stopped after {step} of snapshot {snapshot_id}")
 
 
-def write_raw(load: Load, landing: L.Landing, files: list[SnapshotFile]) -> dict[int, int]:
-    """Write the raw rows of several files of a table landing in one pass; returns the row count of each snapshot."""
-    names = load.spark.createDataFrame([(f.file_name, f.snapshot_id) for f in files], "file_name string, snapshot_id int")
-    # One row for each file.
-    rows = landing.all_rows().join(F.broadcast(names), "file_name").select("snapshot_id", "row_pos", *spec.RAW_COLUMNS)
-    rows.write.partitionBy("snapshot_id").parquet(f"{load.root}/raw/load={load.run}")
-    found = load.spark.read.schema(spec.RAW_SCHEMA).parquet(f"{load.root}/raw/load={load.run}").groupBy("snapshot_id").count()
-    counts = {f.snapshot_id: 0 for f in files} | {r.snapshot_id: r["count"] for r in found.collect()}
-    for snapshot_id, n in counts.items():
-        if not n:
-            load.write(load.empty("raw"), "raw", snapshot_id)
-    return counts
+def stage(load: Load, landing: L.Landing, files: list[SnapshotFile]) -> dict[int, Snapshot]:
+    """Write the raw and staged rows of some files, one pass each, and check them; :func:`version` adds their history.
 
-
-def stage(load: Load, landing: L.Landing, file: SnapshotFile, raw_counts: dict[int, int], stop_after: str | None = None) -> Snapshot:
-    """Write a file's raw and staged rows, and check them; the layers of its history come with :func:`version`."""
-    sid = file.snapshot_id
-    if sid in raw_counts:
-        n_raw = raw_counts[sid]
-    else:
-        n_raw = load.write(landing.file_rows(file.file_name), "raw", sid, {"n": F.count("*")})["n"]
-    _stop(stop_after, "raw", sid)
-    sums = dict(zip(("sum_a", "sum_b"), checks.multiset_checksums(spec.PAYLOAD), strict=True))
-    counted = {"n": F.count("*")} | {f: F.count_if(F.col(f)) for f in spec.QUALITY_COUNTS}
-    staged = load.write(stage_snapshot(load.written("raw", sid)), "staged", sid, counted | sums)
-    if n_raw != staged["n"]:
-        raise checks.ReconciliationError(f"{file.file_name}: raw has {n_raw} rows but staged has {staged['n']}")
+    Staging a row needs no other row, so a backlog of files is staged together.
+    """
+    ids = [f.snapshot_id for f in files]
+    raw = load.write_all(landing.rows_of({f.file_name: f.snapshot_id for f in files}), "raw", ids)
+    staged = load.write_all(stage_snapshot(raw), "staged", ids)
+    sums = [c.alias(name) for name, c in zip(("sum_a", "sum_b"), checks.multiset_checksums(spec.PAYLOAD), strict=True)]
+    counted = staged.groupBy("snapshot_id").agg(F.count("*").alias("n"), *sums, *[F.count_if(F.col(f)).alias(f) for f in spec.QUALITY_COUNTS])
+    counts = {r.snapshot_id: r.asDict() for r in counted.collect()}
+    n_raw = {r.snapshot_id: r["count"] for r in raw.groupBy("snapshot_id").count().collect()}
+    repeated = {}
     if not landing.unique_positions:
-        repeated = load.written("staged", sid).groupBy("row_pos").count().where("count > 1 or row_pos is null").first()
-        if repeated is not None:
-            raise checks.ReconciliationError(f"{file.file_name}: row position {repeated.row_pos} is missing or given {repeated['count']} times")
-    _stop(stop_after, "staged", sid)
-    now = datetime.now(ZoneInfo(load.spark.conf.get("spark.sql.session.timeZone"))).replace(tzinfo=None)
-    quality = {c: staged[c] for c in spec.QUALITY_COUNTS}
-    return Snapshot(file.file_name, file.checksum, now.isoformat(), load.run, load.run, staged["n"], 0, {}, quality, [staged["sum_a"], staged["sum_b"]], -1, 0)
+        off = staged.groupBy("snapshot_id", "row_pos").count().where("count > 1 or row_pos is null")
+        repeated = {r.snapshot_id: r.row_pos for r in off.groupBy("snapshot_id").agg(F.min("row_pos").alias("row_pos")).collect()}
+    now = datetime.now(ZoneInfo(load.spark.conf.get("spark.sql.session.timeZone"))).replace(tzinfo=None).isoformat()
+    found = {}
+    for file in files:
+        sid = file.snapshot_id
+        c = counts.get(sid, {"n": 0, "sum_a": "0", "sum_b": "0"} | dict.fromkeys(spec.QUALITY_COUNTS, 0))
+        if n_raw.get(sid, 0) != c["n"]:
+            raise checks.ReconciliationError(f"{file.file_name}: raw has {n_raw.get(sid, 0)} rows but staged has {c['n']}")
+        if sid in repeated:
+            raise checks.ReconciliationError(f"{file.file_name}: row position {repeated[sid]} is missing or given more than once")
+        quality = {q: c[q] for q in spec.QUALITY_COUNTS}
+        found[sid] = Snapshot(file.file_name, file.checksum, now, load.run, load.run, c["n"], 0, {}, quality, [c["sum_a"], c["sum_b"]], -1, 0)
+    return found
 
 
 def version(load: Load, sid: int, staged: Snapshot, stop_after: str | None = None) -> None:
@@ -140,7 +133,7 @@ def version(load: Load, sid: int, staged: Snapshot, stop_after: str | None = Non
     changes = load.written("changes", sid)
     _stop(stop_after, "changes", sid)
 
-    load.write(history.open_versions(history.versions_to_open(changes, max_id, load.partitions, load.scratch_folder()), rows, sid), "opened", sid)
+    load.write(history.open_versions(history.versions_to_open(changes, max_id), rows, sid), "opened", sid)
     _stop(stop_after, "opened", sid)
     load.write(history.closures(changes, sid), "closed", sid)
     _stop(stop_after, "closed", sid)
@@ -209,12 +202,12 @@ def try_files(wh: Warehouse, landing: L.Landing, files: list[SnapshotFile], stop
     invalid = load.invalid_files()
     pending = _loadable(files, load.snapshots, invalid)
     try:
-        raw_counts = write_raw(load, landing, pending) if pending and isinstance(landing, L.TableLanding) else {}
+        staged = _staged_together(load, landing, pending)
         for file in files:
             if outcomes and outcomes[-1].outcome not in (SKIPPED, LOADED):
                 outcomes.append(Outcome(file, NOT_TRIED))
                 continue
-            outcomes.append(_try_file(load, landing, file, raw_counts, invalid, stop_at[1] if stop_at and stop_at[0] == file.snapshot_id else None))
+            outcomes.append(_try_file(load, landing, file, staged, invalid, stop_at[1] if stop_at and stop_at[0] == file.snapshot_id else None))
     finally:
         load.clean_up()
     if any(o.outcome != SKIPPED for o in outcomes):
@@ -228,14 +221,29 @@ def try_files(wh: Warehouse, landing: L.Landing, files: list[SnapshotFile], stop
 BAD_DATA = (checks.ReconciliationError, L.MissingColumnsError)
 
 
-def _try_file(load, landing, file, raw_counts, invalid, stop_after) -> Outcome:
+def _staged_together(load: Load, landing: L.Landing, files: list[SnapshotFile]) -> dict[int, Snapshot]:
+    """A backlog of files staged in one pass; nothing if one of them is at fault, as each then has to answer for itself."""
+    if len(files) < 2:
+        return {}
+    together = Load(load)
+    try:
+        return stage(together, landing, files)
+    except Exception as error:
+        log.warning("staging %s files one by one: %s", len(files), error)
+        return {}
+
+
+def _try_file(load, landing, file, staged, invalid, stop_after) -> Outcome:
+    sid = file.snapshot_id
     while True:
         load.refresh()
         if why_not := guard(file, load.snapshots, invalid):
             return why_not
         try:
-            staged = stage(load, landing, file, raw_counts, stop_after)
-            version(load, file.snapshot_id, staged, stop_after)
+            if sid not in staged or staged[sid].file_hash != file.checksum:
+                staged |= stage(load, landing, [file])
+            _stop(stop_after, "staged", sid)
+            version(load, sid, staged[sid], stop_after)
         except StopRequested:
             raise
         except Exception as error:
@@ -243,8 +251,8 @@ def _try_file(load, landing, file, raw_counts, invalid, stop_after) -> Outcome:
             log.error("%s is not loaded: %s", file.file_name, error)
             return Outcome(file, INVALID, error=error)
         if load.commit():
-            return Outcome(file, LOADED, staged.n_rows)
-        log.info("another run committed while snapshot %s was prepared; looking again", file.snapshot_id)
+            return Outcome(file, LOADED, staged[sid].n_rows)
+        log.info("another run committed while snapshot %s was prepared; looking again", sid)
 
 
 def incremental_ingest(
@@ -278,9 +286,9 @@ def accept_rewrites(wh: Warehouse, landing: L.Landing, prefix: str = L.DEFAULT_P
     rewritten = {i: first[i] for i, s in load.snapshots.items() if i in first and first[i].checksum != s.file_hash}
     if rewritten:
         try:
-            raw_counts = write_raw(load, landing, list(rewritten.values())) if isinstance(landing, L.TableLanding) else {}
+            staged = stage(load, landing, list(rewritten.values()))
             for sid, loaded in sorted(load.restart_from(min(rewritten)).items()):
-                version(load, sid, stage(load, landing, rewritten[sid], raw_counts) if sid in rewritten else loaded)
+                version(load, sid, staged.get(sid, loaded))
         finally:
             load.clean_up()
         if not load.commit():
@@ -302,13 +310,11 @@ def rebuild_from_raw(spark: SparkSession, source: Warehouse, target: Warehouse)
     """
     raw = source.read("raw").withColumn("file_name", F.col("snapshot_id").cast("string"))
     load = Load(target)
-    loaded = {i: s for i, s in sorted(source.snapshots.items()) if i not in load.snapshots}
+    missing = {i: s for i, s in sorted(source.snapshots.items()) if i not in load.snapshots}
     try:
-        names = [SnapshotFile(i, str(i), s.file_hash) for i, s in loaded.items()]
-        rows = L.TableLanding(spark, raw, raw)
-        raw_counts = write_raw(load, rows, names) if names else {}
-        for sid, s in loaded.items():
-            version(load, sid, stage(load, rows, SnapshotFile(sid, s.file_name, s.file_hash), raw_counts))
+        staged = stage(load, L.TableLanding(spark, raw, raw), [SnapshotFile(i, str(i), s.file_hash) for i, s in missing.items()]) if missing else {}
+        for sid, s in missing.items():
+            version(load, sid, replace(staged[sid], file_name=s.file_name))
             if not load.commit():
                 raise IngestError("another run is writing to the warehouse that is being rebuilt")
     finally:

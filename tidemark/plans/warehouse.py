@@ -175,12 +175,12 @@ class Warehouse:
 
     def record(self, outcomes: list[tuple]) -> None:
         """Add what became of each file of a run to the journal."""
-        self.spark.createDataFrame(outcomes, JOURNAL).withColumn("recorded_at", F.localtimestamp()).coalesce(1).write.mode("append").parquet(self._journal)
+        self.spark.createDataFrame(outcomes, JOURNAL).withColumn("recorded_at", F.localtimestamp()).coalesce(1).write.parquet(f"{self._journal}/run={uuid.uuid4().hex}")
 
     def journal(self) -> DataFrame:
         """What became of each file in each run that had something to load."""
         folder, fs = self._path(self._journal)
-        schema = JOURNAL + ", recorded_at timestamp_ntz"
+        schema = JOURNAL + ", recorded_at timestamp_ntz, run string"
         return self.spark.read.schema(schema).parquet(self._journal) if fs.exists(folder) else self.spark.createDataFrame([], schema)
 
     def invalid_files(self) -> dict[str, str]:
@@ -291,10 +291,19 @@ class Load(Warehouse):
         out.write.mode("overwrite").parquet(self.path(layer, self.run, snapshot_id))
         return dict(observed.get) if metrics else {}
 
-    def written(self, layer: str, snapshot_id: int) -> DataFrame:
-        """What this run wrote for a snapshot, read back, which also cuts its lineage."""
+    def write_all(self, df: DataFrame, layer: str, ids: list[int]) -> DataFrame:
+        """Write the rows of several snapshots to a layer in one pass, and read them back."""
+        df.write.mode("append").partitionBy("snapshot_id").parquet(f"{self.root}/{layer}/load={self.run}")
+        for snapshot_id in ids:
+            # A snapshot without rows has a folder too.
+            folder, fs = self._path(self.path(layer, self.run, snapshot_id))
+            fs.mkdirs(folder)
+        return self.written(layer, *ids)
+
+    def written(self, layer: str, *ids: int) -> DataFrame:
+        """What this run wrote for some snapshots, read back, which also cuts its lineage."""
         schema = LAYER_SCHEMAS[layer]
-        found = self.spark.read.schema(schema).option("basePath", f"{self.root}/{layer}").parquet(self.path(layer, self.run, snapshot_id))
+        found = self.spark.read.schema(schema).option("basePath", f"{self.root}/{layer}").parquet(*[self.path(layer, self.run, i) for i in ids])
         return found.select(*schema.fieldNames())
 
     def scratch_folder(self) -> str:

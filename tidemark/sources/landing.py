@@ -14,6 +14,7 @@ position in it. Two sources provide them:
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,6 +55,11 @@ class Landing:
         """``file_name``, ``row_pos`` and the raw columns of every landed file."""
         raise NotImplementedError
 
+    def rows_of(self, snapshot_ids: dict[str, int]) -> DataFrame:
+        """``snapshot_id``, ``row_pos`` and the raw columns of the named files, each under its snapshot id."""
+        parts = [self.file_rows(name).select(F.lit(i).alias("snapshot_id"), "row_pos", *spec.RAW_COLUMNS) for name, i in snapshot_ids.items()]
+        return reduce(DataFrame.unionByName, parts)
+
 
 class TableLanding(Landing):
     """A landing folder given as a listing table and a table of file rows."""
@@ -85,6 +91,11 @@ class TableLanding(Landing):
         self._check()
         return self._rows.select("file_name", "row_pos", *spec.RAW_COLUMNS)
 
+    def rows_of(self, snapshot_ids: dict[str, int]) -> DataFrame:
+        # One pass over the table, with one row for each file on the other side.
+        names = self.spark.createDataFrame(list(snapshot_ids.items()), "file_name string, snapshot_id int")
+        return self.all_rows().join(F.broadcast(names), "file_name").select("snapshot_id", "row_pos", *spec.RAW_COLUMNS)
+
 
 class FolderLanding(Landing):
     """A directory of snapshot files, listed and hashed by Spark."""
