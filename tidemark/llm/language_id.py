@@ -25,8 +25,9 @@ BUCKETS = 1 << 13
 #: Bytes looked at together; longer texts are read in pieces.
 PIECE = 1 << 19
 UNDETERMINED = "und"
-#: A text whose nearest codeword leads by less is ambiguous.
+#: A text whose nearest codeword leads by less is ambiguous, if the classifiers know this share of its trigrams.
 LEAST_LEAD = 0.25
+LEAST_KNOWN = 0.5
 
 # ASCII letters in lower case and all other letters' bytes stay; the rest of ASCII becomes a space.
 LETTERS = bytes(ord(chr(i).lower()) if chr(i) in ascii_letters else i if i >= 128 else 32 for i in range(256))
@@ -101,7 +102,12 @@ class LanguageModel:
 
     def bits(self, texts: list[str]) -> np.ndarray:
         """Each classifier's output for each whole text."""
-        counted = np.hstack([self.weights, np.ones((BUCKETS + 1, 1), np.float32)])
+        return self.read(texts)[0]
+
+    def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each classifier's output for each whole text, and the share of its trigrams that the training texts had."""
+        known = (self.weights != 0).any(1, keepdims=True)
+        counted = np.hstack([self.weights, known, np.ones((BUCKETS + 1, 1), np.float32)])
         counted[BUCKETS] = 0
         sums = np.zeros((len(texts), counted.shape[1]))
         for numbers, parts in _pieces(texts):
@@ -111,7 +117,8 @@ class LanguageModel:
             ends = starts[1:]
             buckets[ends - 1] = buckets[ends - 2] = BUCKETS
             np.add.at(sums, numbers, np.add.reduceat(counted[buckets], starts, axis=0))
-        return sums[:, :-1] / np.maximum(sums[:, -1:], 1) + self.bias
+        means = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
+        return means[:, :-1] + self.bias, means[:, -1]
 
     def decode(self, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The number of the nearest codeword for each row, the probability given to it, and its lead.
@@ -157,7 +164,8 @@ def language_of(text: Column, model: LanguageModel | None, least_lead: float = L
 
     A text that is null or has no letter, and every text if there is no model, is ``und``
     with score 0. A text is ambiguous if the nearest codeword leads the next by less than
-    ``least_lead``, as in a text that is half in one language and half in another.
+    ``least_lead``, as in a text that is half in one language and half in another. A text of
+    mostly unknown trigrams, such as a rare word alone, says little for any language, and isn't ambiguous.
     """
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("ambiguous"))
     if model is None:
@@ -166,9 +174,10 @@ def language_of(text: Column, model: LanguageModel | None, least_lead: float = L
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = np.array(model.languages, object)
         for texts in batches:
-            best, score, lead = model.decode(model.bits([t or "" for t in texts]))
+            bits, familiar = model.read([t or "" for t in texts])
+            best, score, lead = model.decode(bits)
             known = texts.notna().to_numpy()
-            yield pd.DataFrame({"lang_pred": np.where(known, names[best], UNDETERMINED), "score": np.where(known, score, 0.0), "ambiguous": known & (lead < least_lead)})
+            yield pd.DataFrame({"lang_pred": np.where(known, names[best], UNDETERMINED), "score": np.where(known, score, 0.0), "ambiguous": known & (lead < least_lead) & (familiar >= LEAST_KNOWN)})
 
     return F.pandas_udf(identify, "lang_pred string, score double, ambiguous boolean")(F.when(text.rlike(r"\p{L}"), text))
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers
 
-from tidemark.llm.rows import map_rows
+from tidemark.llm.rows import map_rows, tidied
 
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2
@@ -221,7 +221,7 @@ def encode_documents(documents: DataFrame, model_path: str | None = None) -> Dat
         tokenizer.forget_words()
 
     columns = documents.select(F.col("doc_id").cast("long"), "text")
-    return columns.mapInArrow(encode, "doc_id long, token_ids array<int>, n_tokens int, round_trip boolean")
+    return columns.mapInArrow(lambda batches: tidied(encode(batches)), "doc_id long, token_ids array<int>, n_tokens int, round_trip boolean")
 
 
 def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -39,10 +41,21 @@ def packed(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]
         yield batch()
 
 
+def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; memory that they leave free goes back to the system, since Spark keeps idle Python processes."""
+    try:
+        yield from batches
+    finally:
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+
 def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Apply a function from the rows of a partition to new rows, both streamed and in order."""
     arrow = to_arrow_schema(StructType.fromDDL(schema))
-    return df.mapInArrow(lambda batches: packed(function(unpacked(batches)), arrow), schema)
+    return df.mapInArrow(lambda batches: tidied(packed(function(unpacked(batches)), arrow)), schema)
 
 
 def whole_runs(batches: Iterable[pa.RecordBatch], shift: int = 0) -> Iterator[list[np.ndarray]]:
