@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import map_rows
+from tidemark.llm.rows import free_memory, map_rows
 
 BUCKETS = 1 << 13
 #: Bytes looked at together; longer texts are read in pieces.
@@ -178,6 +178,7 @@ def language_of(text: Column, model: LanguageModel | None, least_lead: float = L
             best, score, lead = model.decode(bits)
             known = texts.notna().to_numpy()
             yield pd.DataFrame({"lang_pred": np.where(known, names[best], UNDETERMINED), "score": np.where(known, score, 0.0), "ambiguous": known & (lead < least_lead) & (familiar >= LEAST_KNOWN)})
+        free_memory()
 
     return F.pandas_udf(identify, "lang_pred string, score double, ambiguous boolean")(F.when(text.rlike(r"\p{L}"), text))
 

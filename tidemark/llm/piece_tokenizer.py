@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers
 
-from tidemark.llm.rows import map_rows, tidied
+from tidemark.llm.rows import free_memory, map_rows, tidied
 
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2
@@ -117,7 +117,7 @@ class PieceTokenizer:
     of frequent ones are kept, which gives the same ids at a fraction of the work.
     """
 
-    def __init__(self, data: bytes, kept_words: int = 100_000):
+    def __init__(self, data: bytes, kept_words: int = 30_000):
         self.model, self.kept_words = PieceModel.parse(data), kept_words
         self.backend = self.model.tokenizer()
         self.ids_of: dict[str, bytes] = {"": b""}
@@ -186,6 +186,8 @@ def load_tokenizer(data: bytes) -> PieceTokenizer:
     for text, ids in zip(PROBES, tokenizer.encode(list(PROBES)), strict=True):
         if ids.tolist() != original.encode(text) or tokenizer.decode(ids) != original.decode(ids.tolist()):
             raise ValueError(f"the rebuilt tokenizer departs from the original on {text[:40]!r}")
+    del original
+    free_memory()
     return tokenizer
 
 

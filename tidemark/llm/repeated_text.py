@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import map_rows, unpacked, whole_runs
+from tidemark.llm.rows import free_memory, map_rows, unpacked, whole_runs
 from tidemark.llm.shared import stored
 from tidemark.llm.text_hashes import BASE, BYTE_VALUES, U, mixed
 
@@ -307,6 +307,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     def kept(columns: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         for texts, marked, marks in columns:
             yield pd.Series([t if c is None else _cut(t.encode(), c, m) for t, c, m in zip(texts, marked, marks, strict=True)], dtype=object)
+        free_memory()
 
     rows = _marked(documents).withColumn("kept", F.pandas_udf(kept, "string")("text", "stretches", "marks"))
     rows = rows.where("stretches is null or kept <> ''")

@@ -41,15 +41,20 @@ def packed(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]
         yield batch()
 
 
+def free_memory() -> None:
+    """Give memory that is no longer used back to the system, since Spark keeps idle Python processes."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same batches; memory that they leave free goes back to the system, since Spark keeps idle Python processes."""
+    """The same batches; what they leave unused is freed after the last one."""
     try:
         yield from batches
     finally:
-        gc.collect()
-        pa.default_memory_pool().release_unused()
-        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-            trim(0)
+        free_memory()
 
 
 def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
