@@ -9,6 +9,7 @@ per-snapshot counts and snapshot ids ever reach the driver.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
 from zoneinfo import ZoneInfo
@@ -119,7 +120,7 @@ def version(load: Load, sid: int, staged: Snapshot, stop_after: str | None = Non
     earlier = load.snapshots
     before = earlier[max(earlier)] if earlier else None
     max_id = before.max_entity_id if before else 0
-    rows = load._read("staged", {sid: staged})
+    rows = load.staged_rows(sid, staged)
     incoming = rows.select("row_pos", "content_hash", "key_hash")
     if before and before.n_rows:
         current = load.open_versions().select("entity_id", "version", "content_hash", "key_hash")
@@ -161,7 +162,7 @@ def _check_open_versions(load: Load, sid: int, staged: Snapshot) -> None:
     if found.n != staged.n_rows:
         raise checks.ReconciliationError(f"snapshot {sid}: {staged.n_rows} rows arrived but {found.n} versions are open")
     if [found.sum_a, found.sum_b] != staged.checksums:
-        sides = load._read("staged", {sid: staged}), load.open_versions()
+        sides = load.staged_rows(sid, staged), load.open_versions()
         off = checks.multiset_difference(*[s.select("snapshot_id", *spec.PAYLOAD) for s in sides], ["snapshot_id"], spec.PAYLOAD).first()
         raise checks.ReconciliationError(f"snapshot {sid}: open versions differ from the snapshot ({off.missing} missing, {off.extra} extra)")
 
@@ -188,7 +189,13 @@ def _loadable(files: list[SnapshotFile], loaded: dict[int, Snapshot], invalid: d
     return list(found.values())
 
 
-def try_files(wh: Warehouse, landing: L.Landing, files: list[SnapshotFile], stop_at: tuple[int, str] | None = None) -> list[Outcome]:
+#: Called with the load, the snapshot id and the staged snapshot, before it is applied.
+BeforeApply = Callable[[Load, int, Snapshot], None]
+
+
+def try_files(
+    wh: Warehouse, landing: L.Landing, files: list[SnapshotFile], stop_at: tuple[int, str] | None = None, before_apply: BeforeApply | None = None
+) -> list[Outcome]:
     """Apply files in the given order, and tell what became of each.
 
     Each file is guarded by the replay check, then the order check. A file that conflicts, is out
@@ -207,7 +214,8 @@ def try_files(wh: Warehouse, landing: L.Landing, files: list[SnapshotFile], stop
             if outcomes and outcomes[-1].outcome not in (SKIPPED, LOADED):
                 outcomes.append(Outcome(file, NOT_TRIED))
                 continue
-            outcomes.append(_try_file(load, landing, file, staged, invalid, stop_at[1] if stop_at and stop_at[0] == file.snapshot_id else None))
+            stop_after = stop_at[1] if stop_at and stop_at[0] == file.snapshot_id else None
+            outcomes.append(_try_file(load, landing, file, staged, invalid, stop_after, before_apply))
     finally:
         load.clean_up()
     if any(o.outcome != SKIPPED for o in outcomes):
@@ -233,7 +241,7 @@ def _staged_together(load: Load, landing: L.Landing, files: list[SnapshotFile])
         return {}
 
 
-def _try_file(load, landing, file, staged, invalid, stop_after) -> Outcome:
+def _try_file(load, landing, file, staged, invalid, stop_after, before_apply) -> Outcome:
     sid = file.snapshot_id
     while True:
         load.refresh()
@@ -243,6 +251,8 @@ def _try_file(load, landing, file, staged, invalid, stop_after) -> Outcome:
             if sid not in staged or staged[sid].file_hash != file.checksum:
                 staged |= stage(load, landing, [file])
             _stop(stop_after, "staged", sid)
+            if before_apply:
+                before_apply(load, sid, staged[sid])
             version(load, sid, staged[sid], stop_after)
         except StopRequested:
             raise

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import spec
-from tidemark.operators import checks, diff, history, profile, reports
+from tidemark.operators import checks, diff, gaps, profile, reports
 from tidemark.plans import ingest
 from tidemark.plans.warehouse import Warehouse, shared_dir, warehouse_root_for
 from tidemark.sources import landing as L
@@ -196,7 +196,7 @@ def current_state(spark, landing_dir):
 def state_as_of(spark, landing_dir):
     """The state at the middle loaded snapshot, from history alone."""
     wh = warehouse(spark, landing_dir)
-    return history.state_as_of(_hist(wh), _middle(_ids(wh)))
+    return wh.state_as_of(_middle(_ids(wh)))
 
 
 def change_summary(spark, landing_dir):
@@ -280,8 +280,7 @@ def customer_flows_by_snapshot(spark, landing_dir):
 def product_report_as_of(spark, landing_dir):
     wh = warehouse(spark, landing_dir)
     k = _middle(_ids(wh))
-    state = history.state_as_of(_hist(wh), k)
-    return reports.product_as_of(state, k)
+    return reports.product_as_of(wh.state_as_of(k), k)
 
 
 # -- checks -------------------------------------------------------------------
@@ -461,3 +460,13 @@ def layer_views(spark, landing_dir):
     """Register the committed layers as SQL views and count the rows of each."""
     names = ingest.register_views(warehouse(spark, landing_dir))
     return spark.sql(" UNION ALL ".join(f"SELECT '{name}' AS view, count(*) AS n_rows FROM {name}" for name in names))
+
+
+def flow_gap_days(spark, landing_dir):
+    """Customers whose usual daily movements stop for some days, in a snapshot file of its own (``steady_rows.parquet``)."""
+    name = f"{L.DEFAULT_PREFIX}.parquet"
+    rows = spark.read.parquet(f"{landing_dir.rstrip('/')}/steady_rows.parquet").withColumn("file_name", F.lit(name))
+    listing = spark.createDataFrame([(name, None, "steady rows")], "file_name string, landed_at timestamp, checksum string")
+    wh = fresh_warehouse(spark, "steady")
+    ingest.incremental_ingest(spark, L.TableLanding(spark, listing, rows), wh)
+    return gaps.flow_gaps(wh.current_state())

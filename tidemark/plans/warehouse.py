@@ -118,6 +118,10 @@ class Warehouse:
         p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        folder, fs = self._path(path)
+        return fs.exists(folder)
+
     def last_commit(self) -> tuple[int, State]:
         """The number of the last commit (0: none yet) and the snapshots it lists."""
         folder, fs = self._path(self._commits)
@@ -217,6 +221,10 @@ class Warehouse:
         found = self.spark.read.schema(schema).option("basePath", f"{self.root}/{layer}").parquet(*paths)
         return found.select(*schema.fieldNames())
 
+    def staged_rows(self, snapshot_id: int, snapshot: Snapshot) -> DataFrame:
+        """The staged rows of a snapshot, loaded or not."""
+        return self._read("staged", {snapshot_id: snapshot})
+
     def ledger(self) -> DataFrame:
         """One row for each loaded snapshot: its file, row count and when it was loaded."""
         return self.read("ledger")
@@ -238,6 +246,12 @@ class Warehouse:
             versions = history.without_closed(versions, self._read("closed", since))
         return versions.select(F.lit(int(last)).alias("snapshot_id"), *spec.CURRENT_SCHEMA.fieldNames()[1:])
 
+    def state_as_of(self, k: int) -> DataFrame:
+        """The versions open at snapshot ``k``, read from what was written up to then."""
+        loaded = [i for i in self.snapshots if i <= k]
+        versions = self.open_versions(max(loaded)) if loaded else self.empty("current")
+        return versions.select(F.lit(k).cast("int").alias("as_of"), "entity_id", "version", *spec.PAYLOAD)
+
     def current_state(self) -> DataFrame:
         """Open versions after the last loaded snapshot: entity id and the eight cleaned fields."""
         return self.open_versions().select("entity_id", *spec.PAYLOAD)

@@ -48,7 +48,7 @@ def landing_order(notice: dict, prefix: str = L.DEFAULT_PREFIX) -> tuple:
 
 
 def handle_notices(
-    spark: SparkSession, notices: list[dict], landing: L.Landing, wh: Warehouse, prefix: str = L.DEFAULT_PREFIX
+    notices: list[dict], landing: L.Landing, wh: Warehouse, prefix: str = L.DEFAULT_PREFIX, before_apply: ingest.BeforeApply | None = None
 ) -> None:
     """Apply the snapshot files named by a batch of notices, in landing order."""
 
@@ -58,7 +58,7 @@ def handle_notices(
         if sid is None:
             log.warning("skipping landed file whose name is not a snapshot name: %s", name)
             continue
-        for outcome in ingest.try_files(wh, landing, [ingest.SnapshotFile(sid, name, notice["checksum"])]):
+        for outcome in ingest.try_files(wh, landing, [ingest.SnapshotFile(sid, name, notice["checksum"])], before_apply=before_apply):
             if outcome.error:
                 raise outcome.error
 
@@ -71,13 +71,17 @@ def start_snapshot_stream(
     checkpoint: str,
     prefix: str = L.DEFAULT_PREFIX,
     available_now: bool = True,
+    before_apply: ingest.BeforeApply | None = None,
 ) -> StreamingQuery:
-    """Start the continuous ingest over a streaming DataFrame of landing notices."""
+    """Start the continuous ingest over a streaming DataFrame of landing notices.
+
+    ``before_apply`` is called for each staged snapshot before it is applied, for example to warn of its volume.
+    """
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         # Notices are file metadata, one small row per landed file.
         rows = [r.asDict() for r in batch.select("file_name", "landed_at", "checksum").collect()]
-        handle_notices(spark, rows, landing, wh, prefix)
+        handle_notices(rows, landing, wh, prefix, before_apply)
 
     writer = notices.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans.ingest import summary_layer
+from tidemark.plans.ingest import BeforeApply, summary_layer
 from tidemark.plans.jobs import fresh_warehouse, landing_tables
 from tidemark.plans.warehouse import Warehouse
-from tidemark.streaming import ingest
+from tidemark.streaming import ingest, volume
 
 
 def drop_notices(listing: DataFrame, notices_dir: str) -> None:
@@ -21,13 +21,13 @@ def drop_notices(listing: DataFrame, notices_dir: str) -> None:
         listing.sparkSession.createDataFrame([row], ingest.NOTICE_SCHEMA).coalesce(1).write.mode("append").parquet(notices_dir)
 
 
-def run_stream(spark: SparkSession, landing_dir: str) -> Warehouse:
+def run_stream(spark: SparkSession, landing_dir: str, before_apply: BeforeApply | None = None) -> Warehouse:
     """Ingest every file of a landing folder through a stream, into a new warehouse."""
     wh = fresh_warehouse(spark, "stream")
     landing = landing_tables(spark, landing_dir)
     drop_notices(landing.listing(), f"{wh.root}/_notices")
     notices = ingest.notice_stream(spark, f"{wh.root}/_notices")
-    ingest.start_snapshot_stream(spark, notices, landing, wh, f"{wh.root}/_stream").awaitTermination()
+    ingest.start_snapshot_stream(spark, notices, landing, wh, f"{wh.root}/_stream", before_apply=before_apply).awaitTermination()
     return wh
 
 
@@ -39,3 +39,8 @@ def streaming_snapshot_ingest(spark: SparkSession, landing_dir: str) -> DataFram
 def streaming_quality_monitor(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Quality counts that a continuous ingest keeps for each loaded snapshot."""
     return ingest.monitored_quality(run_stream(spark, landing_dir))
+
+
+def volume_alerts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Row counts that a continuous ingest judges before it applies each snapshot."""
+    return volume.volume_alerts(run_stream(spark, landing_dir, volume.warn_of_volume))
