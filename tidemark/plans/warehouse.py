@@ -195,10 +195,6 @@ class Warehouse:
         return {r.file_hash: r.reason for r in self.journal().where("bad_data").select("file_hash", "reason").distinct().collect()}
 
     # -- reading -------------------------------------------------------------
-    @property
-    def partitions(self) -> int:
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-
     def path(self, layer: str, load: str, snapshot_id: int) -> str:
         return f"{self.root}/{layer}/load={load}/snapshot_id={int(snapshot_id)}"
 
