@@ -8,12 +8,14 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_ROWS = 2000
 BATCH_BYTES = 8_000_000
+#: Spark's limit for what it sends to Python at a time.
+SENT_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -57,8 +59,18 @@ def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         free_memory()
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session send at most 4 MB to Python at a time, unless it has a limit of its own.
+
+    Otherwise Spark counts rows only, and ten thousand whole texts take much memory on both sides.
+    """
+    if spark.conf.get(SENT_BYTES, None) is None:
+        spark.conf.set(SENT_BYTES, "4m")
+
+
 def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Apply a function from the rows of a partition to new rows, both streamed and in order."""
+    bound_batches(df.sparkSession)
     arrow = to_arrow_schema(StructType.fromDDL(schema))
     return df.mapInArrow(lambda batches: tidied(packed(function(unpacked(batches)), arrow)), schema)
 
