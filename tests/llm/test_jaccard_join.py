@@ -20,12 +20,12 @@ def shingle_set(text: str | None) -> set:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def expected(rows: list) -> list:
+def expected(rows: list, percent: int = 75) -> list:
     sets = [shingle_set(t) for _, t in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
+            if a and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 group = [group[j] if g == group[i] else g for g in group]
     return sorted((d, len(s), min(e for (e, _), h in zip(rows, group, strict=True) if h == g)) for (d, _), s, g in zip(rows, sets, group, strict=True))
 
@@ -52,6 +52,28 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     assert sorted(map(tuple, got.collect())) == expected(rows)
 
 
+def test_low_threshold_links_sets_of_very_different_size(spark):
+    words = [f"v{i}" for i in range(600)]
+    rows = [(1, " ".join(words[:124])), (2, " ".join(words[:284])), (3, " ".join(words[284:600]))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=40)
+    assert sorted(map(tuple, got.collect())) == expected(rows, 40) == [(1, 120, 1), (2, 280, 1), (3, 312, 3)]
+
+
+def test_large_group_of_differing_copies(spark, monkeypatch):
+    """One template with other words in each copy, and a few copies that link to some of the others only."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 32)
+    r = random.Random(5)
+    template = [f"t{i}" for i in range(200)]
+    rows = []
+    for i in range(700):
+        text = list(template)
+        for _ in range(r.choice([1, 2, 3, 4, 5, 6, 9])):
+            text[r.randrange(200)] = f"n{i}"
+        rows.append((i, " ".join(text)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
+    assert sorted(map(tuple, got.collect())) == expected(rows)
+
+
 def test_odd_rows(spark):
     long = " ".join(f"x{i}" for i in range(60_000))
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "One two"), (5, "one\rTWO"), (6, "É a b c d"), (7, "é a b c d"), (8, long), (9, long + " end"), (9, long + " end"), (10, "a b")]

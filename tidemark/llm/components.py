@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.shared import stored
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that links lead to, for every node that isn't its own root.
 
     ``links`` has ``a`` and ``b``, in any order. Each round hangs the larger neighbours of a
@@ -17,7 +17,7 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     stars = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "links")
     before = None
-    for _ in range(max_rounds):
+    while True:
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if now == before or not now[0]:
             break

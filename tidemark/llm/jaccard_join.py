@@ -10,6 +10,10 @@ for each set. The sum of the smaller coordinates of two points bounds the overla
 sets, and the sum against the upper corner of a box bounds it for all points inside. An
 R-tree of such boxes finds the pairs that may reach the threshold. Only sets in such a
 pair stay; their shingles are brought together and decide. The result is exact.
+
+Large groups of similar sets, such as one template with another name in each copy, are
+cut into parts. Each part is compared within itself and with a few leaders of the group,
+which connects most sets. Then only parts that are still apart are compared.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -30,8 +34,10 @@ from tidemark.llm.text_hashes import U, mixed, shingles
 SKETCH_BITS = 20
 #: Buckets of the sketch that travel as one row.
 SKETCH_PART = 1 << 14
-#: Sets compared in one task at most; larger blocks are cut and every two parts compared.
+#: About how many sets are compared with each other in one task; larger groups are cut into parts.
 BLOCK = 1024
+#: Sets of a large group that all its parts are compared with.
+LEADERS = 16
 LEAF = 32
 
 
@@ -84,8 +90,8 @@ class CountTree:
 def companions(points: list[np.ndarray], sizes: list[int], percent: int) -> list[np.ndarray]:
     """Groups of positions that candidate pairs connect; positions without a candidate are left out.
 
-    Larger sets have more groups. Similar sets differ by one doubling at most, so each
-    resolution has a tree that also holds the next one's points, at half their groups.
+    Larger sets have more groups. Each resolution has a tree that also holds the finer
+    points of larger sets that may be similar, added up to its own number of groups.
     """
     sizes = np.array(sizes)
     group = np.arange(len(sizes))
@@ -93,9 +99,9 @@ def companions(points: list[np.ndarray], sizes: list[int], percent: int) -> list
     for position in np.argsort(sizes, kind="stable"):
         by_bits.setdefault(len(points[position]), []).append(position)
     for groups, mine in by_bits.items():
-        larger = [y for y in by_bits.get(2 * groups, []) if percent * sizes[y] <= 100 * sizes[mine[-1]]]
+        larger = [y for finer, others in by_bits.items() if finer > groups for y in others if percent * sizes[y] <= 100 * sizes[mine[-1]]]
         members = np.array(mine + larger)
-        coarse = [points[y].reshape(-1, 2).sum(1) for y in larger]
+        coarse = [points[y].reshape(groups, -1).sum(1) for y in larger]
         tree = CountTree(np.array([points[y] for y in mine] + coarse, np.int32), sizes[members], percent)
         for x in range(len(mine)):
             joined = np.unique(group[members[tree.candidates(x)]])
@@ -200,7 +206,10 @@ def _first_shingles(documents: DataFrame, crowding: np.ndarray, width: int, perc
 
 
 def _blocks(postings: DataFrame) -> DataFrame:
-    """``block`` and ``set_id``: the sets that meet in some shingle, each distinct company once."""
+    """``block``, ``set_id`` and ``whole``: the sets that meet in some shingle, each distinct company once.
+
+    A company of more than ``BLOCK`` sets comes in slices that share their first set; these are ``whole``, and kept together unseen.
+    """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -214,21 +223,27 @@ def _blocks(postings: DataFrame) -> DataFrame:
             _, first = np.unique(names[several], return_index=True)
             new = [i for i in several[first].tolist() if int(names[i]) not in seen]
             seen.update(names[new].tolist())
-            companies = [part for i in new for part in _parts(ids[starts[i] : starts[i] + sizes[i]])]
-            if companies:
-                blocks = np.repeat([set_id(c.astype(np.uint64)) for c in companies], [len(c) for c in companies])
-                yield pa.RecordBatch.from_arrays([pa.array(blocks), pa.array(np.concatenate(companies))], ["block", "set_id"])
+            placed = [_placed(ids[starts[i] : starts[i] + sizes[i]]) for i in new]
+            if placed:
+                columns = [pa.array(np.concatenate(c)) for c in zip(*placed, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "set_id", "whole"])
 
     dealt = postings.repartition("shingle").sortWithinPartitions("shingle", "set_id")
-    return dealt.mapInArrow(blocks, "block long, set_id long").distinct()
+    return dealt.mapInArrow(blocks, "block long, set_id long, whole boolean").distinct()
+
 
+def _placed(company: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Block, set and ``whole`` for the members of a company, in slices if it is large.
 
-def _parts(company: np.ndarray) -> list[np.ndarray]:
-    """A company of at most ``BLOCK`` sets, or else every two parts of it."""
+    Large companies of nearly the same sets have nearly the same slices, so that most rows fall together.
+    """
     if len(company) <= BLOCK:
-        return [company]
-    parts = [company[i : i + BLOCK // 2] for i in range(0, len(company), BLOCK // 2)]
-    return [np.concatenate([p, q]) for i, p in enumerate(parts) for q in parts[i + 1 :]]
+        return np.full(len(company), set_id(company.astype(np.uint64))), company, np.zeros(len(company), bool)
+    slices = 1 << (2 * len(company) // BLOCK).bit_length()
+    names = mixed(np.arange(slices, dtype=np.uint64) + mixed(company[:1].astype(np.uint64)) + U(slices)).astype(np.int64)
+    own = (mixed(company[1:].astype(np.uint64)) & U(slices - 1)).astype(np.int64)
+    owners = np.concatenate([np.repeat(company[:1], slices), company[1:]])
+    return np.concatenate([names, names[own]]), owners, np.ones(len(owners), bool)
 
 
 def _grouped(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
@@ -236,34 +251,73 @@ def _grouped(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
     return (list(rows) for _, rows in groupby(rows, key=lambda r: r[0]))
 
 
-def _promising(blocks: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """``set_id`` and ``block`` of the sets that the tree can't rule out, in blocks that share no set.
+def _groups(blocks: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """``set_id`` and ``root`` of the sets that the tree can't rule out; sets of different roots aren't similar.
 
-    Similar sets meet in many blocks. Chains of candidate pairs join those blocks into one, so
-    that the shingles of each set travel once, or as often as a group of more than ``BLOCK``
-    sets has other parts to be compared with.
+    Similar sets meet in many blocks. Chains of candidate pairs join those blocks into one
+    group, so that the shingles of each set need not travel to every block.
     """
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
         for members in _grouped(rows):
-            _, owners, sizes, found = zip(*members, strict=True)
+            _, whole, owners, sizes, found = zip(*members, strict=True)
+            if whole[0]:
+                first = min(owners)
+                yield from ((first, owner) for owner in owners)
+                continue
             for company in companions([np.frombuffer(p, np.uint16) for p in found], sizes, percent):
                 yield from ((owners[company[0]], owners[i]) for i in company[1:])
 
-    placed = blocks.join(points.select("set_id", "n_shingles", "point"), "set_id").select("block", "set_id", "n_shingles", "point")
+    placed = blocks.join(points.select("set_id", "n_shingles", "point"), "set_id").select("block", "whole", "set_id", "n_shingles", "point")
     chains = map_rows(placed.repartition("block").sortWithinPartitions("block"), search, "a long, b long")
     roots = connected_components(chains)
-    groups = roots.union(roots.select("root", "root").distinct())
-    parts = groups.groupBy("root").agg(F.ceil(F.count("*") * 2 / BLOCK).cast("int").alias("parts")).withColumn("parts", F.when(F.col("parts") > 2, F.col("parts")).otherwise(1))
-    part, parts_of = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"), F.col("parts")
-    others = F.filter(F.sequence(F.lit(0), parts_of - 1), lambda other: (other != part) | (parts_of == 1))
-    return groups.join(parts, "root").select(F.col("node").alias("set_id"), part.alias("part"), "root", F.explode(others).alias("other")).select(
-        "set_id", F.xxhash64("root", F.least("part", "other"), F.greatest("part", "other")).alias("block")
-    )
+    groups = roots.union(roots.select("root", "root").distinct()).toDF("set_id", "root")
+    return stored(groups.join(groups.groupBy("root").agg(F.count("*").alias("members")), "root"), "groups")
+
+
+def _slice_of(members: Column) -> Column:
+    """The slice of a set when so many members are cut into slices of about half a block."""
+    return F.pmod(F.xxhash64("set_id"), F.ceil(members * 2 / BLOCK)).cast("int")
 
 
-def _links(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between sets, from the ``text`` of one document of each set and the ``blocks`` it is in."""
+def _first_blocks(groups: DataFrame) -> DataFrame:
+    """``set_id`` and ``block``: each group as one block, or in parts that its leaders join."""
+    small, large = groups.where(F.col("members") <= BLOCK), groups.where(F.col("members") > BLOCK)
+    leaders = large.groupBy("root", "members", F.pmod(F.xxhash64("set_id", F.lit(1)), F.lit(LEADERS))).agg(F.min("set_id").alias("set_id"))
+    parts = F.sequence(F.lit(0), F.ceil(F.col("members") * 2 / BLOCK).cast("int") - 1)
+    placed = large.select("set_id", "root", _slice_of(F.col("members")).alias("part")).union(leaders.select("set_id", "root", F.explode(parts)))
+    return small.select("set_id", F.xxhash64("root").alias("block")).union(placed.select("set_id", F.xxhash64("root", "part")).distinct())
+
+
+def _second_blocks(groups: DataFrame, roots: DataFrame) -> DataFrame:
+    """``set_id`` and ``block`` for what the first blocks left apart in large groups.
+
+    Sets that links connect already form parts of their own, which need no comparison with
+    each other. Small components share parts. Spark joins every two parts that may hold a new link.
+    """
+    large = groups.where(F.col("members") > BLOCK).join(roots.toDF("set_id", "found"), "set_id", "left")
+    large = large.select("set_id", "root", F.coalesce("found", "set_id").alias("found"))
+    sizes = large.groupBy("root", "found").agg(F.count("*").alias("size")).withColumn("own", F.col("size") * 2 >= BLOCK)
+    rest = sizes.groupBy("root").agg(F.coalesce(F.sum(F.when(~F.col("own"), F.col("size"))), F.lit(0)).alias("rest"))
+    shared = F.pmod(F.xxhash64("found"), F.greatest(F.ceil(F.col("rest") * 2 / BLOCK), F.lit(1))).cast("int")
+    component = F.when(F.col("own"), F.col("found"))
+    placed = large.join(sizes, ["root", "found"]).join(rest, "root")
+    placed = stored(placed.select("set_id", "root", component.alias("component"), F.when(F.col("own"), _slice_of(F.col("size"))).otherwise(shared).alias("part")), "parts")
+    parts = placed.select("root", "component", "part").distinct()
+    order = F.struct("component", "part")
+    a, b = parts.select("root", order.alias("a")), parts.select("root", order.alias("b"))
+    apart = a.join(b, "root").where((F.col("a") <= F.col("b")) & ~F.coalesce(F.col("a.component") == F.col("b.component"), F.lit(False)))
+    block = F.xxhash64("root", "a", "b").alias("block")
+    wanted = apart.select("root", F.col("a").alias("side"), block).union(apart.select("root", F.col("b"), block)).distinct()
+    wanted = wanted.select("root", "side.*", "block")
+    same = (placed["root"] == wanted["root"]) & placed["component"].eqNullSafe(wanted["component"]) & (placed["part"] == wanted["part"])
+    return placed.join(wanted, same).select("set_id", "block")
+
+
+def _links(documents: DataFrame, speakers: DataFrame, blocks: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that connect all similar sets of each block, found in the text of one document of each set."""
+    wanted = blocks.groupBy("set_id").agg(F.collect_list("block").alias("blocks")).join(speakers, "set_id")
+    members = documents.join(wanted, documents["doc_id"].eqNullSafe(wanted["doc_id"])).select("set_id", "text", "blocks")
 
     def sets(rows: Iterator[tuple]) -> Iterator[tuple]:
         for owner, text, blocks in rows:
@@ -298,11 +352,12 @@ def near_duplicates(documents: DataFrame, percent: int = 75, width: int = 5) ->
     # One document speaks for all with the same set.
     speakers = sets.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "point")).alias("of")).select("set_id", "of.*")
     blocks = _blocks(_first_shingles(documents, crowding, width, percent))
-    blocks = stored(_promising(blocks, speakers, percent), "blocks")
-
-    wanted = blocks.groupBy("set_id").agg(F.collect_list("block").alias("blocks")).join(speakers, "set_id")
-    texts = documents.join(wanted, documents["doc_id"].eqNullSafe(wanted["doc_id"])).select("set_id", "text", "blocks")
-    roots = connected_components(_links(texts, width, percent))
+    groups = _groups(blocks, speakers, percent)
+    links = stored(_links(documents, speakers, _first_blocks(groups), width, percent), "links")
+    roots = connected_components(links)
+    if not groups.where(F.col("members") > BLOCK).isEmpty():
+        more = _links(documents, speakers, _second_blocks(groups, roots), width, percent)
+        roots = connected_components(links.union(more))
 
     placed = sets.join(roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left")
     placed = placed.select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
