@@ -19,6 +19,15 @@ def test_rake_reaches_all_targets(spark):
             assert sum(r.tokens * r.factor for r in got if r[dimension] == value) / 1000 == pytest.approx(weight / whole, rel=0.01)
 
 
+def test_rare_source_reaches_a_high_weight(spark):
+    cells = [("rare", "x", "p", 60), ("rare", "y", "p", 40), ("big", "x", "p", 7000), ("big", "y", "p", 2900)]
+    df = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")
+    got = rake(df, {"source": {"rare": 1, "big": 1}, "lang": {"x": 0.6, "y": 0.4}, "topic": 1.0}).collect()
+    whole = sum(r.tokens * r.factor for r in got)
+    assert sum(r.tokens * r.factor for r in got if r.source == "rare") / whole == pytest.approx(0.5, rel=0.01)
+    assert sum(r.tokens * r.factor for r in got if r.lang == "y") / whole == pytest.approx(0.4, rel=0.01)
+
+
 def test_sample_has_the_target_shares(spark):
     n = F.col("id")
     docs = spark.range(12_000).select(

@@ -3,9 +3,9 @@
 Iterative proportional fitting rakes token weights: it scales the cells of a
 (source, lang, topic) table to each set of target shares in turn until all hold at
 once. Documents are then sampled with probabilities in proportion to the factors
-of their cells. The factors are bounded, so that targets in conflict can't raise a cell of
-few tokens until nearly all other documents are left out. Only the small table of cells
-takes part in the fitting.
+of their cells. Weights that are given by value are met exactly where they can hold together.
+Otherwise the factors are bounded, so that a cell of few tokens can't rise until nearly all
+other documents are left out. Only the small table of cells takes part in the fitting.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ DIMENSIONS = ("source", "lang", "topic")
 #: The weight that one value may have at most, so that none dominates the mix.
 TARGETS: dict[str, float | dict[str, float]] = {"source": 0.2, "lang": 0.5, "topic": 0.8}
 
-#: The factor of a cell is at most so many times what its values need one by one, and never above ``MOST``.
+#: A bounded factor of a cell is at most so many times what its values need one by one, and never above ``MOST``.
 SLACK = 2.0
 MOST = 10.0
 #: The share of the sample that may be missing from cells whose documents can't be drawn often enough.
@@ -82,30 +82,24 @@ def _target_shares(cells: DataFrame, dimension: str, target: float | dict[str, f
     return stored(weights.select(dimension, "wanted", need.alias("need")), "targets")
 
 
-def _with_factors(cells: DataFrame, factors: dict[str, DataFrame]) -> DataFrame:
-    """Cells with ``factor``, the bounded product of the factors of their values."""
+def _with_factors(cells: DataFrame, factors: dict[str, DataFrame], bounded: bool) -> DataFrame:
+    """Cells with ``factor``, the product of the factors of their values, up to a bound if ``bounded``."""
     for dimension, table in factors.items():
         cells = cells.join(table.select(dimension, F.col("factor").alias(f"{dimension}_factor"), F.col("need").alias(f"{dimension}_need")), dimension)
     product, bound = F.lit(1.0), F.lit(SLACK)
     for dimension in factors:
         product, bound = product * F.col(f"{dimension}_factor"), bound * F.col(f"{dimension}_need")
-    return cells.withColumn("factor", F.least(product, bound, F.lit(MOST))).drop(*(f"{d}_{c}" for d in factors for c in ("factor", "need")))
+    return cells.withColumn("factor", F.least(product, bound, F.lit(MOST)) if bounded else product).drop(*(f"{d}_{c}" for d in factors for c in ("factor", "need")))
 
 
-def rake(cells: DataFrame, targets: dict[str, float | dict[str, float]], tolerance: float = 0.01, max_sweeps: int = 12) -> DataFrame:
-    """Add to a table of cells with ``tokens`` the ``factor`` that brings every dimension to its target shares.
-
-    A cell's factor is the product of one factor for each of its values, up to a bound. Each sweep fits
-    the factors of one dimension after the other, and the fit stops once none changes by
-    more than ``tolerance``. Targets that no weights can meet together, as when a language
-    has one source only, are approached for ``max_sweeps``, as far as the bounds allow. Values without tokens have factor 1.
-    """
-    wanted = {d: _target_shares(cells, d, t) for d, t in targets.items()}
+def _fitted(cells: DataFrame, wanted: dict[str, DataFrame], bounded: bool, tolerance: float, max_sweeps: int) -> tuple[DataFrame, bool]:
+    """Cells with their fitted ``factor``, and whether the fit came to rest."""
     whole = float(cells.agg(F.sum("tokens")).first()[0] or 1)
     factors = {d: w.select(d, "need", F.lit(1.0).alias("factor")) for d, w in wanted.items()}
+    change = 0.0
     for _ in range(max_sweeps):
         for dimension, shares in wanted.items():
-            now = _with_factors(cells, factors).groupBy(dimension).agg((F.sum(F.col("tokens") * F.col("factor")) / whole).alias("now"))
+            now = _with_factors(cells, factors, bounded).groupBy(dimension).agg((F.sum(F.col("tokens") * F.col("factor")) / whole).alias("now"))
             fitted = shares.join(now, dimension).join(factors[dimension].select(dimension, F.col("factor").alias("before")), dimension)
             factor = F.when(F.col("now") > 0, F.col("before") * F.col("wanted") / F.col("now")).otherwise(F.col("before")).alias("factor")
             # A written table has its true size; a checkpoint would keep the estimate of its plan, which multiplies with every join.
@@ -115,7 +109,25 @@ def rake(cells: DataFrame, targets: dict[str, float | dict[str, float]], toleran
         change = reduce(DataFrame.unionAll, changes).agg(F.max("change")).first()[0] or 0.0
         if change <= tolerance:
             break
-    return _with_factors(cells, factors)
+    return _with_factors(cells, factors, bounded), change <= tolerance
+
+
+def rake(cells: DataFrame, targets: dict[str, float | dict[str, float]], tolerance: float = 0.01, max_sweeps: int = 12) -> DataFrame:
+    """Add to a table of cells with ``tokens`` the ``factor`` that brings every dimension to its target shares.
+
+    A cell's factor is the product of one factor for each of its values. Each sweep fits
+    the factors of one dimension after the other, and the fit stops once none changes by
+    more than ``tolerance``. Where all targets are weights by value (or a limit of 1, which is none),
+    factors may be as high as the weights need. With limits, which matter less than keeping
+    documents, and with weights that can't hold together, as when a language has one source only,
+    factors are bounded, and the targets are approached for ``max_sweeps``. Values without tokens have factor 1.
+    """
+    wanted = {d: _target_shares(cells, d, t) for d, t in targets.items()}
+    if all(isinstance(t, dict) or t >= 1 for t in targets.values()):
+        exact, met = _fitted(cells, wanted, False, tolerance, 2 * max_sweeps)
+        if met:
+            return exact
+    return _fitted(cells, wanted, True, tolerance, max_sweeps)[0]
 
 
 def _chances(placed: DataFrame, targets: dict[str, float | dict[str, float]] | None) -> DataFrame:
