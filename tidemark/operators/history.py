@@ -7,6 +7,8 @@ its opening left-joined to its closure, so nothing is ever updated in place.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +41,9 @@ def versions_to_open(changes: DataFrame, max_entity_id: int) -> DataFrame:
     return corrections.unionByName(numbered)
 
 
-def open_versions(versions: DataFrame, staged: DataFrame, snapshot_id: int) -> DataFrame:
-    """Attach payload and digests from the staged rows to the versions to open."""
-    joined = staged.select("row_pos", *spec.PAYLOAD, *spec.DIGESTS).join(versions, "row_pos", "inner")
+def open_versions(versions: DataFrame, staged: DataFrame, snapshot_id: int, added_columns: Iterable[str] = ()) -> DataFrame:
+    """Attach payload, digests and added columns from the staged rows to the versions to open."""
+    joined = staged.select("row_pos", *spec.PAYLOAD, *spec.DIGESTS, *added_columns).join(versions, "row_pos", "inner")
     return joined.select(
         F.lit(snapshot_id).cast("int").alias("snapshot_id"),
         F.col("entity_id").cast("long"),
@@ -50,6 +52,7 @@ def open_versions(versions: DataFrame, staged: DataFrame, snapshot_id: int) -> D
         *spec.DIGESTS,
         F.col("row_pos").alias("source_pos"),
         "open_reason",
+        *added_columns,
     )
 
 
@@ -68,8 +71,8 @@ def without_closed(versions: DataFrame, closed: DataFrame) -> DataFrame:
     return versions.join(closed.select("entity_id", "version"), ["entity_id", "version"], "left_anti")
 
 
-def history(opened: DataFrame, closed: DataFrame) -> DataFrame:
-    """Every version with its validity range ``[valid_from, valid_to)`` and reasons."""
+def history(opened: DataFrame, closed: DataFrame, added_columns: Iterable[str] = ()) -> DataFrame:
+    """Every version with its validity range ``[valid_from, valid_to)``, reasons and added columns."""
     c = closed.select(
         "entity_id",
         "version",
@@ -89,6 +92,7 @@ def history(opened: DataFrame, closed: DataFrame) -> DataFrame:
         "valid_to",
         "close_reason",
         F.col("valid_to").isNull().alias("is_current"),
+        *added_columns,
     )
 
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import spec
@@ -89,7 +89,7 @@ def stage(load: Load, landing: L.Landing, files: list[SnapshotFile]) -> dict[int
     """
     ids = [f.snapshot_id for f in files]
     raw = load.write_all(landing.rows_of({f.file_name: f.snapshot_id for f in files}), "raw", ids)
-    staged = load.write_all(stage_snapshot(raw), "staged", ids)
+    staged = load.write_all(stage_snapshot(raw, load.added_columns), "staged", ids)
     sums = [c.alias(name) for name, c in zip(("sum_a", "sum_b"), checks.multiset_checksums(spec.PAYLOAD), strict=True)]
     counted = staged.groupBy("snapshot_id").agg(F.count("*").alias("n"), *sums, *[F.count_if(F.col(f)).alias(f) for f in spec.QUALITY_COUNTS])
     counts = {r.snapshot_id: r.asDict() for r in counted.collect()}
@@ -115,6 +115,7 @@ def stage(load: Load, landing: L.Landing, files: list[SnapshotFile]) -> dict[int
 def version(load: Load, sid: int, staged: Snapshot, stop_after: str | None = None) -> None:
     """Classify a staged snapshot against the versions open before it, version it, and check what is open then.
 
+    A file that covers only some business dates is compared with the versions of those dates; all others stay open.
     The snapshot is added to the load, which shows it to others when it commits.
     """
     earlier = load.snapshots
@@ -122,11 +123,12 @@ def version(load: Load, sid: int, staged: Snapshot, stop_after: str | None = Non
     max_id = before.max_entity_id if before else 0
     rows = load.staged_rows(sid, staged)
     incoming = rows.select("row_pos", "content_hash", "key_hash")
-    if before and before.n_rows:
-        current = load.open_versions().select("entity_id", "version", "content_hash", "key_hash")
+    covered = _covered_dates(rows, staged)
+    if max_id:
+        current = load.open_versions().where(covered).select("entity_id", "version", "content_hash", "key_hash")
         changes = diff.classify(incoming, current, keep=load.kept)
     else:
-        # Nothing is open, so every incoming row is new.
+        # Nothing was ever opened, so every incoming row is new.
         changes = incoming.select(
             F.lit(None).cast("long").alias("entity_id"), F.lit(None).cast("int").alias("prior_version"), "row_pos", F.lit(spec.NEW).alias("outcome")
         )
@@ -134,7 +136,7 @@ def version(load: Load, sid: int, staged: Snapshot, stop_after: str | None = Non
     changes = load.written("changes", sid)
     _stop(stop_after, "changes", sid)
 
-    load.write(history.open_versions(history.versions_to_open(changes, max_id), rows, sid), "opened", sid)
+    load.write(history.open_versions(history.versions_to_open(changes, max_id), rows, sid, load.added_columns), "opened", sid)
     _stop(stop_after, "opened", sid)
     load.write(history.closures(changes, sid), "closed", sid)
     _stop(stop_after, "closed", sid)
@@ -146,23 +148,36 @@ def version(load: Load, sid: int, staged: Snapshot, stop_after: str | None = Non
     )
     load.add(sid, snapshot)
     deltas = sum(i > snapshot.base for i in load.snapshots)
-    if snapshot.closed_since > REWRITE_SHARE * snapshot.n_rows or deltas > MOST_DELTAS:
+    added, ended = (sum(s.outcomes[kind] + s.outcomes[f"{kind}_ambiguous"] for s in load.snapshots.values()) for kind in ("new", "deleted"))
+    if snapshot.closed_since > REWRITE_SHARE * (added - ended) or deltas > MOST_DELTAS:
         load.write(load.open_versions(), "current", sid)
         load.add(sid, replace(snapshot, base=sid, closed_since=0))
     _stop(stop_after, "current", sid)
-    _check_open_versions(load, sid, staged)
+    _check_open_versions(load, sid, staged, covered)
     _stop(stop_after, "checks", sid)
     log.info("snapshot %s prepared from %s: %s rows, %s", sid, staged.file_name, staged.n_rows, outcomes)
 
 
-def _check_open_versions(load: Load, sid: int, staged: Snapshot) -> None:
-    """The open versions must be as many as the snapshot's rows, with the same eight fields."""
+def _covered_dates(rows: DataFrame, staged: Snapshot) -> Column:
+    """Whether a version's business date is one that the file covers; rows of other dates are an error in the file."""
+    if staged.covered_days is None:
+        return F.lit(True)
+    last = rows.agg(F.max("txn_date")).first()[0]
+    covered = F.col("txn_date").between(last - timedelta(staged.covered_days - 1), last) if last else F.lit(False)
+    if stray := rows.where(~covered | F.col("txn_date").isNull()).select("row_pos", "txn_date").first():
+        raise checks.ReconciliationError(f"{staged.file_name}: row {stray.row_pos} has the date {stray.txn_date}, which the file doesn't cover")
+    return covered
+
+
+def _check_open_versions(load: Load, sid: int, staged: Snapshot, covered: Column) -> None:
+    """On the dates that the file covers, the open versions must be as many as its rows, with the same eight fields."""
+    versions = load.open_versions().where(covered)
     sums = dict(zip(("sum_a", "sum_b"), checks.multiset_checksums(spec.PAYLOAD), strict=True))
-    found = load.open_versions().agg(F.count("*").alias("n"), *[c.alias(name) for name, c in sums.items()]).first()
+    found = versions.agg(F.count("*").alias("n"), *[c.alias(name) for name, c in sums.items()]).first()
     if found.n != staged.n_rows:
         raise checks.ReconciliationError(f"snapshot {sid}: {staged.n_rows} rows arrived but {found.n} versions are open")
     if [found.sum_a, found.sum_b] != staged.checksums:
-        sides = load.staged_rows(sid, staged), load.open_versions()
+        sides = load.staged_rows(sid, staged), versions
         off = checks.multiset_difference(*[s.select("snapshot_id", *spec.PAYLOAD) for s in sides], ["snapshot_id"], spec.PAYLOAD).first()
         raise checks.ReconciliationError(f"snapshot {sid}: open versions differ from the snapshot ({off.missing} missing, {off.extra} extra)")
 
@@ -194,7 +209,12 @@ BeforeApply = Callable[[Load, int, Snapshot], None]
 
 
 def try_files(
-    wh: Warehouse, landing: L.Landing, files: list[SnapshotFile], stop_at: tuple[int, str] | None = None, before_apply: BeforeApply | None = None
+    wh: Warehouse,
+    landing: L.Landing,
+    files: list[SnapshotFile],
+    stop_at: tuple[int, str] | None = None,
+    before_apply: BeforeApply | None = None,
+    covered_days: int | None = None,
 ) -> list[Outcome]:
     """Apply files in the given order, and tell what became of each.
 
@@ -203,6 +223,9 @@ def try_files(
     Other runs may load the same folder at the same time: whoever commits a snapshot first
     has loaded it, and the others skip it. The outcomes are kept in the journal, and bytes that failed
     a check are not tried again by later runs.
+
+    With ``covered_days``, each file but the very first holds only that many business dates, up to its
+    latest. A movement that is missing from it counts as deleted only if it has one of those dates.
     """
     load = Load(wh)
     outcomes: list[Outcome] = []
@@ -215,7 +238,7 @@ def try_files(
                 outcomes.append(Outcome(file, NOT_TRIED))
                 continue
             stop_after = stop_at[1] if stop_at and stop_at[0] == file.snapshot_id else None
-            outcomes.append(_try_file(load, landing, file, staged, invalid, stop_after, before_apply))
+            outcomes.append(_try_file(load, landing, file, staged, invalid, stop_after, before_apply, covered_days))
     finally:
         load.clean_up()
     if any(o.outcome != SKIPPED for o in outcomes):
@@ -241,7 +264,7 @@ def _staged_together(load: Load, landing: L.Landing, files: list[SnapshotFile])
         return {}
 
 
-def _try_file(load, landing, file, staged, invalid, stop_after, before_apply) -> Outcome:
+def _try_file(load, landing, file, staged, invalid, stop_after, before_apply, covered_days) -> Outcome:
     sid = file.snapshot_id
     while True:
         load.refresh()
@@ -253,7 +276,7 @@ def _try_file(load, landing, file, staged, invalid, stop_after, before_apply) ->
             _stop(stop_after, "staged", sid)
             if before_apply:
                 before_apply(load, sid, staged[sid])
-            version(load, sid, staged[sid], stop_after)
+            version(load, sid, replace(staged[sid], covered_days=covered_days if load.snapshots else None), stop_after)
         except StopRequested:
             raise
         except Exception as error:
@@ -298,7 +321,7 @@ def accept_rewrites(wh: Warehouse, landing: L.Landing, prefix: str = L.DEFAULT_P
         try:
             staged = stage(load, landing, list(rewritten.values()))
             for sid, loaded in sorted(load.restart_from(min(rewritten)).items()):
-                version(load, sid, staged.get(sid, loaded))
+                version(load, sid, replace(staged.get(sid, loaded), covered_days=loaded.covered_days))
         finally:
             load.clean_up()
         if not load.commit():
@@ -324,7 +347,7 @@ def rebuild_from_raw(spark: SparkSession, source: Warehouse, target: Warehouse)
     try:
         staged = stage(load, L.TableLanding(spark, raw, raw), [SnapshotFile(i, str(i), s.file_hash) for i, s in missing.items()]) if missing else {}
         for sid, s in missing.items():
-            version(load, sid, replace(staged[sid], file_name=s.file_name))
+            version(load, sid, replace(staged[sid], file_name=s.file_name, covered_days=s.covered_days))
             if not load.commit():
                 raise IngestError("another run is writing to the warehouse that is being rebuilt")
     finally:
@@ -335,7 +358,7 @@ def rebuild_from_raw(spark: SparkSession, source: Warehouse, target: Warehouse)
 def history_of(wh: Warehouse) -> DataFrame:
     """Full history of the committed snapshots."""
     wh = wh.pinned()
-    return history.history(wh.read("opened"), wh.read("closed"))
+    return history.history(wh.read("opened"), wh.read("closed"), wh.added_columns)
 
 
 def register_views(wh: Warehouse) -> list[str]:
@@ -349,7 +372,7 @@ def register_views(wh: Warehouse) -> list[str]:
     views = {
         "raw": wh.read("raw"),
         "staged": wh.read("staged"),
-        "history": history_of(wh).select(*spec.HISTORY_COLUMNS),
+        "history": history_of(wh).select(*spec.HISTORY_COLUMNS, *wh.added_columns),
         "current_state": wh.current_state(),
         "summary": summary_layer(wh),
         "ledger": wh.ledger().select("snapshot_id", "file_name", "file_hash", "n_rows", "processed_at"),

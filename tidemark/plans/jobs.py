@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import spec
-from tidemark.operators import checks, diff, gaps, profile, reports
+from tidemark.operators import checks, diff, gaps, profile, reports, review
 from tidemark.plans import ingest
 from tidemark.plans.warehouse import Warehouse, shared_dir, warehouse_root_for
 from tidemark.sources import landing as L
@@ -456,6 +456,16 @@ def suspected_key_edits(spark, landing_dir):
     return reports.suspected_key_edits(_hist(warehouse(spark, landing_dir)))
 
 
+def unmapped_values(spark, landing_dir):
+    """Raw dates, types and funds that cleaning can't interpret, to extend its synonyms and formats."""
+    return review.unmapped_values(warehouse(spark, landing_dir).read("raw"))
+
+
+def ambiguous_pair_proposals(spark, landing_dir):
+    """Ambiguous deletions and new movements that are probably one corrected movement, for people to review."""
+    return review.ambiguous_pairs(_hist(warehouse(spark, landing_dir)))
+
+
 def layer_views(spark, landing_dir):
     """Register the committed layers as SQL views and count the rows of each."""
     names = ingest.register_views(warehouse(spark, landing_dir))

@@ -46,6 +46,7 @@ PRELUDES: dict[str, list[str]] = {
     "report_quality": _STAGED,
     "streaming_quality_monitor": _STREAM_STAGED,
     "quality_trend": _STAGED,
+    "unmapped_values": _STAGED,
     "customer_flows_by_snapshot": _STAGED,
     "product_report_as_of": _STAGED,
     "report_sign_by_direction": _CURRENT,

@@ -45,6 +45,8 @@ LAYER_SCHEMAS: dict[str, T.StructType] = {
 }
 #: Layers that depend on a snapshot's file alone, not on the snapshots before it.
 FILE_LAYERS = {"raw", "staged"}
+#: Layers that carry the columns of :meth:`Warehouse.add_column`.
+WIDENED_LAYERS = {"staged", "opened", "current"}
 COMMITTED_LAYERS = {"summary", "quality", "ledger"}
 
 JOURNAL = "file_name string, snapshot_id int, file_hash string, outcome string, n_rows long, reason string, bad_data boolean"
@@ -90,6 +92,8 @@ class Snapshot:
     #: The last snapshot, up to this one, whose open versions are written in full (-1: none), and the versions closed since.
     base: int
     closed_since: int
+    #: How many business dates, up to its latest, the file covers (none given: all of them).
+    covered_days: int | None = None
 
 
 State = dict[int, Snapshot]
@@ -107,6 +111,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.branch = branch
         self._pinned: State | None = None
+        self._pinned_columns: dict[str, str] = {}
 
     # -- commits -------------------------------------------------------------
     @property
@@ -124,9 +129,16 @@ class Warehouse:
 
     def last_commit(self) -> tuple[int, State]:
         """The number of the last commit (0: none yet) and the snapshots it lists."""
+        return self._last()[:2]
+
+    def _last(self) -> tuple[int, State, dict[str, str]]:
+        """The last commit's number, snapshots and added columns."""
         folder, fs = self._path(self._commits)
         numbers = [int(f.getPath().getName()) for f in fs.listStatus(folder)] if fs.exists(folder) else []
-        return (max(numbers), self._listed(max(numbers))["snapshots"]) if numbers else (0, {})
+        if not numbers:
+            return 0, {}, {}
+        listed = self._listed(max(numbers))
+        return max(numbers), listed["snapshots"], listed.get("added_columns", {})
 
     def _listed(self, number: int) -> dict:
         path, fs = self._path(f"{self._commits}/{number:08d}/commit.json")
@@ -137,13 +149,18 @@ class Warehouse:
             stream.close()
         return read | {"snapshots": {int(i): Snapshot(**s) for i, s in read["snapshots"].items()}}
 
-    def publish(self, number: int, state: State) -> bool:
-        """Make ``state`` commit ``number``; false if another run has taken the number."""
+    def publish(self, number: int, state: State, added_columns: dict[str, str] | None = None) -> bool:
+        """Make ``state`` commit ``number``; false if another run has taken the number.
+
+        Added columns stay as they are if none are given.
+        """
         token = uuid.uuid4().hex
+        listed = {"token": token, "snapshots": {i: asdict(s) for i, s in sorted(state.items())}}
+        listed["added_columns"] = self.added_columns if added_columns is None else added_columns
         ours, fs = self._path(f"{self.root}/_runs/{token}")
         out = fs.create(self._path(f"{self.root}/_runs/{token}/commit.json")[0])
         try:
-            out.write(bytearray(json.dumps({"token": token, "snapshots": {i: asdict(s) for i, s in sorted(state.items())}}).encode()))
+            out.write(bytearray(json.dumps(listed).encode()))
         finally:
             out.close()
         fs.mkdirs(self._path(self._commits)[0])
@@ -154,14 +171,16 @@ class Warehouse:
     def fork(self, branch: str) -> Warehouse:
         """A new branch that starts from the snapshots seen here; neither sees what the other commits later."""
         forked = Warehouse(self.spark, self.root, branch)
-        if not forked.publish(1, self.snapshots):
+        if not forked.publish(1, self.snapshots, self.added_columns):
             raise ValueError(f"branch {branch} exists already")
         return forked
 
     def pinned(self) -> Warehouse:
         """This warehouse as it is now."""
         view = Warehouse(self.spark, self.root, self.branch)
+        # Columns are only ever added, so those read last fit the snapshots read before.
         view._pinned = self.snapshots
+        view._pinned_columns = self.added_columns
         return view
 
     @property
@@ -172,6 +191,34 @@ class Warehouse:
         """Ids of loaded snapshots, ascending."""
         return sorted(self.snapshots)
 
+    # -- added columns -------------------------------------------------------
+    @property
+    def added_columns(self) -> dict[str, str]:
+        """Columns added to the layers, each with the raw column that it repeats as delivered."""
+        return self._last()[2] if self._pinned is None else self._pinned_columns
+
+    def add_column(self, name: str, raw_column: str) -> None:
+        """From the next snapshot on, carry a raw column through staged rows, history and current state.
+
+        Nothing is rewritten: rows of earlier snapshots read as NULL there, and so does a version that an
+        earlier snapshot opened, for as long as it stays open. The column takes no part in matching.
+        """
+        taken = {c for layer in WIDENED_LAYERS for c in LAYER_SCHEMAS[layer].fieldNames()} | set(spec.HISTORY_COLUMNS)
+        if raw_column not in spec.RAW_COLUMNS:
+            raise ValueError(f"{raw_column} is not a raw column")
+        while True:
+            number, snapshots, added = self._last()
+            if name in taken or name in added:
+                raise ValueError(f"the layers have a column {name} already")
+            if self.publish(number + 1, snapshots, added | {name: raw_column}):
+                return
+
+    def schema(self, layer: str) -> T.StructType:
+        """A layer's columns, added ones last."""
+        added = self.added_columns if layer in WIDENED_LAYERS else {}
+        types = dict(spec.RAW_FIELDS)
+        return T.StructType(LAYER_SCHEMAS[layer].fields + [T.StructField(name, types[raw]) for name, raw in added.items()])
+
     # -- journal -------------------------------------------------------------
     @property
     def _journal(self) -> str:
@@ -199,7 +246,7 @@ class Warehouse:
         return f"{self.root}/{layer}/load={load}/snapshot_id={int(snapshot_id)}"
 
     def empty(self, layer: str) -> DataFrame:
-        return self.spark.createDataFrame([], LAYER_SCHEMAS[layer])
+        return self.spark.createDataFrame([], self.schema(layer))
 
     def read(self, layer: str, ids: list[int] | None = None) -> DataFrame:
         """A layer of all loaded snapshots, or of those in ``ids``; only their folders are read."""
@@ -208,7 +255,8 @@ class Warehouse:
         return self._read(layer, chosen)
 
     def _read(self, layer: str, chosen: State) -> DataFrame:
-        schema = LAYER_SCHEMAS[layer]
+        # A file written before a column was added gives NULL for it.
+        schema = self.schema(layer)
         if layer in COMMITTED_LAYERS:
             return self.spark.createDataFrame([_committed_row(layer, i, s) for i, s in sorted(chosen.items())], schema)
         paths = [self.path(layer, s.file_load if layer in FILE_LAYERS else s.load, i) for i, s in sorted(chosen.items()) if layer != "current" or s.base == i]
@@ -240,7 +288,7 @@ class Warehouse:
         versions = self._read("current", {base: snapshots[base]}).drop("snapshot_id").unionByName(fresh) if base >= 0 else fresh
         if since:
             versions = history.without_closed(versions, self._read("closed", since))
-        return versions.select(F.lit(int(last)).alias("snapshot_id"), *spec.CURRENT_SCHEMA.fieldNames()[1:])
+        return versions.select(F.lit(int(last)).alias("snapshot_id"), *self.schema("current").fieldNames()[1:])
 
     def state_as_of(self, k: int) -> DataFrame:
         """The versions open at snapshot ``k``, read from what was written up to then."""
@@ -249,8 +297,8 @@ class Warehouse:
         return versions.select(F.lit(k).cast("int").alias("as_of"), "entity_id", "version", *spec.PAYLOAD)
 
     def current_state(self) -> DataFrame:
-        """Open versions after the last loaded snapshot: entity id and the eight cleaned fields."""
-        return self.open_versions().select("entity_id", *spec.PAYLOAD)
+        """Open versions after the last loaded snapshot: entity id, the eight cleaned fields and added columns."""
+        return self.open_versions().select("entity_id", *spec.PAYLOAD, *self.added_columns)
 
 
 def _committed_row(layer: str, snapshot_id: int, s: Snapshot) -> tuple:
@@ -272,7 +320,7 @@ class Load(Warehouse):
 
     def refresh(self) -> None:
         """Go back to the last commit, leaving out what this run has prepared since."""
-        self._number, self._pinned = self.last_commit()
+        self._number, self._pinned, self._pinned_columns = self._last()
 
     def restart_from(self, snapshot_id: int) -> State:
         """Leave out ``snapshot_id`` and all later snapshots, to prepare them anew; returns them."""
@@ -293,7 +341,7 @@ class Load(Warehouse):
 
     def write(self, df: DataFrame, layer: str, snapshot_id: int, metrics: dict[str, Column] | None = None) -> dict:
         """Write one snapshot's rows of a layer; return ``metrics`` observed while writing, at the cost of no extra job."""
-        out = df.select(*[f.name for f in LAYER_SCHEMAS[layer].fields if f.name != "snapshot_id"])
+        out = df.select(*[name for name in self.schema(layer).fieldNames() if name != "snapshot_id"])
         observed = Observation()
         if metrics:
             out = out.observe(observed, *[c.alias(name) for name, c in metrics.items()])
@@ -312,7 +360,7 @@ class Load(Warehouse):
 
     def written(self, layer: str, *ids: int) -> DataFrame:
         """What this run wrote for some snapshots, read back, which also cuts its lineage."""
-        schema = LAYER_SCHEMAS[layer]
+        schema = self.schema(layer)
         found = self.spark.read.schema(schema).option("basePath", f"{self.root}/{layer}").parquet(*[self.path(layer, self.run, i) for i in ids])
         return found.select(*schema.fieldNames())
 
