@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import spec
+from tidemark.functions.cleaning import value_digest
 from tidemark.operators.reports import ratio_tenths
 
 # Raw date shapes: ISO year-month-day and day-first, by shape alone.
@@ -155,8 +156,12 @@ def sign_by_group(rows: DataFrame) -> DataFrame:
 
 
 def duplicates(rows: DataFrame) -> DataFrame:
-    """Rows minus distinct rows over the raw columns, per file (NULL equals NULL, NaN equals NaN)."""
-    per_row = rows.groupBy("file_name", *spec.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    """Rows minus distinct rows over the raw columns, per file (NULL equals NULL, NaN equals NaN).
+
+    Rows are told apart by a 128-bit digest, so their text isn't shuffled.
+    """
+    a, b = value_digest(spec.RAW_COLUMNS)
+    per_row = rows.groupBy("file_name", a.alias("_a"), b.alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.groupBy("file_name").agg(F.sum(F.col("_n") - 1).cast("long").alias("duplicates"))
 
 
