@@ -58,6 +58,20 @@ def test_change_set_with_many_copies(spark, block_bits):
     assert sorted(map(tuple, got.collect()), key=repr) == plain_changes(incoming, current)
 
 
+def test_copies_are_kept_as_pairs(spark):
+    stored = []
+
+    def keep(df):
+        stored.append(df.count())
+        return df
+
+    # A hundred values with three copies on each side.
+    both = spark.range(300).selectExpr("id as row_pos", "id + 1 as entity_id", "1 as version", "cast(id % 100 as string) as content_hash", "'k' as key_hash")
+    changes = diff.classify(both.drop("entity_id", "version"), both.drop("row_pos"), keep=keep)
+    assert [tuple(r) for r in changes.orderBy("row_pos").collect()] == [(i + 1, 1, i, "UNCHANGED") for i in range(300)]
+    assert max(stored) == 300
+
+
 def test_counting_changes_equals_counting_the_change_set(spark):
     rnd = random.Random(23)
     # The candidate key is part of the content, so each content value has one key.
