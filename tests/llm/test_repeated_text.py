@@ -98,3 +98,13 @@ def test_no_index_holds_a_passage_of_many_documents(spark, monkeypatch):
     monkeypatch.setattr(repeated_text, "_grouped", lambda cut_out: sizes.append(cut_out.count()) or grouped(cut_out))
     assert sorted(map(tuple, repeated_spans(docs).collect())) == expected(rows)[0]
     assert sizes and sizes[0] >= 300
+
+
+def test_index_sorts_its_suffixes_four_times(monkeypatch):
+    # Made-up texts of the longest stretch, of which each two share their first half.
+    texts = [bytes([65 + i // 2]) * 42 + bytes([97 + i]) * 42 for i in range(20)]
+    sorted_sizes, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda values, **options: sorted_sizes.append(len(values)) or argsort(values, **options))
+    index = RunIndex(texts, np.arange(20))
+    assert sorted_sizes.count(20 * 85) <= 4
+    assert not index.repeated().any()

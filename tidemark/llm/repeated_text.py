@@ -37,6 +37,8 @@ STRETCH = LENGTH - PART + 1
 INDEX_BYTES = 1 << 20
 #: Stretches under one hash that go into an index at most.
 INDEX_STRETCHES = 20_000
+#: Where the substrings start that cover a stretch, as a column.
+OFFSETS = np.arange(0, STRETCH + LENGTH, PART)[:, None]
 ALL = np.int64(-1)
 HASH = U(0xFFFFFFFF00000000)
 
@@ -72,9 +74,9 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     side = STRETCH // 2
     left, right = (mixed(parts[np.clip(at + s, 0, len(parts) - 1)]) >> U(48) for s in (-side, side))
     last = starts + counts + LENGTH - 1 - PART
-    content = counts.astype(np.uint64)
-    for offset in range(0, STRETCH + LENGTH, PART):
-        content = mixed(content * U(BASE) + parts[np.minimum(starts + offset, last)])
+    # All parts of a stretch, each hashed together with its place.
+    content = mixed(parts[np.minimum(starts + OFFSETS, last)] + OFFSETS.astype(np.uint64) * U(BASE)).sum(axis=0)
+    content = mixed(content + counts.astype(np.uint64))
     return starts, counts, (least[starts] & HASH | left << U(16) | right).astype(np.int64), content.astype(np.int64)
 
 
@@ -93,7 +95,7 @@ class RunIndex:
         letters = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + len(texts)
         letters[ends] = np.arange(len(texts))
         shifted = lambda rank, by: np.append(rank[by:], np.zeros(min(by, len(rank)), np.int64))[: len(rank)]
-        # Several letters fit into one number to start with; each round doubles the length that ranks tell apart.
+        # Several letters fit into one number to start with; each round triples the length that ranks tell apart, or doubles it.
         bits, size, key = (len(texts) + 256).bit_length(), 1, letters
         while bits * 2 * size < 64:
             key = (key << (bits * size)) | shifted(key, size)
@@ -103,23 +105,31 @@ class RunIndex:
             ordered = key[order]
             rank = np.empty_like(key)
             rank[order] = np.cumsum(np.append(0, ordered[1:] != ordered[:-1]))
-            short = rank if size == 32 else short if size > 32 else None
+            if LENGTH <= size * 2 <= LENGTH * 2:
+                short, short_size = rank, size
             if size >= STRETCH + LENGTH:
                 break
-            key, size = rank * (len(rank) + 1) + shifted(rank, size), size * 2
+            # Some round has to end at half of LENGTH to LENGTH letters.
+            times = 3 if len(rank) < 1 << 21 and not LENGTH < size * 3 < LENGTH * 3 / 2 else 2
+            key = rank
+            for step in range(1, times):
+                key = key * len(rank) + shifted(rank, size * step)
+            size *= times
         before = letters[order - 1]
-        self.run_starts = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
+        new_run = np.append(True, before[1:] != before[:-1])
+        self.run_starts, self.run_of = np.flatnonzero(new_run), np.cumsum(new_run, dtype=np.int32) - 1
         # Rows of equal letters keep their order one step to the left, so each run moves as a whole.
         heads = before[self.run_starts]
         sizes = np.diff(np.append(self.run_starts, len(before)))
         by_letter = np.argsort(heads, kind="stable")
         self.moved_to = np.empty_like(heads)
         self.moved_to[by_letter] = np.cumsum(sizes[by_letter]) - sizes[by_letter]
-        # Two strings of 32 bytes, 18 apart, make up one of 50.
-        string = (short * len(letters) + shifted(short, LENGTH - 32))[order]
-        self.string_starts = np.flatnonzero(np.append(True, string[1:] != string[:-1]))
-        owner = documents[np.searchsorted(ends, order)]
-        self.first_document = np.minimum.reduceat(owner, self.string_starts)
+        # Two shorter strings that overlap or touch make up one of LENGTH bytes.
+        string = (short * len(letters) + shifted(short, LENGTH - short_size))[order]
+        new_string = np.append(True, string[1:] != string[:-1])
+        self.string_of = np.cumsum(new_string, dtype=np.int32) - 1
+        owner = np.repeat(documents, lengths + 1)[order]
+        self.first_document = np.minimum.reduceat(owner, np.flatnonzero(new_string))
         self.lengths, self.documents = lengths, documents
 
     def repeated(self) -> np.ndarray:
@@ -128,12 +138,11 @@ class RunIndex:
         # The end of the n-th stretch is in row n.
         rows, left, active = np.arange(len(self.lengths)), self.lengths.copy(), np.arange(len(self.lengths))
         while len(active):
-            run = np.searchsorted(self.run_starts, rows, side="right") - 1
+            run = self.run_of[rows]
             rows = self.moved_to[run] + rows - self.run_starts[run]
             left = left - 1
             whole = np.flatnonzero(self.lengths[active] - left >= LENGTH)
-            string = np.searchsorted(self.string_starts, rows[whole], side="right") - 1
-            again = whole[self.first_document[string] < self.documents[active[whole]]]
+            again = whole[self.first_document[self.string_of[rows[whole]]] < self.documents[active[whole]]]
             marks[active[again]] |= U(1) << left[again].astype(np.uint64)
             more = left > 0
             rows, left, active = rows[more], left[more], active[more]
