@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from landing_builder import row, snapshots
-from tidemark.operators import history, number_sets
+from tidemark.operators import checks, history, number_sets
 from tidemark.plans import ingest
 from tidemark.plans.warehouse import Warehouse
 
@@ -38,3 +38,13 @@ def test_versions_are_not_shuffled_to_open_or_close_some(spark, scratch):
         assert opened.count() == 40 and wh.open_versions().where("version = 2").count() == 5 and wh.open_versions().count() == 40
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_wrong_positions_are_found_in_packed_sets(spark):
+    good = [(0, n) for n in range(-70, 700, 3)]
+    bad = [(1, 5), (1, None), (2, 900), (2, 66), (2, 900), (2, 66), (2, None), (3, 1), (3, 65), (3, 1 << 40), (3, 1 << 40)]
+    staged = spark.createDataFrame(good + bad, "snapshot_id int, row_pos long")
+    assert checks.wrong_positions(staged) == {1: None, 2: 66, 3: 1 << 40}
+    assert checks.wrong_positions(staged.where("snapshot_id = 0")) == {}
+    dense = spark.range(6400).selectExpr("0 AS snapshot_id", "id AS row_pos")
+    assert number_sets.pack(dense, "row_pos", {"_given": F.lit(True)}, ("snapshot_id",), "_n").where("_n = 64").count() == 100
