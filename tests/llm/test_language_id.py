@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.language_id import PIECE, LanguageModel, codewords, fit_language_model, held_out, identify_languages, trigram_shares
+from tidemark.llm.language_id import PIECE, LanguageModel, all_shares, codewords, fit_language_model, held_out, identify_languages, present_shares, trigram_shares
 
 SYLLABLES = {"xx": ["tho", "ing", "wer", "ath"], "yy": ["éau", "oix", "que", "lle"], "zz": ["sch", "ung", "zei", "ich"]}
 
@@ -77,3 +77,12 @@ def test_codewords_stay_apart():
         code = codewords(n)
         assert len({tuple(c) for c in code.tolist()}) == n
     assert (codewords(60) != codewords(60)[:1]).sum(1)[1:].min() > 10
+
+
+def test_only_trigrams_that_occur_are_sent_for_fitting():
+    r = random.Random(5)
+    shares = trigram_shares(["", *[text(lang, r, words) for lang in SYLLABLES for words in (1, 2, 40, 40)]])
+    sent = [present_shares(s) for s in shares]
+    assert max(map(len, sent)) < shares[0].nbytes / 10
+    assert (all_shares(sent) == shares).all()
+    assert [s.tobytes() for s in all_shares(sorted(sent))] == sorted(s.tobytes() for s in shares)

@@ -68,6 +68,27 @@ def trigram_shares(texts: Iterable[str]) -> np.ndarray:
     return np.array(rows, np.float32).reshape(-1, BUCKETS)
 
 
+#: A trigram bucket that a text has, and its share. Buckets count down in big-endian, so texts sort by these bytes as they would by all their shares.
+PRESENT = np.dtype([("from_last", ">u2"), ("share", "<f4")])
+
+
+def present_shares(shares: np.ndarray) -> bytes:
+    """The trigram shares of one text without its zeros, which are nearly all of them."""
+    buckets = np.flatnonzero(shares)
+    present = np.empty(len(buckets), PRESENT)
+    present["from_last"], present["share"] = BUCKETS - buckets, shares[buckets]
+    return present.tobytes()
+
+
+def all_shares(texts: list[bytes]) -> np.ndarray:
+    """One row of trigram shares for each text, from those that are present."""
+    shares = np.zeros((len(texts), BUCKETS), np.float32)
+    for row, text in zip(shares, texts, strict=True):
+        present = np.frombuffer(text, PRESENT)
+        row[BUCKETS - present["from_last"].astype(int)] = present["share"]
+    return shares
+
+
 def codewords(n: int, seed: int = 1) -> np.ndarray:
     """A row of +1 and -1 for each of n languages: all ways to part up to 5 of them, else the best of some random codes."""
     if n <= 5:
@@ -151,12 +172,12 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 500) -> Lan
     picked = labelled.join(F.broadcast(limits), "lang").where("hash <= limit").groupBy("lang", "hash").agg(F.min("text").alias("text")).select("text", "lang")
 
     def features(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((lang, trigram_shares([text])[0].tobytes()) for text, lang in rows)
+        return ((lang, present_shares(trigram_shares([text])[0])) for text, lang in rows)
 
     rows = sorted(map(tuple, map_rows(picked, features, "lang string, shares binary").collect()))
     if not rows:
         return None
-    return LanguageModel.fit(np.stack([np.frombuffer(s, np.float32) for _, s in rows]), [lang for lang, _ in rows])
+    return LanguageModel.fit(all_shares([s for _, s in rows]), [lang for lang, _ in rows])
 
 
 def language_of(text: Column, model: LanguageModel | None, least_lead: float = LEAST_LEAD) -> Column:
