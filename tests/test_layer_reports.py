@@ -45,6 +45,25 @@ def test_open_versions_notice_a_lost_closure(loaded):
     assert {r.snapshot_id: r.open_versions - r.n_rows for r in wrong} == {2: 3, 4: 3, 5: 3}
 
 
+def test_only_snapshots_that_differ_are_compared_row_by_row(loaded, monkeypatch):
+    compared = []
+
+    def difference(left, right, group, fields, plain=checks.multiset_difference):
+        compared.append([sorted(r.snapshot_id for r in side.collect()) for side in (left, right)])
+        return plain(left, right, group, fields)
+
+    monkeypatch.setattr(checks, "multiset_difference", difference)
+    found = checks.multiset_equal(loaded.staged, loaded.hist, loaded.ids)
+    assert sorted(map(tuple, found.collect())) == [(i, 0, 0, True) for i in loaded.ids]
+    assert compared == []
+    # Snapshot 4 has three rows; one of them gets another product, and one comes twice.
+    fourth = loaded.staged.where("snapshot_id = 4")
+    changed = loaded.staged.withColumn("product", F.when(F.expr("snapshot_id = 4 and row_pos = 0"), "other").otherwise(F.col("product"))).unionByName(fourth.where("row_pos = 1"))
+    found = checks.multiset_equal(changed, loaded.hist, loaded.ids)
+    assert sorted(map(tuple, found.collect())) == [(1, 0, 0, True), (2, 0, 0, True), (4, 2, 1, False), (5, 0, 0, True)]
+    assert compared == [[[4] * 4, [4] * 3]]
+
+
 def test_outcomes_by_product(loaded):
     got = {r.snapshot_id: tuple(r)[2:] for r in reports.outcome_by_product(loaded.staged, loaded.hist).collect()}
     assert got == {1: (0, 0, 3, 0, 0, 0), 2: (0, 0, 0, 3, 0, 0), 4: (0, 0, 3, 0, 0, 0), 5: (1, 1, 0, 1, 0, 0)}
