@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -53,3 +54,24 @@ def test_approximate_counts_stay_within_bounds(spark, data_dir):
 def test_schema_lists_raw_columns_in_order(spark, data_dir):
     got = [tuple(r) for r in jobs.profile_schema(spark, f"{data_dir}/sf0.001").orderBy("position").collect()]
     assert got[0] == (1, "id_cliente", "string") and got[5] == (6, "amount", "double") and len(got) == 8
+
+
+def test_no_section_sorts_all_rows_to_group_them(spark, data_dir):
+    rows = jobs.raw_rows(spark, f"{data_dir}/sf0.001")
+    for section in (profile.formats, profile.drilldown):
+        plan = section(rows)._jdf.queryExecution().sparkPlan().toString()
+        # The last operators of a plan are nearest to the stored rows.
+        assert re.findall(r"(\w+Aggregate)\(", plan)[-1] == "HashAggregate", section.__name__
+
+
+def test_sections_with_repeated_and_missing_values(spark):
+    # Made-up rows: file a starts with customer x, and file b with no customer.
+    values = [("a", 1, "y", "2025-01-02", "In"), ("a", 0, "x", "03/01/2025", None), ("a", 2, "x", "03/01/2025", "In"), ("a", 3, "x", None, "in"), ("b", 0, None, "2025-1-2", "In")]
+    rows = spark.createDataFrame(values, "file_name string, row_pos long, id_cliente string, date string, type string")
+    rows = rows.selectExpr("*", "'p' as product", "cast(null as string) as fund", "1.0D as amount", "'d' as description", "'c' as commercial_name")
+    assert sorted(map(tuple, profile.formats(rows).collect())) == [
+        ("a", "dd/mm/yyyy", 2, "03/01/2025"), ("a", "otro", 1, None), ("a", "yyyy-mm-dd", 1, "2025-01-02"), ("b", "otro", 1, "2025-1-2"),
+    ]
+    types = profile.value_counts(rows).where("column_name = 'type'").collect()
+    assert [tuple(r) for r in types] == [("a", "type", '"In"', 2), ("a", "type", None, 1), ("a", "type", '"in"', 1), ("b", "type", '"In"', 1)]
+    assert [(r.file_name, r.row_pos) for r in profile.drilldown(rows).collect()] == [("a", 0), ("a", 2), ("a", 3)]

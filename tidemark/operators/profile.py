@@ -115,14 +115,14 @@ def value_counts_approx(rows: DataFrame, columns: list[str] = VALUE_COUNT_COLUMN
 
 
 def formats(rows: DataFrame) -> DataFrame:
+    """Rows and the smallest example of each date shape per file. Each distinct text is matched once."""
     shape = (
         F.when(F.col("date").rlike(ISO_SHAPE), F.lit("yyyy-mm-dd"))
         .when(F.col("date").rlike(DAY_FIRST_SHAPE), F.lit("dd/mm/yyyy"))
         .otherwise(F.lit("otro"))
     )
-    return rows.groupBy("file_name", shape.alias("format")).agg(
-        F.count(F.lit(1)).cast("long").alias("n"), F.min("date").alias("example")
-    )
+    texts = rows.groupBy("file_name", "date").agg(F.count(F.lit(1)).alias("_n"))
+    return texts.groupBy("file_name", shape.alias("format")).agg(F.sum("_n").cast("long").alias("n"), F.min("date").alias("example"))
 
 
 def numeric(rows: DataFrame) -> DataFrame:
@@ -192,13 +192,16 @@ def group_sizes(rows: DataFrame) -> DataFrame:
 def drilldown(rows: DataFrame) -> DataFrame:
     """Every row of the customer on each file's first row, sorted by the raw date text.
 
-    The first row per file is found with ``min_by`` (one row per file, so its
+    The first row per file is found by its position (one row per file, so its
     broadcast is bounded by the number of files) and joined back on
-    ``(file_name, id_cliente)``.
+    ``(file_name, id_cliente)``. Sorting reads its input twice, so the picked rows
+    are shuffled before it, which spares a second scan of all rows.
     """
-    first = rows.groupBy("file_name").agg(F.min_by("id_cliente", "row_pos").alias("id_cliente"))
+    # Spark sorts all rows to find the least by a text, so only rows at the lowest position get there.
+    lowest = rows.groupBy("file_name").agg(F.min("row_pos").alias("row_pos"))
+    first = rows.join(F.broadcast(lowest), ["file_name", "row_pos"], "left_semi").groupBy("file_name").agg(F.min_by("id_cliente", "row_pos").alias("id_cliente"))
     picked = rows.join(F.broadcast(first.where(F.col("id_cliente").isNotNull())), ["file_name", "id_cliente"], "left_semi")
-    return picked.select("file_name", "row_pos", *spec.RAW_COLUMNS).orderBy(
+    return picked.select("file_name", "row_pos", *spec.RAW_COLUMNS).repartition("file_name", "row_pos").orderBy(
         "file_name", F.col("date").asc_nulls_last(), "row_pos"
     )
 
